@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 _DRAW_BITS = 53
 
 
-def nan_to_null(value: Column) -> Column:
-    """NaN means missing, but Spark sorts it above every number and lets it poison sums."""
-    return F.nanvl(value, F.lit(None).cast("double"))
-
-
 def or_zero(value: Column | str) -> Column:
     """The value, or 0 where it is null."""
     return F.coalesce(value, F.lit(0))

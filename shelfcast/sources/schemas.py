@@ -4,10 +4,8 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfcast.errors import MissingColumnsError
-from shelfcast.functions.numbers import nan_to_null
 
 INDEX_COLUMN = "line_id"
 
@@ -26,14 +24,17 @@ class TableSchema:
         return ", ".join(f"{column} {kind}" for column, kind in self.types.items())
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """Check the required columns and return the declared ones, typed, with NaN as null."""
+        """Check the required columns and return the declared ones, typed, with NaN as null.
+
+        NaN means missing, but Spark would sort it above every number and let it spoil sums.
+        """
         present = rows.columns
         require_columns(present, self.required, self.name)
         columns = []
         for name, kind in self.types.items():
-            value = (F.col(name) if name in present else F.lit(None)).cast(kind)
-            columns.append((nan_to_null(value) if kind == "double" else value).alias(name))
-        return rows.select(*columns)
+            value = f"CAST({name if name in present else 'NULL'} AS {kind})"
+            columns.append(f"nanvl({value}, NULL) AS {name}" if kind == "double" else f"{value} AS {name}")
+        return rows.selectExpr(*columns)
 
 
 def require_columns(present: Iterable[str], required: Iterable[str], table: str) -> None:
