@@ -77,13 +77,13 @@ class FeatureEncoding:
         """Add the ``features`` vector. An unseen or null category is encoded as a typical one."""
         encoded, types = rows, dict(rows.dtypes)
         for name in self.features.categories:
-            means = self.means.where(F.col("feature") == name).select(
-                F.col("category").try_cast(types[name]).alias(name), F.col("mean").alias(f"_mean_{name}")
+            means = self.means.where(f"feature = '{name}'").selectExpr(
+                f"try_cast(category AS {types[name]}) AS {name}", f"mean AS _mean_{name}"
             )
             encoded = lookup(encoded, broadcast_if_small(means, self.sizes.get(name, 0)), [name])
         inputs = {f"_input_{name}": self._input(name) for name in self.features.names}
         assembler = VectorAssembler(inputCols=list(inputs), outputCol=VECTOR)
-        return assembler.transform(encoded.withColumns(inputs)).select(*rows.columns, VECTOR)
+        return assembler.transform(encoded.withColumns(inputs)).selectExpr(*rows.columns, VECTOR)
 
     def save(self, folder: str) -> None:
         """Write the encoding to a new folder."""

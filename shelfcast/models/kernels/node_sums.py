@@ -1,0 +1,57 @@
+"""Partial sums per tree node and feature value, over one shard of the training rows."""
+
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate
+
+import numpy as np
+
+# The numeric feature comes first in a row's codes; the others are categories.
+NUMERIC_COLUMN = 0
+
+# How often a row is drawn for a tree follows the Poisson distribution with mean 1.
+_BOOTSTRAP_CDF = np.array(list(accumulate(math.exp(-1) / math.factorial(draws) for draws in range(12))))
+
+
+def bootstrap_weights(size: int, *seeds: int) -> np.ndarray:
+    """How often each of a shard's rows is drawn for one tree."""
+    return np.searchsorted(_BOOTSTRAP_CDF, np.random.default_rng(seeds).random(size)).astype(float)
+
+
+def route(codes: np.ndarray, rows: np.ndarray, tree: int, levels: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that get past all levels of a tree without ending in a leaf, and the nodes they reach.
+
+    A level holds one (node, column, code) per split, sorted by node. Tree t has the root t, and node
+    n has the children 2n, for rows that meet its condition, and 2n + 1.
+    """
+    nodes = np.full(len(rows), tree)
+    for level in levels:
+        split_nodes, columns, wanted = level[np.searchsorted(level[:, 0], nodes).clip(max=len(level) - 1)].T
+        found = codes[rows, columns]
+        meets = np.where(columns == NUMERIC_COLUMN, found <= wanted, found == wanted)
+        goes_on = split_nodes == nodes
+        rows, nodes = rows[goes_on], (2 * nodes + ~meets)[goes_on]
+    return rows, nodes
+
+
+def node_sums(
+    codes: np.ndarray,
+    quantities: np.ndarray,
+    weights: Iterable[tuple[int, np.ndarray]],
+    levels: Sequence[np.ndarray],
+    columns: Sequence[int],
+) -> Iterator[dict[str, np.ndarray]]:
+    """For each (tree, row weights) and column: the rows, weight and weighted total per node and code."""
+    vocabularies = {column: np.unique(codes[:, column], return_inverse=True) for column in columns}
+    for tree, weight in weights:
+        rows, nodes = route(codes, np.flatnonzero(weight), tree, levels)
+        for column, (values, positions) in vocabularies.items():
+            cells, cell_of_row = np.unique(nodes * len(values) + positions[rows], return_inverse=True)
+            yield {
+                "node": cells // len(values),
+                "column": np.full(len(cells), column),
+                "code": values[cells % len(values)],
+                "rows": np.bincount(cell_of_row),
+                "weight": np.bincount(cell_of_row, weight[rows]).astype(float),
+                "total": np.bincount(cell_of_row, weight[rows] * quantities[rows]).astype(float),
+            }

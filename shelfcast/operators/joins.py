@@ -1,5 +1,6 @@
 """Lookups that stay balanced when one key holds a large share of the rows."""
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -18,12 +19,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     and gives every lookup a partitioning that nothing else shares.
     """
     types = dict(table.dtypes)
-    tag = F.lit(",".join(table.columns))
-    fingerprint = F.xxhash64(tag, *(F.col(key).try_cast(types[key]) for key in keys))
-    joined = rows.withColumn("_fingerprint", fingerprint).join(
-        table.withColumn("_fingerprint", fingerprint), ["_fingerprint", *keys], "left"
-    )
-    return joined.select(*rows.columns, *(name for name in table.columns if name not in keys))
+    theirs = {key: f"_looked_up_{key}" for key in keys}
+    ours = [f"try_cast({key} AS {types[key]})" for key in keys]
+    salt = zlib.crc32(",".join(types).encode())
+    same_hash = f"xxhash64({salt}, {', '.join(ours)}) = xxhash64({salt}, {', '.join(theirs.values())})"
+    condition = " AND ".join([same_hash, *(f"{key} = {renamed}" for key, renamed in theirs.items())])
+    return rows.join(table.withColumnsRenamed(theirs), F.expr(condition), "left").drop(*theirs.values())
 
 
 def flag_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
