@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfcast.concurrency import run_concurrently
 from shelfcast.conventions import DAY_KEYS
 from shelfcast.models.encoding import LABEL, VECTOR, FeatureEncoding, FeatureSet
-from shelfcast.models.trees import Member, TreeModel, with_weighted_sum
+from shelfcast.models.trees import Member, TreeModel, with_predictions
 
 # The deepest tree that MLlib can grow.
 MAX_DEPTH = 30
@@ -127,6 +127,8 @@ class Forest(EnsembleLearner):
                 minInstancesPerNode=max(self.min_leaf, self.min_split // 2),
                 minWeightFractionPerNode=1 / MAX_LEAVES,
                 featureSubsetStrategy=self.features_per_split,
+                cacheNodeIds=True,
+                checkpointInterval=-1,
                 seed=self.seed + (position << 32),
             )
             return Member(forest.fit(table), trees / self.trees)
@@ -240,5 +242,5 @@ def best_round(errors: Sequence[float], patience: int) -> int:
 def _residuals(table: DataFrame, members: Sequence[Member]) -> DataFrame:
     if not members:
         return table
-    explained = with_weighted_sum(table, members, "explained")
+    explained = with_predictions(table, {"explained": members})
     return explained.select((F.col(LABEL) - F.col("explained")).alias(LABEL), VECTOR)

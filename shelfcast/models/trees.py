@@ -1,7 +1,7 @@
 """A fitted tree model: its feature encoding and a weighted sum of MLlib regressors."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -27,14 +27,17 @@ class Member(NamedTuple):
     weight: float = 1.0
 
 
-def with_weighted_sum(vectors: DataFrame, members: Sequence[Member], name: str) -> DataFrame:
-    """Add the members' joint prediction to rows that already have feature vectors."""
-    terms = [f"_member_{position}" for position in range(len(members))]
-    scored = vectors
-    for member, term in zip(members, terms):
-        scored = member.regressor.transform(scored, {member.regressor.predictionCol: term})
-    joint = sum(F.col(term) * member.weight for member, term in zip(members, terms))
-    return scored.withColumn(name, joint).drop(*terms)
+def with_predictions(vectors: DataFrame, ensembles: Mapping[str, Sequence[Member]]) -> DataFrame:
+    """Add each named ensemble's prediction to rows with feature vectors. Shared regressors run once."""
+    regressors = dict.fromkeys(member.regressor for members in ensembles.values() for member in members)
+    terms = {regressor: f"_member_{position}" for position, regressor in enumerate(regressors)}
+    for regressor, term in terms.items():
+        vectors = regressor.transform(vectors, {regressor.predictionCol: term})
+    sums = {
+        name: sum(F.col(terms[regressor]) * weight for regressor, weight in members)
+        for name, members in ensembles.items()
+    }
+    return vectors.withColumns(sums).drop(*terms.values())
 
 
 @dataclass(frozen=True)
@@ -46,7 +49,7 @@ class TreeModel:
 
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the prediction, neither rounded nor clipped. Works on streams too."""
-        return with_weighted_sum(self.encoding.transform(rows), self.members, name).drop(VECTOR)
+        return with_predictions(self.encoding.transform(rows), {name: self.members}).drop(VECTOR)
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the decrease in squared error, averaged over the trees, largest first."""

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfcast.functions.dates import parse_iso_date
 from shelfcast.functions.reshape import named
@@ -40,7 +41,13 @@ def scan_csv(spark: SparkSession, path: str, separator: str = ",", multiline: bo
     line breaks inside quoted fields, at the price of one task per file.
     """
     reader = spark.read.options(**_DIALECT, sep=separator, multiLine=multiline, enforceSchema=False)
-    return reader.csv(latest_version(spark, path) or path)
+    files = latest_version(spark, path) or path
+    text = reader.csv(files)
+    if text.columns[:1] != ["_c0"]:
+        return text
+    # Spark invents this name for an unnamed index, and would then find it lacking in every header.
+    names = ["", *text.columns[1:]]
+    return reader.schema(StructType([StructField(name, StringType()) for name in names])).csv(files)
 
 
 def bind_columns(text: DataFrame, schema: TableSchema, null_markers: Sequence[str] = NULL_MARKERS) -> DataFrame:

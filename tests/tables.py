@@ -110,9 +110,9 @@ def planted_tables(seed: int = 11) -> dict[str, list[tuple]]:
         return round(planted_quantity(item, store, date.fromisoformat(day(back))) * chance.gauss(1, 0.05), 3)
 
     regular = [
-        (day(back), item, store, noisy(item, store, back), 100 / level)
+        (day(back), item, store, noisy(item, store, back), chance.choice([4.5, 5.0, 5.5]))
         for back in range(730, -1, -1)
-        for item, level in PLANTED_LEVELS.items()
+        for item in PLANTED_LEVELS
         for store in (1, 2)
         if chance.random() < 0.9
     ]
