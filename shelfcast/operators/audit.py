@@ -1,5 +1,7 @@
 """Checks on requests before they are scored and on forecasts before they are handed in."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from shelfcast.operators.cleaning import fill_mean
 from shelfcast.operators.joins import flag_matches
 from shelfcast.operators.quantiles import QUARTILES, exact_quantiles
 from shelfcast.operators.ranking import top_per_group
-from shelfcast.operators.rollups import keyed_rows
+from shelfcast.operators.rollups import daily_quantities, filter_positive, keyed_rows
 from shelfcast.reporting import measure
 from shelfcast.sources.workspace import materialize
 
@@ -51,6 +53,26 @@ def audit_forecast(forecast: DataFrame, requests: DataFrame) -> DataFrame:
     return _as_metrics(forecast, about_forecast).unionByName(_as_metrics(requests.replace("", None), about_requests))
 
 
+def implausible_forecasts(
+    forecast: DataFrame, requests: DataFrame, history: DataFrame, idle_since: date, peak_factor: float
+) -> DataFrame:
+    """The forecasts of known requests that break a ``rule``, with their series' peak and last sale."""
+    selling = (
+        filter_positive(daily_quantities(history))
+        .groupBy(*SERIES)
+        .agg(F.max("quantity").alias("peak_quantity"), F.max("date").alias("last_sale"))
+    )
+    quantity, idle = F.col("quantity"), F.col("last_sale") <= idle_since
+    rule = (
+        F.when(quantity < 0, "negative")
+        .when(quantity > peak_factor * F.col("peak_quantity"), "above_peak")
+        .when((quantity > 0) & idle, "discontinued")
+        .when((quantity == 0) & ~idle, "zero_while_selling")
+    )
+    answered = requests.select("row_id", *SERIES).join(forecast, "row_id")
+    return lookup(answered, selling, SERIES).withColumn("rule", rule).where(F.isnotnull("rule"))
+
+
 def id_differences(forecast: DataFrame, expected: DataFrame) -> DataFrame:
     """Each ``row_id`` found on one side only, with its ``kind``: 'missing' from the forecast, or 'extra'."""
     sides = forecast.select("row_id", F.lit(True).alias("submitted")).unionByName(

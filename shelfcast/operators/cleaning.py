@@ -44,8 +44,11 @@ def trim_iqr(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def edges_below(value: Column, edges: Sequence[float | None]) -> Column:
-    """How many of the edges lie strictly below the value; null for a null value."""
-    return sum(((value > F.lit(edge)).cast("int") for edge in edges), F.when(value.isNotNull(), 0))
+    """How many of the ascending edges lie strictly below the value; null for a null value."""
+    count = F.when(value.isNull(), None)
+    for passed, edge in enumerate(edges):
+        count = count.when(value <= F.lit(edge), passed)
+    return count.otherwise(len(edges))
 
 
 def with_quartile_band(rows: DataFrame, column: str, name: str) -> DataFrame:

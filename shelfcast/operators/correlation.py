@@ -1,7 +1,7 @@
 """Pearson correlations in which a null excludes a row only from the pairs that it is part of."""
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations_with_replacement
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,7 +39,7 @@ def correlation_matrix(
         return mean - F.sum(mean * F.col("weight")).over(patterns) / F.sum("weight").over(patterns)
 
     def comoment(first: Column, second: Column, between: Column) -> Column:
-        return F.sum(F.col("weight") * (F.col("covariance")[first][second - first] + between))
+        return F.sum(F.col("weight") * (F.col("covariance")[first][second] + between))
 
     def varies(index: Column) -> Column:
         used = F.isnotnull("weight")
@@ -86,19 +86,27 @@ def _pattern_moments(rows: DataFrame, columns: Sequence[str], conditions: Sequen
     A pattern without rows is added, so that every pair is listed even for empty input.
     """
     flags = [*map(F.isnotnull, columns), *conditions]
-    pattern = sum(F.when(flag, 1 << bit).otherwise(0).cast("bigint") for bit, flag in enumerate(flags))
+    bits = (F.when(flag, 1 << bit).otherwise(0).cast("bigint") for bit, flag in enumerate(flags))
+    pattern = reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
     numbers = rows.select(pattern.alias("pattern"), *(or_zero(name).cast("double").alias(name) for name in columns))
 
-    upper_triangle = {name: [] for name in columns}
-    for first, second in combinations_with_replacement(columns, 2):
-        upper_triangle[first].append(F.covar_pop(first, second))
-    moments = numbers.groupBy("pattern").agg(
-        row_count().alias("rows"),
-        F.array(*map(F.avg, columns)).alias("mean"),
-        F.array(*map(F.min, columns)).alias("low"),
-        F.array(*map(F.max, columns)).alias("high"),
-        F.array(*(F.array(*line) for line in upper_triangle.values())).alias("covariance"),
+    # All pairs in one row would be too many aggregates for code generation, so each column gets a row.
+    by_column = (
+        numbers.select("*", F.posexplode(F.array(*columns)).alias("position", "value"))
+        .groupBy("pattern", "position")
+        .agg(
+            row_count().alias("rows"),
+            F.struct(
+                "position",
+                F.avg("value").alias("mean"),
+                F.min("value").alias("low"),
+                F.max("value").alias("high"),
+                F.array(*(F.covar_pop("value", name) for name in columns)).alias("covariance"),
+            ).alias("figures"),
+        )
     )
+    gathered = by_column.groupBy("pattern", "rows").agg(F.sort_array(F.collect_list("figures")).alias("figures"))
+    moments = gathered.select("pattern", "rows", "figures.mean", "figures.low", "figures.high", "figures.covariance")
     return moments.unionByName(rows.sparkSession.range(1, numPartitions=1).toDF("pattern"), allowMissingColumns=True)
 
 

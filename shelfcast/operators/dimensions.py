@@ -6,7 +6,7 @@ A hot item is thus one row by the time it meets a join.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.conventions import PRODUCT_COLUMNS, STORE_COLUMNS
@@ -14,6 +14,7 @@ from shelfcast.functions.dates import month_start, year_month
 from shelfcast.functions.numbers import row_count, total
 from shelfcast.functions.reshape import stack
 from shelfcast.operators.enrichment import with_products, with_stores
+from shelfcast.operators.ranking import with_position
 
 CATEGORIES = ("channel", *PRODUCT_COLUMNS, *STORE_COLUMNS)
 
@@ -39,7 +40,8 @@ def level_totals(history: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def with_category_codes(totals: DataFrame) -> DataFrame:
     """Add ``code``, which numbers each dimension's categories from 0 in code point order."""
-    return totals.withColumn("code", F.row_number().over(Window.partitionBy("dimension").orderBy("category")) - 1)
+    numbered = with_position(totals, ["category"], "code", within=["dimension"])
+    return numbered.withColumn("code", F.col("code").cast("int"))
 
 
 def _partial_totals(history: DataFrame, *others: str) -> DataFrame:

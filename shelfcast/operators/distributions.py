@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.numbers import or_zero, sample_std
+from shelfcast.functions.numbers import or_zero, sample_std, total
 from shelfcast.functions.reshape import named, stack
 from shelfcast.operators.cleaning import beyond_fences, edges_below
 from shelfcast.operators.quantiles import QUARTILES, exact_quantiles, order_statistics
@@ -20,6 +20,7 @@ from shelfcast.sources.workspace import small_table
 Samples = Mapping[tuple[str, ...], Column]
 
 DRIFT_BINS = 10
+_DRIFT_SIDES = ("reference_count", "current_count")
 
 # The least share that a bin counts with in the stability index, which keeps its logarithm finite.
 SMALLEST_SHARE = 0.0001
@@ -27,8 +28,8 @@ SMALLEST_SHARE = 0.0001
 
 def describe(rows: DataFrame, by: Sequence[str], samples: Samples) -> DataFrame:
     """Per sample: its count, mean, sample deviation, minimum, exact quartiles and maximum."""
-    numbers = {labels: value.cast("double") for labels, value in samples.items()}
-    quartiles = exact_quantiles(rows, numbers, QUARTILES)
+    rows, samples = _evaluated(rows, samples)
+    quartiles = exact_quantiles(rows, samples, QUARTILES)
     return rows.select(
         stack(
             {
@@ -40,13 +41,14 @@ def describe(rows: DataFrame, by: Sequence[str], samples: Samples) -> DataFrame:
                 **_constants(("p25", "p50", "p75"), quartiles[labels]),
                 "max_value": F.max(value),
             }
-            for labels, value in numbers.items()
+            for labels, value in samples.items()
         )
     )
 
 
 def box_stats(rows: DataFrame, by: Sequence[str], samples: Samples) -> DataFrame:
     """Per sample with values: its quartiles, the furthest values inside the fences, and its outliers."""
+    rows, samples = _evaluated(rows, samples)
     records = []
     for labels, (q1, q2, q3) in exact_quantiles(rows, samples, QUARTILES).items():
         value = samples[labels]
@@ -116,32 +118,54 @@ def population_stability(rows: DataFrame, subjects: Mapping[str, tuple[Column, C
         return [(step * size - 1) // DRIFT_BINS for step in range(1, DRIFT_BINS)]
 
     ranked = order_statistics(rows, {subject: pair[0] for subject, pair in subjects.items()}, deciles)
+    rows, bins = _evaluated(
+        rows,
+        {
+            (subject, side): edges_below(value, sorted(set(ranked[subject].at.values())))
+            for subject, pair in subjects.items()
+            for side, value in zip(_DRIFT_SIDES, pair)
+        },
+    )
     binned = rows.select(
         stack(
-            {"subject": subject, "current": current, "bin": edges_below(value, sorted({*ranked[subject].at.values()}))}
-            for subject, pair in subjects.items()
-            for current, value in zip((False, True), pair)
+            {"subject": subject, "bin": number, **{name: name == side for name in _DRIFT_SIDES}}
+            for (subject, side), number in bins.items()
         )
     )
-    sides = {"reference_count": ~F.col("current"), "current_count": F.col("current")}
     every_subject = small_table(rows.sparkSession, [[subject] for subject in subjects], "subject string")
     counts = (
         binned.dropna()
-        .unionByName(every_subject, allowMissingColumns=True)
         .groupBy("subject", "bin")
-        .agg(*(F.count_if(side).alias(name) for name, side in sides.items()))
+        .agg(*(F.count_if(name).alias(name) for name in _DRIFT_SIDES))
+        .unionByName(every_subject, allowMissingColumns=True)
     )
-
-    def share(name: str) -> Column:
-        return F.greatest(F.try_divide(name, F.sum(name).over(Window.partitionBy("subject"))), F.lit(SMALLEST_SHARE))
-
-    old, new = map(share, sides)
     summed = (
-        counts.withColumn("psi", (new - old) * F.ln(new / old))
+        counts.withColumn("psi", _stability_term("subject"))
         .groupBy("subject")
-        .agg(*(F.sum(name).alias(name) for name in (*sides, "psi")))
+        .agg(*(total(name).alias(name) for name in (*_DRIFT_SIDES, "psi")))
     )
-    return summed.withColumn("psi", F.when(F.least(*sides) > 0, F.col("psi")))
+    return summed.withColumn("psi", F.when(F.least(*_DRIFT_SIDES) > 0, F.col("psi")))
+
+
+def category_shift(earlier: DataFrame, current: DataFrame, dimensions: Mapping[str, Column]) -> DataFrame:
+    """Per ``dimension`` and ``category``: its rows in both tables, and its term of the stability index."""
+    categories = stack({"dimension": name, "category": value.cast("string")} for name, value in dimensions.items())
+    first, second = (rows.select(categories, F.lit(side).alias("side")) for rows, side in zip((earlier, current), _DRIFT_SIDES))
+    counts = (F.count_if(F.col("side") == side).alias(side) for side in _DRIFT_SIDES)
+    return first.union(second).groupBy("dimension", "category").agg(*counts).withColumn("psi", _stability_term("dimension"))
+
+
+def _stability_term(population: str) -> Column:
+    """A bin's part of the population stability index, from its counts and those of the other bins."""
+    bins = Window.partitionBy(population)
+    old, new = (F.greatest(F.try_divide(side, F.sum(side).over(bins)), F.lit(SMALLEST_SHARE)) for side in _DRIFT_SIDES)
+    return (new - old) * F.ln(new / old)
+
+
+def _evaluated(rows: DataFrame, samples: Samples) -> tuple[DataFrame, Samples]:
+    """The samples as plain numeric columns, so that each is worked out once per row however often it is used."""
+    columns = {f"sample_{position}": value.cast("double") for position, value in enumerate(samples.values())}
+    return rows.select(*named(columns)), dict(zip(samples, map(F.col, columns)))
 
 
 def _constants(names: Sequence[str], values: Sequence[float | None]) -> dict[str, Column]:

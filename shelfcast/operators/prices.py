@@ -38,20 +38,32 @@ def last_prices(price_log: DataFrame) -> DataFrame:
 
 
 def price_medians(daily: DataFrame, catalog: DataFrame, levels: Sequence[str] = tuple(LEVELS)) -> DataFrame:
-    """Per group at each level: the exact ``median_price`` of its daily prices and their number."""
-    tallies = _price_tallies(daily, catalog, levels).groupBy(*_GROUP, "price_base").agg(F.sum("days").alias("days"))
+    """Per group at each level: the exact ``median_price`` of its daily prices and their number.
+
+    Prices change rarely, so counting each item's days per price first leaves few rows to join.
+    """
+    by_item = daily.where(F.isnotnull("price_base")).groupBy("item_id", "price_base").agg(row_count().alias("days"))
+    tallies = _in_groups(by_item, catalog, levels).groupBy(*_GROUP, "price_base").agg(F.sum("days").alias("days"))
     days = F.sum("days").alias("price_days")
     medians = aggregate_with_median(materialize(tallies), _GROUP, "price_base", "median_price", days, weight="days")
     return medians.select(*_GROUP, "median_price", "price_days")
 
 
-def approx_price_medians(daily: DataFrame, catalog: DataFrame, accuracy: int) -> DataFrame:
-    """As ``price_medians``, from mergeable sketches whose rank error is at most 1 / ``accuracy``."""
-    priced = daily.select("item_id", "price_base").dropna()
+def approx_price_medians(daily: DataFrame, catalog: DataFrame, sketch_size: int) -> DataFrame:
+    """As ``price_medians``, from one KLL sketch per item that is merged into the wider groups.
+
+    A size of 1000 gives a rank error of about 0.3%.
+    """
+    priced = daily.where(F.isnotnull("price_base"))
+    by_item = priced.groupBy("item_id").agg(F.kll_sketch_agg_double("price_base", sketch_size).alias("sketch"))
+    merged = F.kll_merge_agg_double("sketch", sketch_size)
     return (
-        _in_groups(priced, catalog, tuple(LEVELS))
+        _in_groups(by_item, catalog, tuple(LEVELS))
         .groupBy(*_GROUP)
-        .agg(F.percentile_approx("price_base", 0.5, accuracy).alias("median_price"), row_count().alias("price_days"))
+        .agg(
+            F.kll_sketch_get_quantile_double(merged, F.lit(0.5)).alias("median_price"),
+            F.kll_sketch_get_n_double(merged).alias("price_days"),
+        )
     )
 
 
@@ -71,6 +83,8 @@ class PriceBook:
 
         They are resolved once per item, so requests are never shuffled by department.
         """
+        if not tiers or len(set(tiers) & (LEVELS.keys() - {"overall"})) < len(tiers):
+            raise ValueError(f"Tiers must be one or more of 'item', 'dept_class' and 'dept', each once: {tiers}")
         medians = materialize(price_medians(daily, catalog, (*tiers, "overall")))
         items = product_names(catalog)
         for tier in tiers:
@@ -106,12 +120,6 @@ def missing_after_each_tier(tiers: Sequence[str] = DEFAULT_TIERS) -> dict[str, C
     return {name: F.count_if(~F.col("price_source").isin(*sources[:tried])) for tried, name in enumerate(sources, 1)}
 
 
-def _price_tallies(daily: DataFrame, catalog: DataFrame, levels: Sequence[str]) -> DataFrame:
-    """Prices change rarely, so counting each item's days per price first leaves few rows to join."""
-    tallies = daily.where(F.isnotnull("price_base")).groupBy("item_id", "price_base").agg(row_count().alias("days"))
-    return _in_groups(tallies, catalog, levels)
-
-
 def _in_groups(rows: DataFrame, catalog: DataFrame, levels: Sequence[str]) -> DataFrame:
     """Each row once per level at which its item has a group. Keys that a level does not use are empty."""
     groups = stack(dict(zip(_GROUP, (level, *map(F.col, LEVELS[level]), "", ""))) for level in levels)

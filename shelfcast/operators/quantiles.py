@@ -24,14 +24,14 @@ from shelfcast.sources.workspace import materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
 
-# Groups with about this many rows or more are too large for Spark's own median.
-LARGE_GROUP_ROWS = 500_000
+# The most distinct values that a group may have and still be left to Spark's own median.
+MAX_GROUP_VALUES = 500_000
 
 # Bins per doubling of the value in successive passes. Each pass splits a bin into at most 4096,
 # and the last one tells all values apart.
 _RESOLUTIONS = (2**6, 2**18, 2**30, 2**42, None)
 
-# A large group shows up about this often in the sample that looks for large groups.
+# A group of that size shows about this many values in the sample that looks for large groups.
 _EXPECTED_SIGHTINGS = 100
 
 
@@ -115,33 +115,39 @@ def aggregate_with_median(
     name: str,
     *aggregates: Column,
     weight: str | None = None,
-    large_group_rows: int = LARGE_GROUP_ROWS,
+    max_group_values: int = MAX_GROUP_VALUES,
 ) -> DataFrame:
     """Group by non-null keys: the given aggregates, and the exact median of ``value`` as ``name``.
 
-    ``weight`` names a column that says how many times a row counts. Ordinary groups use Spark's
-    median in the same aggregation. Large groups get theirs by counting. A sample only decides which
-    way a group goes; both ways use all of its rows and give the same number.
+    ``weight`` names a column that says how many times a row counts. Spark's median counts equal values
+    before the shuffle, so it serves even hot groups unless they have very many distinct values. Those
+    groups get theirs by counting in bins. A sample only decides which way a group goes; both ways
+    use all of its rows and give the same number.
     """
     rows = rows.dropna(subset=list(keys))
     frequency = F.col(weight) if weight else F.lit(1)
-    fraction = min(1.0, _EXPECTED_SIGHTINGS / large_group_rows)
-    sightings = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    large = sightings.where(F.col("count") > fraction * large_group_rows / 2).select(*keys)
-    if large.isEmpty():
+    values = rows.select(*keys, F.col(value).alias("_value"), frequency.alias("_rows"))
+    tallies = _tally_large_groups(values, keys, max_group_values)
+    if tallies is None:
         return rows.groupBy(*keys).agg(*aggregates, F.percentile(value, 0.5, frequency).alias(name))
 
-    tallies = (
-        rows.join(materialize(large), list(keys), "left_semi")
-        .where(F.isnotnull(value))
-        .groupBy(*keys, F.col(value).alias("_value"))
-        .agg(F.sum(frequency).alias("_rows"))
-    )
-    routed = lookup(rows, _medians_by_counting(materialize(tallies), keys), keys)
+    routed = lookup(rows, _medians_by_counting(tallies, keys), keys)
     ordinary = F.percentile(F.when(F.isnull("_median"), F.col(value)), 0.5, frequency)
     return routed.groupBy(*keys).agg(*aggregates, F.coalesce(F.max("_median"), ordinary).alias(name))
 
 
+def _tally_large_groups(values: DataFrame, keys: Sequence[str], max_group_values: int) -> DataFrame | None:
+    """The rows per value of the groups that may have too many values; None if no group has."""
+    fraction = min(1.0, _EXPECTED_SIGHTINGS / max_group_values)
+    sighted = values.sample(fraction, seed=0).groupBy(*keys).agg(F.count_distinct("_value").alias("_values"))
+    suspects = sighted.where(F.col("_values") > fraction * max_group_values / 2)
+    if suspects.isEmpty():
+        return None
+    theirs = values.join(materialize(suspects), list(keys), "left_semi").where(F.isnotnull("_value"))
+    tallies = materialize(theirs.groupBy(*keys, "_value").agg(F.sum("_rows").alias("_rows")))
+    return tallies if tallies.count() > max_group_values else None
+
+
 def _medians_by_counting(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The search of ``order_statistics`` for both middle values of any number of groups at once."""
     groups = tallies.groupBy(*keys).agg(*_bin_summary())

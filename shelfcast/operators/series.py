@@ -5,8 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfcast.conventions import DAY_KEYS, SERIES
-from shelfcast.functions.numbers import or_zero, row_count, sample_std
+from shelfcast.conventions import CHANNELS, DAY_KEYS, SERIES
+from shelfcast.functions.numbers import row_count, sample_std
 from shelfcast.operators.joins import lookup
 from shelfcast.operators.ranking import top_rows
 from shelfcast.operators.rollups import keyed_rows
@@ -27,11 +27,10 @@ def series_rows(rows: DataFrame) -> DataFrame:
 
 def series_inventory(history: DataFrame) -> DataFrame:
     """Per series: its rows in each channel, its number of selling days and their range."""
-    channels = ("offline", "online")
     days = series_rows(history).groupBy(*DAY_KEYS)
-    counted = days.agg(*(F.count_if(F.col("channel") == name).alias(name) for name in channels))
+    counted = days.agg(*(F.count_if(F.col("channel") == name).alias(name) for name in CHANNELS))
     return counted.groupBy(*SERIES).agg(
-        *(F.sum(name).alias(f"{name}_rows") for name in channels),
+        *(F.sum(name).alias(f"{name}_rows") for name in CHANNELS),
         F.count("date").alias("sale_days"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
@@ -101,7 +100,7 @@ def date_gaps(history: DataFrame) -> DataFrame:
         F.date_sub("date", 1).alias("gap_end"),
         (F.datediff("date", "previous") - 1).alias("missing_days"),
     )
-    return gaps.where(or_zero("missing_days") > 0)
+    return gaps.where(F.col("missing_days") > 0)
 
 
 def _days_back(furthest: int, nearest: int) -> WindowSpec:

@@ -1,46 +1,62 @@
 """Exploratory analysis: profiles, totals, distributions and correlations."""
 
+from collections.abc import Callable, Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.concurrency import run_concurrently
-from shelfcast.conventions import MEASURES
+from shelfcast.conventions import CHANNELS, MEASURES
 from shelfcast.functions.dates import DATE_PARTS, date_parts, month_start, year_month
 from shelfcast.functions.numbers import row_count
 from shelfcast.functions.reshape import named
 from shelfcast.operators import correlation, dimensions, distributions, profiling
 from shelfcast.operators.cleaning import within_percentiles
 from shelfcast.operators.quantiles import exact_quantiles
-from shelfcast.operators.ranking import top_per_group, with_position
+from shelfcast.operators.ranking import top_per_group, top_rows, with_position
 from shelfcast.operators.rollups import quantity_totals
 from shelfcast.sources import schemas
 from shelfcast.sources.dataset import Dataset
 from shelfcast.sources.outputs import JobOutput
 from shelfcast.sources.workspace import materialize
 
-CHANNELS = ("offline", "online")
 HISTOGRAM_BINS = 50
 TOP_CATEGORIES = 5
 
 PROFILED_TABLES = (
-    schemas.OFFLINE_SALES,
-    schemas.ONLINE_SALES,
-    schemas.PRODUCT_CATALOG,
-    schemas.STORES,
-    schemas.PRICE_HISTORY,
-    schemas.DISCOUNTS_HISTORY,
-    schemas.FORECAST_REQUESTS,
+    "offline_sales",
+    "online_sales",
+    "product_catalog",
+    "stores",
+    "price_history",
+    "discounts_history",
+    "forecast_requests",
 )
 
 
-def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every column of the input tables with its type and its numbers of values and nulls."""
-    return profiling.table_profile(_profiled_tables(Dataset(spark, data_dir)))
+def table_profile(spark: SparkSession, data_dir: str, *, tables: Sequence[str] = PROFILED_TABLES) -> DataFrame:
+    """List every column of the tables with its type and its numbers of values and nulls.
+
+    Any table in the folder can be named, whether or not other jobs know it.
+    """
+    return _profile_tables(Dataset(spark, data_dir), tables, profiling.table_profile)
+
 
+def column_value_ranges(spark: SparkSession, data_dir: str, *, tables: Sequence[str] = PROFILED_TABLES) -> DataFrame:
+    """List every column of the tables with its number of distinct values and its extremes."""
+    return _profile_tables(Dataset(spark, data_dir), tables, profiling.value_ranges)
 
-def column_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every column of the input tables with its number of distinct values and its extremes."""
-    return profiling.value_ranges(_profiled_tables(Dataset(spark, data_dir)))
+
+def sales_preview(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
+    """Show the sales that arrived first and last in each channel, numbered from that ``edge``."""
+    history = Dataset(spark, data_dir).history
+    ends = (
+        top_rows(history.where(F.col("channel") == channel), [order("line_id")], count).withColumn("edge", F.lit(edge))
+        for channel in CHANNELS
+        for edge, order in (("first", F.asc), ("last", F.desc))
+    )
+    return reduce(DataFrame.unionByName, ends)
 
 
 def data_quality_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,9 +187,12 @@ def _in_channel(channel: str, value: Column) -> Column:
     return F.when(F.col("channel") == channel, value)
 
 
-def _profiled_tables(data: Dataset) -> dict[str, DataFrame]:
-    tables = run_concurrently(data.spark, data.table, PROFILED_TABLES)
-    return {schema.name: rows.drop(schemas.INDEX_COLUMN) for schema, rows in zip(PROFILED_TABLES, tables)}
+def _profile_tables(data: Dataset, tables: Sequence[str], profile: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def profile_table(name: str) -> DataFrame:
+        rows = data.table(schemas.TABLES.get(name, schemas.TableSchema(name, {}, ())), whole=True)
+        return profile(rows.drop(schemas.INDEX_COLUMN)).select(F.lit(name).alias("table_name"), "*")
+
+    return reduce(DataFrame.unionByName, run_concurrently(data.spark, profile_table, tables))
 
 
 def _category_means(data: Dataset) -> DataFrame:

@@ -30,8 +30,7 @@ def sales_csv_load(spark: SparkSession, data_dir: str, *, output_dir: str | None
     exports = LoadedExports(spark, JobOutput(spark, output_dir).location("loaded_sales"))
     exports.load(Dataset(spark, data_dir).table(schemas.SALES_CSV_FILES))
     lacking = {
-        f"without_{name}": F.count_if(F.array_contains("missing_columns", name))
-        for name in schemas.OFFLINE_SALES.required
+        f"without_{name}": F.count_if(F.array_contains("missing_columns", name)) for name in schemas.SALES_ESSENTIALS
     }
     rejected = measure(exports.files(), files=F.count_if(~F.col("accepted")), **lacking)
     report("rejected files", **rejected, path=exports.location)

@@ -5,12 +5,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.conventions import UNKNOWN
 from shelfcast.functions.dates import in_month, shift_month
 from shelfcast.operators import audit, evaluation
-from shelfcast.operators.distributions import population_stability
-from shelfcast.operators.enrichment import parse_request_dates
-from shelfcast.operators.rollups import daily_quantities, filter_dates
-from shelfcast.plans.periods import BASELINE_START, HOLDOUT_MONTH
+from shelfcast.operators.distributions import category_shift, population_stability
+from shelfcast.operators.enrichment import parse_request_dates, with_products
+from shelfcast.operators.rollups import daily_quantities, filter_dates, keyed_rows
+from shelfcast.plans.periods import BASELINE_START, HISTORY_END, HOLDOUT_MONTH
 from shelfcast.reporting import report, watch
 from shelfcast.sources.dataset import Dataset
 from shelfcast.sources.outputs import JobOutput
@@ -59,6 +60,25 @@ def distribution_drift(
     return population_stability(data.history.unionByName(forecasts, allowMissingColumns=True), subjects)
 
 
+def request_mix_drift(
+    spark: SparkSession, data_dir: str, *, month: date = HOLDOUT_MONTH, requests_csv: str | None = None
+) -> DataFrame:
+    """Compare the mix of stores, departments and weekdays in the requests with that of the validation month.
+
+    Where they differ, validation errors are a poor guide to those of the forecast. A dimension's
+    ``psi`` values sum to its population stability index.
+    """
+    data = Dataset(spark, data_dir, requests_csv)
+    validation = daily_quantities(data.history.where(in_month(month)))
+    requested = keyed_rows(parse_request_dates(data.requests))
+    dimensions = {
+        "store": F.col("store_id"),
+        "dept": F.coalesce("dept_name", F.lit(UNKNOWN)),
+        "day_of_week": F.weekday("date"),
+    }
+    return category_shift(with_products(validation, data.catalog), with_products(requested, data.catalog), dimensions)
+
+
 def request_coverage_check(spark: SparkSession, data_dir: str, *, requests_csv: str | None = None) -> DataFrame:
     """Check each request for overlap with the history and for features that scoring will not find."""
     data = Dataset(spark, data_dir, requests_csv)
@@ -78,6 +98,26 @@ def forecast_audit(
     return audit.audit_forecast(data.forecast, data.requests)
 
 
+def forecast_plausibility_check(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    last_day: date = HISTORY_END,
+    idle_days: int = 90,
+    peak_factor: float = 2.0,
+    forecast_csv: str | None = None,
+    requests_csv: str | None = None,
+) -> DataFrame:
+    """List the forecast rows that contradict what is known of their series, with the rule they break.
+
+    The rules are 'negative', 'above_peak' (over ``peak_factor`` times the series' best day),
+    'discontinued' (positive although it has not sold for ``idle_days``) and 'zero_while_selling'.
+    """
+    data = Dataset(spark, data_dir, requests_csv, forecast_csv)
+    idle_since = last_day - timedelta(days=idle_days)
+    return audit.implausible_forecasts(data.forecast, data.requests, data.history, idle_since, peak_factor)
+
+
 def forecast_reconciliation(
     spark: SparkSession,
     data_dir: str,
@@ -88,7 +128,7 @@ def forecast_reconciliation(
 ) -> DataFrame:
     """Report a forecast's missing and extra row ids, and publish all its rows in the two-column form."""
     data = Dataset(spark, data_dir, requests_csv, forecast_csv)
-    report("forecast columns", required=list(FORECAST.required), found=data.stored_columns(FORECAST))
+    report("forecast columns", required=list(FORECAST.required), found=data.table(FORECAST, whole=True).columns)
     JobOutput(spark, output_dir).write_forecast(data.forecast)
     return audit.reconcile_forecast(data.forecast, data.requests)
 

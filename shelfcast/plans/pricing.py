@@ -23,10 +23,10 @@ def price_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.price_medians(daily_rollup(data.history), data.catalog)
 
 
-def approx_price_medians(spark: SparkSession, data_dir: str, *, accuracy: int = 500) -> DataFrame:
-    """Estimate the median daily prices at all four levels in a single pass."""
+def approx_price_medians(spark: SparkSession, data_dir: str, *, sketch_size: int = 1000) -> DataFrame:
+    """Estimate the median daily prices at all four levels from sketches of bounded size."""
     data = Dataset(spark, data_dir)
-    return prices.approx_price_medians(daily_rollup(data.history), data.catalog, accuracy)
+    return prices.approx_price_medians(daily_rollup(data.history), data.catalog, sketch_size)
 
 
 def request_price_imputation(

@@ -60,10 +60,10 @@ def bind_columns(text: DataFrame, schema: TableSchema, null_markers: Sequence[st
     return schema.conform(text.select(*named(typed)))
 
 
-def scan_indexed_csv(spark: SparkSession, path: str, schema: TableSchema) -> DataFrame:
-    """A table export whose first column, whatever its name, is a running index and not data."""
+def scan_indexed_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The text of a table export whose first column, whatever its name, is a running index."""
     text = scan_csv(spark, path)
-    return bind_columns(text.toDF(INDEX_COLUMN, *text.columns[1:]), schema)
+    return text.toDF(INDEX_COLUMN, *text.columns[1:])
 
 
 def scan_requests_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:

@@ -32,21 +32,16 @@ class Dataset:
         self.folder = folder
         self._given_files = {schemas.FORECAST_REQUESTS.name: requests_csv, schemas.FORECAST.name: forecast_csv}
 
-    def table(self, schema: TableSchema) -> DataFrame:
-        """The table's declared columns, typed, with NaN as null."""
+    def table(self, schema: TableSchema, whole: bool = False) -> DataFrame:
+        """The table's declared columns, typed, with NaN as null; with ``whole``, its other columns too."""
         csv = self._csv_path(schema)
         if csv is None:
-            return schema.conform(self._parquet(schema))
+            rows = self.spark.read.parquet(f"{self.folder}/{schema.name}.parquet")
+            return (schema.widened(rows) if whole else schema).conform(rows)
         if schema is schemas.FORECAST_REQUESTS:
             return scan_requests_csv(self.spark, csv)
-        if schema is schemas.FORECAST:
-            return bind_columns(scan_csv(self.spark, csv), schema)
-        return scan_indexed_csv(self.spark, csv, schema)
-
-    def stored_columns(self, schema: TableSchema) -> list[str]:
-        """The columns that a Parquet or comma CSV table has, declared or not."""
-        csv = self._csv_path(schema)
-        return (scan_csv(self.spark, csv) if csv else self._parquet(schema)).columns
+        text = scan_csv(self.spark, csv) if schema is schemas.FORECAST else scan_indexed_csv(self.spark, csv)
+        return bind_columns(text, schema.widened(text) if whole else schema)
 
     @cached_property
     def offline(self) -> DataFrame:
@@ -98,9 +93,6 @@ class Dataset:
         """A finished forecast that is to be checked."""
         return self.table(schemas.FORECAST)
 
-    def _parquet(self, schema: TableSchema) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{schema.name}.parquet")
-
     def _csv_path(self, schema: TableSchema) -> str | None:
         if given := self._given_files.get(schema.name):
             return given

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.reshape import named
 from shelfcast.sources.csv_files import NULL_MARKERS, parse_field
-from shelfcast.sources.schemas import INDEX_COLUMN, OFFLINE_SALES
+from shelfcast.sources.schemas import INDEX_COLUMN, OFFLINE_SALES, SALES_ESSENTIALS
 from shelfcast.sources.versions import publish, published_versions
 from shelfcast.sources.workspace import materialize
 
@@ -30,7 +30,7 @@ def check_headers(files: DataFrame) -> DataFrame:
             "lines": _without_first(F.col("lines")),
         }
     )
-    missing = F.array_except(F.lit(list(OFFLINE_SALES.required)), "header")
+    missing = F.array_except(F.lit(list(SALES_ESSENTIALS)), "header")
     return headed.withColumns(
         {
             "accepted": F.size(missing) == 0,

@@ -1,7 +1,7 @@
 """The input tables: their column types and the columns that no job can do without."""
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -23,6 +23,11 @@ class TableSchema:
         """The schema in the form that Spark's readers take."""
         return ", ".join(f"{column} {kind}" for column, kind in self.types.items())
 
+    def widened(self, rows: DataFrame) -> "TableSchema":
+        """This schema with any further columns of the rows added, in the types that they have."""
+        further = {name: kind for name, kind in rows.dtypes if name not in self.types}
+        return replace(self, types={**self.types, **further})
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Check the required columns and return the declared ones, typed, with NaN as null.
 
@@ -32,8 +37,9 @@ class TableSchema:
         require_columns(present, self.required, self.name)
         columns = []
         for name, kind in self.types.items():
-            value = f"CAST({name if name in present else 'NULL'} AS {kind})"
-            columns.append(f"nanvl({value}, NULL) AS {name}" if kind == "double" else f"{value} AS {name}")
+            quoted = "`" + name.replace("`", "``") + "`"
+            value = f"CAST({quoted if name in present else 'NULL'} AS {kind})"
+            columns.append(f"nanvl({value}, NULL) AS {quoted}" if kind == "double" else f"{value} AS {quoted}")
         return rows.selectExpr(*columns)
 
 
@@ -47,10 +53,12 @@ def require_columns(present: Iterable[str], required: Iterable[str], table: str)
 
 _SERIES_LOG = {INDEX_COLUMN: "bigint", "date": "date", "item_id": "string", "store_id": "bigint"}
 _SALES = {**_SERIES_LOG, "quantity": "double", "price_base": "double", "sum_total": "double"}
-_SALES_REQUIRED = ("date", "item_id", "quantity", "store_id")
 
-OFFLINE_SALES = TableSchema("offline_sales", _SALES, _SALES_REQUIRED)
-ONLINE_SALES = TableSchema("online_sales", _SALES, _SALES_REQUIRED)
+# The columns without which a sales file is of no use.
+SALES_ESSENTIALS = ("date", "item_id", "quantity", "store_id")
+
+OFFLINE_SALES = TableSchema("offline_sales", _SALES, (INDEX_COLUMN, *SALES_ESSENTIALS))
+ONLINE_SALES = TableSchema("online_sales", _SALES, (INDEX_COLUMN, *SALES_ESSENTIALS))
 PRODUCT_CATALOG = TableSchema(
     "product_catalog",
     {
@@ -96,3 +104,20 @@ SALES_CSV_FILES = TableSchema(
     {"file_id": "bigint", "channel": "string", "content": "string"},
     ("file_id", "channel", "content"),
 )
+
+TABLES = {
+    schema.name: schema
+    for schema in (
+        OFFLINE_SALES,
+        ONLINE_SALES,
+        PRODUCT_CATALOG,
+        STORES,
+        PRICE_HISTORY,
+        DISCOUNTS_HISTORY,
+        HOLIDAYS,
+        FORECAST_REQUESTS,
+        FORECAST,
+        API_REQUESTS,
+        SALES_CSV_FILES,
+    )
+}

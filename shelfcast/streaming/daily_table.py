@@ -65,7 +65,7 @@ class DailySalesTable:
             .withColumns({"delivery": F.lit(delivery), "month": month_start("date")})
         )
         with publish(self.spark, location) as folder:
-            tallies.hint("rebalance", "month").write.partitionBy("month").parquet(folder)
+            tallies.write.partitionBy("month").parquet(folder)
         return folder
 
     def _month_folders(self, version: str) -> dict[str, str]:

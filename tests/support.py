@@ -11,13 +11,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from shelfcast.plans.sql import definition
-from tests.tables import SCHEMAS
+from shelfcast.sources.schemas import TABLES
 
 
 def run_definition(name: str, folder: str):
     """The named SQL definition's result on a folder of tables, as an Arrow table."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
+        for table in TABLES:
             connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         return connection.sql(definition(name)).to_arrow_table()
 

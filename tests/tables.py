@@ -9,13 +9,11 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from shelfcast.sources import schemas
+from shelfcast.sources.schemas import TABLES
 
 NAN = float("nan")
 LAST_DAY = date(2024, 9, 30)
 
-SCHEMAS = {schema.name: schema for schema in vars(schemas).values() if isinstance(schema, schemas.TableSchema)}
-
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "double": pa.float64(),
@@ -27,14 +25,14 @@ _ARROW_TYPES = {
 
 def write_rows(path: Path, table: str, rows: list[tuple]) -> None:
     """Write rows as one Parquet file with the named table's columns."""
-    schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in SCHEMAS[table].types.items())
+    schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in TABLES[table].types.items())
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), path)
 
 
 def write_tables(folder: Path, **rows: list[tuple]) -> str:
     """Write all input tables; those that are not given are empty."""
-    for table in SCHEMAS:
+    for table in TABLES:
         write_rows(folder / f"{table}.parquet", table, rows.get(table, []))
     return str(folder)
 

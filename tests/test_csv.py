@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfcast.errors import MissingColumnsError
+from shelfcast.plans.exploration import table_profile
 from shelfcast.plans.ingest import csv_header_check, load_requests_file, sales_csv_load
 from shelfcast.sources.dataset import Dataset
 from shelfcast.sources.sales_exports import LoadedExports
@@ -113,6 +114,12 @@ def test_requests_file_without_required_columns_fails(spark, tmp_path):
         load_requests_file(spark, str(tmp_path / "requests.csv"))
 
 
+def test_an_export_of_unknown_shape_can_be_profiled(spark, tmp_path):
+    (tmp_path / "markdowns.csv").write_text(",item_id,old price\n0,a,NA\n1,b,3\n")
+    expected = [("markdowns", "item_id", "string", 2, 2, 0), ("markdowns", "old price", "string", 2, 1, 1)]
+    assert_same_rows(table_profile(spark, str(tmp_path), tables=["markdowns"]), expected)
+
+
 def test_a_folder_of_csv_exports_serves_as_input(spark, tmp_path):
     (tmp_path / "offline_sales.csv").write_text(f"{HEADER}\n0,2024-01-02,00000047e007,1.5,NA,oops,4\n")
     (tmp_path / "online_sales.csv").write_text("idx,store_id,note,quantity,item_id,date\n5,4,hi,2,b,2024-01-02\n")

@@ -97,7 +97,7 @@ def test_audit_and_reconciliation_take_csv_files(spark, shop, tmp_path, csv_file
     found = monitoring.forecast_reconciliation(spark, shop, **csv_files, output_dir=str(tmp_path))
     assert_same_rows(found, [("missing", 1, [8]), ("extra", 2, [9, 10])])
     assert_same_rows(published_forecast(tmp_path), [(10, -3.0), (9, None), (7, 2000.0)])
-    assert reports["forecast columns"] == {"required": ["row_id", "quantity"], "found": ["remark", "quantity", "row_id"]}
+    assert reports["forecast columns"] == {"required": ["row_id", "quantity"], "found": ["row_id", "quantity", "remark"]}
 
 
 def test_coverage_and_trimming_report_their_counts(spark, shop, reports):

@@ -49,20 +49,20 @@ def test_a_quantile_on_a_value_is_that_value_exactly(spark):
     assert exact_quantiles(rows, {"value": F.col("value")}, (0.29, 0.57))["value"] == [29 * 0.1, 57 * 0.1]
 
 
-@pytest.mark.parametrize("large_group_rows", [1, 1500, 10**9], ids=["all large", "mixed", "none large"])
-def test_grouped_medians_do_not_depend_on_the_route(spark, large_group_rows):
+@pytest.mark.parametrize("max_group_values", [1, 1500, 10**9], ids=["all large", "mixed", "none large"])
+def test_grouped_medians_do_not_depend_on_the_route(spark, max_group_values):
     found = aggregate_with_median(
-        long_table(spark), ["name"], "value", "median", F.count("value"), large_group_rows=large_group_rows
+        long_table(spark), ["name"], "value", "median", F.count("value"), max_group_values=max_group_values
     )
     expected = [(name, len(values), float(np.median(values))) for name, values in SAMPLES.items()]
     assert_same_rows(found, [*expected, ("no values", 0, None)])
 
 
-@pytest.mark.parametrize("large_group_rows", [1, 10**9])
-def test_weighted_medians_repeat_their_rows(spark, large_group_rows):
+@pytest.mark.parametrize("max_group_values", [1, 10**9])
+def test_weighted_medians_repeat_their_rows(spark, max_group_values):
     records = [("even", 1.0, 2), ("even", 4.0, 1), ("even", 10.0, 1), ("odd", 1.0, 1), ("odd", 7.0, 10**10)]
     rows = small_table(spark, records, "name string, value double, times bigint")
-    found = aggregate_with_median(rows, ["name"], "value", "median", weight="times", large_group_rows=large_group_rows)
+    found = aggregate_with_median(rows, ["name"], "value", "median", weight="times", max_group_values=max_group_values)
     assert_same_rows(found, [("even", 2.5), ("odd", 7.0)])
 
 
