@@ -1,3 +1 @@
 """Retail demand forecasting on Apache Spark."""
-
-__version__ = "0.1.0"

@@ -18,7 +18,9 @@ def bootstrap_weights(size: int, *seeds: int) -> np.ndarray:
     return np.searchsorted(_BOOTSTRAP_CDF, np.random.default_rng(seeds).random(size)).astype(float)
 
 
-def route(codes: np.ndarray, rows: np.ndarray, tree: int, levels: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def route(
+    codes: np.ndarray, rows: np.ndarray, tree: int, levels: Sequence[np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
     """The rows that get past all levels of a tree without ending in a leaf, and the nodes they reach.
 
     A level holds one (node, column, code) per split, sorted by node. Tree t has the root t, and node

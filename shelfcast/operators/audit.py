@@ -9,7 +9,7 @@ from shelfcast.conventions import DAY_KEYS, SERIES
 from shelfcast.functions.numbers import clip_lower, or_false, row_count, sample_std
 from shelfcast.functions.reshape import stack
 from shelfcast.operators.cleaning import fill_mean
-from shelfcast.operators.joins import flag_matches
+from shelfcast.operators.joins import flag_matches, lookup
 from shelfcast.operators.quantiles import QUARTILES, exact_quantiles
 from shelfcast.operators.ranking import top_per_group
 from shelfcast.operators.rollups import daily_quantities, filter_positive, keyed_rows
@@ -78,9 +78,8 @@ def id_differences(forecast: DataFrame, expected: DataFrame) -> DataFrame:
     sides = forecast.select("row_id", F.lit(True).alias("submitted")).unionByName(
         expected.select("row_id", F.lit(False).alias("submitted"))
     )
-    ids = sides.dropna().groupBy("row_id").agg(F.bool_and("submitted").alias("all"), F.bool_or("submitted").alias("any"))
-    one_sided = ids.where(F.col("all") == F.col("any"))
-    return one_sided.select(F.when(F.col("all"), "extra").otherwise("missing").alias("kind"), "row_id")
+    kind = F.when(F.bool_and("submitted"), "extra").when(~F.bool_or("submitted"), "missing")
+    return sides.groupBy("row_id").agg(kind.alias("kind")).dropna()
 
 
 def reconcile_forecast(forecast: DataFrame, expected: DataFrame, examples: int = 5) -> DataFrame:

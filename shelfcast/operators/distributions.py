@@ -150,9 +150,11 @@ def population_stability(rows: DataFrame, subjects: Mapping[str, tuple[Column, C
 def category_shift(earlier: DataFrame, current: DataFrame, dimensions: Mapping[str, Column]) -> DataFrame:
     """Per ``dimension`` and ``category``: its rows in both tables, and its term of the stability index."""
     categories = stack({"dimension": name, "category": value.cast("string")} for name, value in dimensions.items())
-    first, second = (rows.select(categories, F.lit(side).alias("side")) for rows, side in zip((earlier, current), _DRIFT_SIDES))
+    sides = zip((earlier, current), _DRIFT_SIDES)
+    first, second = (rows.select(categories, F.lit(side).alias("side")) for rows, side in sides)
     counts = (F.count_if(F.col("side") == side).alias(side) for side in _DRIFT_SIDES)
-    return first.union(second).groupBy("dimension", "category").agg(*counts).withColumn("psi", _stability_term("dimension"))
+    counted = first.union(second).groupBy("dimension", "category").agg(*counts)
+    return counted.withColumn("psi", _stability_term("dimension"))
 
 
 def _stability_term(population: str) -> Column:

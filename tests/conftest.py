@@ -32,7 +32,7 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    """A provided data set with enough long series to judge accuracy."""
+    """A provided data set with enough long series to measure accuracy."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

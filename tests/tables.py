@@ -48,7 +48,7 @@ def sales(*rows: tuple) -> list[tuple]:
 def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     """Few keys, so that rows collide, drawn from values that are easy to get wrong."""
     pick = random.Random(seed).choice
-    items = ["a", "a", "a", "A", "a ", "", "00000047e007", "é", "é", "\U0001f34e", "～", "unlisted", None]
+    items = ["a", "a", "a", "A", "a ", "", "00000047e007", "\xe9", "e\u0301", "\U0001f34e", "\uff5e", "unlisted", None]
     stores = [1, 1, 2, 3, 10, 99, None]
     edges = [date(2022, 9, 1), date(2023, 9, 15), date(2023, 10, 3), date(2023, 11, 30), date(2023, 12, 1)]
     edges += [date(2024, 2, 29), date(2024, 4, 1), date(2024, 6, 30), date(2024, 7, 1), date(2024, 8, 1), None]
@@ -56,7 +56,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     quantities = [1.0, 1.0, 2.0, 3.0, 0.0, -1.0, 0.125, 7.5, 12.0, 4000.0, None, NAN]
     prices = [9.75, 9.75, 10.25, 0.0, 14.5, 975.0, None, NAN]
     request_days = ["01.10.2024", "1.10.2024", "31.10.2024", "30.9.2024", "29.02.2024", "31.11.2024", "27.09.24"]
-    request_days += ["2024-10-01", " 1.10.2024", "01.10.2024\n", "١.10.2024", "01.10.0000", "", None]
+    request_days += ["2024-10-01", " 1.10.2024", "01.10.2024\n", "\u0661.10.2024", "01.10.0000", "", None]
 
     def log(count: int, *columns: list) -> list[tuple]:
         rows = [(pick(days), pick(items), pick(stores), *map(pick, columns)) for _ in range(count)]
@@ -97,6 +97,11 @@ def planted_quantity(item: str, store: int, day: date) -> float:
     return PLANTED_LEVELS[item] * store * trend * (1 + seasons)
 
 
+def planted_answer(item: str, store: int, day_first: str) -> float:
+    """The ``planted_quantity`` that a request asks for."""
+    return planted_quantity(item, store, datetime.strptime(day_first, "%d.%m.%Y").date())
+
+
 def planted_tables(seed: int = 11) -> dict[str, list[tuple]]:
     """Two years of ``planted_quantity`` with noise and gaps, and a few series at the edges of the rules."""
     chance = random.Random(seed)
@@ -122,7 +127,8 @@ def planted_tables(seed: int = 11) -> dict[str, list[tuple]]:
     special += [(day(back), "blank", 1, None, NAN) for back in range(5)]
     special += [(None, "milk", 1, 9.0, 1.0), (day(1), None, 1, 9.0, 1.0), (day(1), "milk", None, 9.0, 1.0)]
 
-    asked = [(item, store, f"{number}.10.2024") for item in PLANTED_LEVELS for store in (1, 2) for number in range(1, 29)]
+    october = [f"{number}.10.2024" for number in range(1, 29)]
+    asked = [(item, store, text) for item in PLANTED_LEVELS for store in (1, 2) for text in october]
     others = ("constant", "29 rows", "30 rows", "one day", "returns", "blank", "new", None)
     asked += [(item, 1, "05.10.2024") for item in others]
     asked += [("milk", 1, "01.10.2024"), ("milk", None, "1.10.2024"), ("milk", 1, "31.11.2024"), ("milk", 1, None)]

@@ -21,13 +21,14 @@ PAYLOADS = [
     *(None, "", " ", "null", "true", "17", "-", '"item_id store_id date"', '"open', "[]", "{}", "[1,]", "a=1&b=2"),
     *(GOOD, f" \r\n\t{GOOD}\n", f"[{GOOD}]", f'{{"request": {GOOD}}}', '["item_id", "store_id", "date"]'),
     *(GOOD + tail for tail in (" x", "}", "]", ",", ", 1", GOOD, "\x00", " // note")),
-    *(head + GOOD for head in ("﻿", "\x0b", "1,", "[")),
+    *(head + GOOD for head in ("\ufeff", "\x0b", "1,", "[")),
     *(GOOD[:length] for length in range(1, len(GOOD), 5)),
     GOOD.replace('"', "'"),
     GOOD.replace("store_id", "Store_ID"),
     GOOD.replace("item_id", "item\\u005fid"),
     GOOD.replace("27.09", "27\\u002e09"),
-    *(GOOD.replace('"27.09.2024"', day) for day in ("null", "20240927", '""', '"31.11.2024"', '["1.1.2024"]', '"1.9.2024"')),
+    *(GOOD.replace('"27.09.2024"', day) for day in ("null", "20240927", '["1.1.2024"]')),
+    *(GOOD.replace("27.09.2024", day) for day in ("", "31.11.2024", "1.9.2024")),
     *(
         GOOD.replace('"1"', store)
         for store in ("1", "-0", "1.0", "1e2", "01", "true", "null", '"null"', '""', "[1]", "9" * 45, '{"k":1,"k":2}')
@@ -37,12 +38,16 @@ PAYLOADS = [
         GOOD.replace("}", f', "price": {price}}}')
         for price in ("5", "0", "-2.5", "1E2", "0.1234567890123456789", '"5"', "null", "true", "[5]", "NaN", "+5", ".5")
     ),
-    *(GOOD.replace("}", f", {repeat}}}") for repeat in ('"date": null', '"item_id": 7', '"store_id": null', '"n": {"k":1,"k":2}')),
+    *(GOOD.replace("}", f", {repeat}}}") for repeat in ('"date": null', '"item_id": 7', '"store_id": null')),
+    GOOD.replace("}", ', "note": {"k":1,"k":2}}'),
     '{"date": 5, "item_id": null, "store_id": null, "date": "1.1.2025"}',
     '{"store_id": 1}',
     '{"item_id": "a", "date": null}',
 ]
 
+# Where to cut into the good payload, how many characters to remove, and what to put in.
+EDITS = st.tuples(st.integers(0, len(GOOD)), st.integers(0, 3), st.text('{}[]",:\\ 01.en', max_size=3))
+
 
 def validate_by_hand(payload: str | None) -> tuple:
     def refuse(text):
@@ -83,7 +88,7 @@ def test_tricky_payloads(spark):
 
 
 @settings(max_examples=10, deadline=None, database=None)
-@given(st.lists(st.tuples(st.integers(0, len(GOOD)), st.integers(0, 3), st.text('{}[]",:\\ 01.en', max_size=3)), min_size=100))
+@given(st.lists(EDITS, min_size=100))
 def test_damaged_payloads(spark, edits):
     assert_validated_like_by_hand(spark, [GOOD[:at] + text + GOOD[at + cut :] for at, cut, text in edits])
 

@@ -19,6 +19,9 @@ from tests.tables import write_tables
 DAY = date(2024, 1, 2)
 REQUIRED = ["date", "item_id", "quantity", "store_id"]
 HEADER = ",date,item_id,quantity,price_base,sum_total,store_id"
+NULL_MARKERS = ("", "NA", "NaN", "null")
+
+REORDERED = ["", 'idx,store_id,note,"quantity",item_id,date,quantity', "", '7,4,"a, b",-.5,"x ""y"" ",2024-01-02,9']
 
 BAD_LINES = {
     "0,2024-01-02,a,1,2,3": "wrong number of fields",
@@ -37,7 +40,7 @@ BAD_LINES = {
 
 FILES = [
     (1, "offline", f"{HEADER}\n0,2024-01-02,00000047e007,1.5,2,3e0,4\n0,2024-01-02,00000047e007,1.5,2,3e0,4\n"),
-    (2, "online", '\r\nidx,store_id,note,"quantity",item_id,date,quantity\r\n\r\n7,4,"a, b",-.5,"x ""y"" ",2024-01-02,9'),
+    (2, "online", "\r\n".join(REORDERED)),
     (3, "online", f'{HEADER}\n0,NA,null,NaN,,"",NA\n' + "\n".join(BAD_LINES)),
     (4, "offline", HEADER),
     (5, "offline", "date,item_id,Quantity, store_id\n2024-01-02,a,1,4"),
@@ -86,8 +89,9 @@ def load_by_hand(file_id: int, channel: str, content: str | None) -> list[tuple]
     rows = []
     for fields in lines if set(REQUIRED) <= set(header) else []:
         try:
-            given = {name: text for name, text in zip(header, fields, strict=True) if text not in ("", "NA", "NaN", "null")}
-            rows.append((file_id, channel, *(read(given[name]) if name in given else None for name, read in readers.items())))
+            given = {name: text for name, text in zip(header, fields, strict=True) if text not in NULL_MARKERS}
+            values = [read(given[name]) if name in given else None for name, read in readers.items()]
+            rows.append((file_id, channel, *values))
         except ValueError:
             continue
     return rows
@@ -100,7 +104,8 @@ def test_provided_exports_load_like_by_hand(spark, medium_dir):
 
 def test_requests_file_keeps_ids_and_flags_bad_dates(spark, tmp_path):
     path = tmp_path / "requests.csv"
-    path.write_text('date;row_id;store_id;item_id\n1.9.2024;1;3;00000047e007\n31.11.2024;2;;" A;b "\n;3;4;NA\n"";4;4;\n')
+    lines = ["date;row_id;store_id;item_id", "1.9.2024;1;3;00000047e007", '31.11.2024;2;;" A;b "', ";3;4;NA", '"";4;4;']
+    path.write_text("\n".join(lines))
     found = load_requests_file(spark, str(path), output_dir=str(tmp_path))
     invalid = (False, None, None, None, None, None)
     valid = (1, "00000047e007", 3, True, date(2024, 9, 1), "2024-09-01", 2024, 9, 6)

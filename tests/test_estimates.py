@@ -70,14 +70,16 @@ def test_value_ranges_match_pandas(spark, folder):
         values = pd.read_parquet(f"{folder}/{table}.parquet")[column].dropna()
         read = float if values.dtype.kind in "if" else str
         assert distinct == values.nunique()
-        assert [read(end) for end in (low, high) if end is not None] == [read(end) for end in values.agg(["min", "max"]).dropna()]
+        extremes = values.agg(["min", "max"]).dropna()
+        assert [read(end) for end in (low, high) if end is not None] == [read(end) for end in extremes]
 
 
 def test_three_way_split_keeps_positive_days_in_fair_shares(spark, medium_dir, reports):
     found = preparation.three_way_split(spark, medium_dir)
     positive = [row[:5] for row in as_tuples(run_definition("daily_rollup", medium_dir)) if row[3] > 0]
     assert_same_rows(found.drop("split"), positive)
-    assert reports["positive daily rows"] == {"rows": len(positive), "first_date": "2022-09-01", "last_date": "2024-09-30"}
+    date_range = {"first_date": "2022-09-01", "last_date": "2024-09-30"}
+    assert reports["positive daily rows"] == {"rows": len(positive), **date_range}
 
     rows = found.toArrow().to_pandas()
     parts = [rows, *(part for key in (rows.store_id, rows.date.astype(str).str[:7]) for _, part in rows.groupby(key))]

@@ -20,7 +20,7 @@ def test_day_first_dates_are_read_strictly(spark, configure, ansi):
     configure({"spark.sql.ansi.enabled": ansi})
     valid = {"27.09.2024": date(2024, 9, 27), "1.9.2024": date(2024, 9, 1), "29.02.2024": date(2024, 2, 29)}
     invalid = ["29.02.2023", "31.11.2024", "10.13.2024", "0.1.2024", "1.1.0000", "27.09.24", "2024-09-27", "1/9/2024"]
-    invalid += ["001.9.2024", "1.9.20245", " 1.9.2024", "1.9.2024 08:00", "1.9.2024\n", "١.9.2024", "", None]
+    invalid += ["001.9.2024", "1.9.20245", " 1.9.2024", "1.9.2024 08:00", "1.9.2024\n", "\u0661.9.2024", "", None]
     found = evaluate(spark, [*valid, *invalid], "string", dates.parse_dmy_date)
     assert found == [*valid.values(), *[None] * len(invalid)]
 
@@ -55,12 +55,13 @@ def test_clipping_leaves_nulls(spark):
 
 
 def test_equal_values_have_no_deviation_at_all(spark):
-    rows = spark.range(1000, numPartitions=7).select(F.lit(0.1).alias("equal"), F.when(F.col("id") == 3, 5.0).alias("one"))
+    rows = spark.range(1000, numPartitions=7).selectExpr("0.1D AS equal", "if(id = 3, 5D, NULL) AS one")
     assert tuple(rows.agg(numbers.sample_std("equal"), numbers.sample_std("one")).first()) == (0.0, None)
 
 
 def test_metrics_by_hand(spark):
-    rows = spark.createDataFrame([(2.0, 4.0), (-4.0, -3.0), (0.0, 1.0), (6.0, 2.0)], "quantity double, prediction double")
+    pairs = [(2.0, 4.0), (-4.0, -3.0), (0.0, 1.0), (6.0, 2.0)]
+    rows = spark.createDataFrame(pairs, "quantity double, prediction double")
     found = rows.agg(*metrics.scores(metrics.rmse, metrics.mae, metrics.mape, metrics.bias, metrics.r2))
     assert_same_rows(found, [(np.sqrt(22 / 4), 2.0, 100 * (1 + 1 / 4 + 4 / 6) / 3, 0.0, 1 - 22 / 52)])
 

@@ -20,6 +20,7 @@ from tests.tables import sales, write_tables
 
 @pytest.fixture(scope="module")
 def shop(tmp_path_factory) -> str:
+    logged = {1: 10.0, 3: 13.0, 4: None}
     return write_tables(
         tmp_path_factory.mktemp("shop"),
         offline_sales=sales(
@@ -32,7 +33,7 @@ def shop(tmp_path_factory) -> str:
         online_sales=sales(("2024-01-01", "A", 1, 1.0, 11.0)),
         product_catalog=[(item, "D1", kind, None, None, None, None) for item, kind in zip("ABC", ("K1", "K2", "K2"))],
         stores=[(1, "Mini", "Ash", 100.0), (3, "Maxi", "Elm", 900.0)],
-        price_history=[(month, date(2024, month, 1), "A", 1, price) for month, price in ((1, 10.0), (3, 13.0), (4, None))],
+        price_history=[(month, date(2024, month, 1), "A", 1, price) for month, price in logged.items()],
         forecast_requests=[(10, "A", 1, "01.10.2024"), (2, "B", 1, "01.10.2024"), (3, "C", 2, "01.10.2024")],
     )
 
@@ -97,7 +98,8 @@ def test_audit_and_reconciliation_take_csv_files(spark, shop, tmp_path, csv_file
     found = monitoring.forecast_reconciliation(spark, shop, **csv_files, output_dir=str(tmp_path))
     assert_same_rows(found, [("missing", 1, [8]), ("extra", 2, [9, 10])])
     assert_same_rows(published_forecast(tmp_path), [(10, -3.0), (9, None), (7, 2000.0)])
-    assert reports["forecast columns"] == {"required": ["row_id", "quantity"], "found": ["row_id", "quantity", "remark"]}
+    required = ["row_id", "quantity"]
+    assert reports["forecast columns"] == {"required": required, "found": [*required, "remark"]}
 
 
 def test_coverage_and_trimming_report_their_counts(spark, shop, reports):
@@ -121,7 +123,8 @@ def test_trial_data_is_published_whole(spark, shop, tmp_path):
 
 def test_exploration_report_stores_the_tables_of_the_single_jobs(spark, shop, tmp_path):
     exploration.sales_exploration_report(spark, shop, output_dir=str(tmp_path))
-    names = ["correlation_matrix", "monthly_activity_growth", "quantity_box_stats", "quantity_histogram", "top_categories"]
+    names = ["correlation_matrix", "monthly_activity_growth", "quantity_box_stats", "quantity_histogram"]
+    names += ["top_categories"]
     assert sorted(path.name for path in tmp_path.iterdir()) == names
     for name in names:
         assert_same_rows(JobOutput(spark, str(tmp_path)).read_table(name), JOBS[name](spark, shop))
@@ -153,7 +156,8 @@ def test_checks_catch_what_they_are_for(spark):
 
 def test_command_line_runs_a_job(spark, shop, tmp_path):
     result = str(tmp_path / "result")
-    main(["mean_baseline_forecast", shop, "--first-day", "2024-01-02", "--output-dir", str(tmp_path), "--result", result])
+    options = ["--first-day", "2024-01-02", "--output-dir", str(tmp_path), "--result", result]
+    main(["mean_baseline_forecast", shop, *options])
     assert_same_rows(spark.read.parquet(result), [(10, 6.5), (2, -1.0), (3, 0.0)])
     assert_same_rows(published_forecast(tmp_path), spark.read.parquet(result))
 

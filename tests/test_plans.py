@@ -37,7 +37,10 @@ def plan_of(rows: DataFrame) -> str:
 
 @pytest.fixture(scope="module")
 def plans(spark, small_dir):
-    return start_all({name: partial(lambda name: plan_of(JOBS[name](spark, small_dir)), name) for name in SHUFFLE_BUDGETS})
+    def plan_job(name: str) -> str:
+        return plan_of(JOBS[name](spark, small_dir))
+
+    return start_all({name: partial(plan_job, name) for name in SHUFFLE_BUDGETS})
 
 
 @pytest.mark.parametrize("name", SHUFFLE_BUDGETS)
@@ -49,7 +52,8 @@ def test_jobs_stay_in_the_jvm_and_within_their_shuffles(plans, name):
 
 def test_date_ranges_and_columns_reach_the_scan(spark, small_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
-    scans = [line for line in plan_of(JOBS["moving_average_forecast"](spark, small_dir)).splitlines() if "_sales" in line]
+    plan = plan_of(JOBS["moving_average_forecast"](spark, small_dir))
+    scans = [line for line in plan.splitlines() if "_sales" in line]
     assert len(scans) == 2
     for scan in scans:
         assert "GreaterThanOrEqual(date,2024-09-01)" in scan
@@ -77,7 +81,8 @@ def test_a_hot_key_is_split_in_chained_lookups_of_aggregates(spark, configure):
 
 def test_lookups_keep_every_row_and_never_match_nulls(spark):
     rows = spark.createDataFrame([("a", 1), ("a", 1), ("a ", 1), (None, 1), ("a", None)], "item string, store int")
-    table = spark.createDataFrame([("a", 1, 5.0), (None, 1, 6.0), ("a", None, 7.0)], "item string, store bigint, v double")
+    entries = [("a", 1, 5.0), (None, 1, 6.0), ("a", None, 7.0)]
+    table = spark.createDataFrame(entries, "item string, store bigint, value double")
     expected = [("a", 1, 5.0), ("a", 1, 5.0), ("a ", 1, None), (None, 1, None), ("a", None, None)]
     assert_same_rows(lookup(rows, table, ["item", "store"]), expected)
 

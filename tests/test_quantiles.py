@@ -24,7 +24,8 @@ SAMPLES = {
 
 def long_table(spark):
     records = [(name, value) for name, values in SAMPLES.items() for value in values.tolist()]
-    return small_table(spark, [*records, ("no values", None), ("single", None), (None, 1.0)], "name string, value double")
+    records += [("no values", None), ("single", None), (None, 1.0)]
+    return small_table(spark, records, "name string, value double")
 
 
 def test_column_quantiles_of_hard_distributions(spark):

@@ -16,9 +16,8 @@ def results(request, spark):
         return JOBS[name](spark, folder).toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    return start_all(
-        {(case["name"], case["data"]): partial(run, case["name"], request.getfixturevalue(case["data"])) for case in cases}
-    )
+    selected = [(case["name"], case["data"]) for case in cases]
+    return start_all({(name, data): partial(run, name, request.getfixturevalue(data)) for name, data in selected})
 
 
 def column_types(table: pa.Table) -> list[tuple]:

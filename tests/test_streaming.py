@@ -48,7 +48,8 @@ def test_daily_rollup_counts_each_row_once_across_a_crash(deliver, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         crash_after_upsert(patch)
         deliver(live.stream_daily_rollup, online_sales=late)
-    assert_same_rows(deliver(live.stream_daily_rollup), [(MONDAY, 1, "a", 4.0, 11.0, 3), (LONG_AGO, 1, "a", 0.0, None, 1)])
+    resumed = deliver(live.stream_daily_rollup)
+    assert_same_rows(resumed, [(MONDAY, 1, "a", 4.0, 11.0, 3), (LONG_AGO, 1, "a", 0.0, None, 1)])
 
 
 def test_an_older_price_never_replaces_a_newer_one(deliver):
@@ -116,7 +117,8 @@ def test_merges_recompute_medians_and_can_be_repeated(spark, tmp_path, monkeypat
 
     table = DailySalesTable(spark, str(tmp_path))
     table.merge(delivery(*[("2024-01-05", "a", 1, 1.0, 2.0)] * 3, ("2024-01-05", "b", 1, 1.0, 7.0)), 0)
-    new = delivery(*[("2024-01-05", "a", 1, 1.0, 9.0)] * 2, ("2024-09-02", "a", 1, None, None), (None, "a", 1, 1.0, 1.0))
+    late = [("2024-01-05", "a", 1, 1.0, 9.0)] * 2
+    new = delivery(*late, ("2024-09-02", "a", 1, None, None), (None, "a", 1, 1.0, 1.0))
     with monkeypatch.context() as patch, pytest.raises(AttributeError):
         patch.delattr(KeyedTable, "upsert")
         table.merge(new, 1)
