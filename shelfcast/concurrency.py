@@ -24,3 +24,8 @@ def run_concurrently[Item, Result](
             return [future.result() for future in started]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run steps that do not depend on each other at the same time, and return their results in order."""
+    return run_concurrently(spark, lambda step: step(), steps)

@@ -80,13 +80,12 @@ def impute_by_group(rows: DataFrame, columns: Sequence[str], hierarchy: Sequence
     medians = aggregate_with_median(values, ["_group", "column"], "value", "median")
     by_column = (F.max(F.when(F.col("column") == name, F.col("median"))).alias(name) for name in columns)
     fills = materialize(medians.groupBy("_group").agg(F.struct(*by_column).alias("_fills")))
-    for group in groups:
-        rows = (
-            lookup(rows.withColumn("_group", group), fills, ["_group"])
-            .withColumns({name: F.coalesce(name, F.col("_fills")[name]) for name in columns})
-            .drop("_group", "_fills")
-        )
-    return rows
+    filled = {name: F.coalesce(name, F.col("_fills")[name]) for name in columns}
+    *narrower, all_rows = groups
+    for group in narrower:
+        rows = lookup(rows.withColumn("_group", group), fills, ["_group"]).withColumns(filled).drop("_group", "_fills")
+    overall = fills.where(F.col("_group") == all_rows).select("_fills").scalar()
+    return rows.withColumn("_fills", overall).withColumns(filled).drop("_fills")
 
 
 def with_scaled(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:

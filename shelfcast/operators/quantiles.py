@@ -139,7 +139,8 @@ def aggregate_with_median(
 def _tally_large_groups(values: DataFrame, keys: Sequence[str], max_group_values: int) -> DataFrame | None:
     """The rows per value of the groups that may have too many values; None if no group has."""
     fraction = min(1.0, _EXPECTED_SIGHTINGS / max_group_values)
-    sighted = values.sample(fraction, seed=0).groupBy(*keys).agg(F.count_distinct("_value").alias("_values"))
+    variety = F.approx_count_distinct("_value", rsd=0.15)
+    sighted = values.sample(fraction, seed=0).groupBy(*keys).agg(variety.alias("_values"))
     suspects = sighted.where(F.col("_values") > fraction * max_group_values / 2)
     if suspects.isEmpty():
         return None

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfcast.concurrency import side_by_side
 from shelfcast.conventions import SERIES
 from shelfcast.functions.dates import in_month, shift_month
 from shelfcast.functions.metrics import mae, r2, rmse
@@ -127,16 +128,21 @@ def weighted_blend_forecast(
 ) -> DataFrame:
     """Blend the three baselines, each weighted by the inverse of its RMSE on the last month."""
     data = Dataset(spark, data_dir, requests_csv)
-    errors = dict(_baseline_scores(data.history, first_day, last_day).select("model", "rmse").collect())
+    history, parts = data.history, {name: F.col(f"{name}_quantity") for name in BASELINES}
+
+    def score() -> dict[str, float | None]:
+        return dict(_baseline_scores(history, first_day, last_day).select("model", "rmse").collect())
+
+    def forecast() -> DataFrame:
+        predicted = baselines.with_baselines(parse_request_dates(data.requests), history, first_day, last_day)
+        return materialize(predicted.select("row_id", *parts.values()))
+
+    errors, forecasts = side_by_side(spark, score, forecast)
     weights = baselines.inverse_error_weights(errors)
     report("blend weights", **weights)
-
-    parts = {name: F.col(f"{name}_quantity") for name in BASELINES}
-    blend = sum(part * weights[name] for name, part in parts.items())
-    forecasts = baselines.with_baselines(parse_request_dates(data.requests), data.history, first_day, last_day)
-    result = materialize(forecasts.select("row_id", *parts.values(), blend.alias("quantity")))
-    JobOutput(spark, output_dir).write_forecast(result)
-    return result
+    blended = forecasts.withColumn("quantity", sum(part * weights[name] for name, part in parts.items()))
+    JobOutput(spark, output_dir).write_forecast(blended)
+    return blended
 
 
 def _baseline_scores(history: DataFrame, first_day: date, month: date) -> DataFrame:

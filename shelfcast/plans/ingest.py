@@ -12,13 +12,13 @@ from shelfcast.sources import schemas
 from shelfcast.sources.csv_files import scan_requests_csv
 from shelfcast.sources.dataset import Dataset
 from shelfcast.sources.outputs import JobOutput
-from shelfcast.sources.sales_exports import LoadedExports, check_headers
+from shelfcast.sources.sales_exports import LoadedExports, check_headers, file_verdicts
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each delivered sales file which required columns it lacks and how many lines it has."""
     files = Dataset(spark, data_dir).table(schemas.SALES_CSV_FILES)
-    return check_headers(files).select("file_id", "accepted", "missing_columns", "data_lines")
+    return file_verdicts(check_headers(files))
 
 
 def sales_csv_load(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

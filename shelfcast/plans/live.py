@@ -15,7 +15,6 @@ from shelfcast.functions.numbers import row_count
 from shelfcast.models.serving import CallScorer
 from shelfcast.operators.baselines import series_means
 from shelfcast.operators.calls import calls_per_hour
-from shelfcast.operators.joins import lookup
 from shelfcast.operators.prices import last_prices
 from shelfcast.operators.rollups import daily_quantities, filter_dates
 from shelfcast.plans.modelling import ModelInputs
@@ -26,6 +25,7 @@ from shelfcast.sources.dataset import Dataset, union_channels
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.outputs import JobOutput
 from shelfcast.sources.schemas import API_REQUESTS, OFFLINE_SALES, ONLINE_SALES, PRICE_HISTORY, TableSchema
+from shelfcast.sources.workspace import materialize
 from shelfcast.streaming.daily_table import DailySalesTable
 from shelfcast.streaming.feed import Feed, Replay
 from shelfcast.streaming.sinks import append_stream, upsert_stream
@@ -81,7 +81,8 @@ def stream_baseline_refresh(
         table.upsert(no_sales)
 
     def affected_requests(changed: DataFrame) -> DataFrame:
-        return lookup(requests, changed, SERIES).where(F.isnotnull("sale_rows")).select(*no_sales.columns)
+        # A batch's state is saved only if all of it is read, which a join alone does not guarantee.
+        return requests.join(materialize(changed), list(SERIES)).select(*no_sales.columns)
 
     return upsert_stream(series_means(filter_dates(_sales(feed), first_day, last_day)), table, feed, affected_requests)
 

@@ -50,7 +50,8 @@ def development_sample(
 ) -> DataFrame:
     """Cut a small, consistent data set: each channel's first sales, and the items and stores they use.
 
-    The four reduced tables are published; the result lists the key of every row in them.
+    The four reduced tables are published, so ``output_dir`` can serve as another job's ``data_dir``.
+    The result lists the key of every row in them.
     """
     data, output = Dataset(spark, data_dir), JobOutput(spark, output_dir)
 

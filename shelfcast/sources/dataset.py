@@ -9,6 +9,7 @@ from shelfcast.sources import schemas
 from shelfcast.sources.csv_files import bind_columns, scan_csv, scan_indexed_csv, scan_requests_csv
 from shelfcast.sources.files import exists
 from shelfcast.sources.schemas import TableSchema
+from shelfcast.sources.versions import latest_version
 
 
 def union_channels(offline: DataFrame, online: DataFrame) -> DataFrame:
@@ -19,7 +20,7 @@ def union_channels(offline: DataFrame, online: DataFrame) -> DataFrame:
 
 
 class Dataset:
-    """The tables in one folder, each ``NAME.parquet`` or else ``NAME.csv``, a file or a folder.
+    """The tables in one folder, each published by a job as ``NAME``, or ``NAME.parquet``, or ``NAME.csv``.
 
     A table is opened, and its required columns are checked, when it is first used. ``requests_csv``
     (semicolons) and ``forecast_csv`` (commas) name files to use in place of the folder's own.
@@ -36,7 +37,7 @@ class Dataset:
         """The table's declared columns, typed, with NaN as null; with ``whole``, its other columns too."""
         csv = self._csv_path(schema)
         if csv is None:
-            rows = self.spark.read.parquet(f"{self.folder}/{schema.name}.parquet")
+            rows = self.spark.read.parquet(self._parquet_path(schema))
             return (schema.widened(rows) if whole else schema).conform(rows)
         if schema is schemas.FORECAST_REQUESTS:
             return scan_requests_csv(self.spark, csv)
@@ -93,6 +94,10 @@ class Dataset:
         """A finished forecast that is to be checked."""
         return self.table(schemas.FORECAST)
 
+    def _parquet_path(self, schema: TableSchema) -> str:
+        stem = f"{self.folder}/{schema.name}"
+        return latest_version(self.spark, stem) or f"{stem}.parquet"
+
     def _csv_path(self, schema: TableSchema) -> str | None:
         if given := self._given_files.get(schema.name):
             return given

@@ -11,7 +11,6 @@ from shelfcast.functions.reshape import named
 from shelfcast.sources.csv_files import NULL_MARKERS, parse_field
 from shelfcast.sources.schemas import INDEX_COLUMN, OFFLINE_SALES, SALES_ESSENTIALS
 from shelfcast.sources.versions import publish, published_versions
-from shelfcast.sources.workspace import materialize
 
 _TYPES = {name: kind for name, kind in OFFLINE_SALES.types.items() if name != INDEX_COLUMN}
 
@@ -21,9 +20,9 @@ _QUOTED = r'\A"(?:[^"]++|"")*+"\z'
 
 
 def check_headers(files: DataFrame) -> DataFrame:
-    """One row per distinct file: its ``header`` names, its data ``lines`` and whether it is ``accepted``."""
+    """Each file's ``header`` names, its data ``lines``, and whether it is ``accepted`` or what it lacks."""
     lines = F.array_remove(F.split(F.coalesce("content", F.lit("")), r"\r?\n"), "")
-    split = files.dropDuplicates(["file_id"]).select("file_id", "channel", lines.alias("lines"))
+    split = files.select("file_id", "channel", lines.alias("lines"))
     headed = split.withColumns(
         {
             "header": _data_fields(F.coalesce(F.get("lines", 0), F.lit(""))),
@@ -40,6 +39,21 @@ def check_headers(files: DataFrame) -> DataFrame:
     )
 
 
+def file_verdicts(checked: DataFrame) -> DataFrame:
+    """One row per distinct file, without its content."""
+    return checked.select("file_id", "accepted", "missing_columns", "data_lines").dropDuplicates(["file_id"])
+
+
+def distinct_chunks(checked: DataFrame, chunk_lines: int) -> DataFrame:
+    """Each file once, with its ``lines`` cut into numbered chunks.
+
+    The shuffle that removes redelivered files thus also spreads a very large one over many tasks.
+    """
+    chunks = checked.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.floor(F.col("data_lines") / chunk_lines))))
+    own_lines = F.slice("lines", (F.col("chunk") * chunk_lines + 1).cast("int"), chunk_lines)
+    return chunks.withColumn("lines", own_lines).dropDuplicates(["file_id", "chunk"])
+
+
 def parse_lines(checked: DataFrame) -> DataFrame:
     """One typed row per data line of the accepted files. ``reason`` is filled where it is unreadable."""
     positions = {name: F.array_position("header", name).cast("int") - 1 for name in _TYPES}
@@ -78,13 +92,14 @@ class LoadedExports:
         self.spark = spark
         self.location = location
 
-    def load(self, files: DataFrame) -> None:
+    def load(self, files: DataFrame, chunk_lines: int = 1000) -> None:
         """Add the files that no earlier load has seen."""
-        checked = materialize(check_headers(files.join(self.files(), "file_id", "left_anti")))
-        lines = parse_lines(checked).withColumn("text", F.when(F.isnotnull("reason"), F.col("text")))
+        checked = check_headers(files.join(self.files(), "file_id", "left_anti"))
+        parsed = parse_lines(distinct_chunks(checked, chunk_lines))
+        lines = parsed.withColumn("text", F.when(F.isnotnull("reason"), F.col("text")))
         with publish(self.spark, self.location) as folder:
             lines.write.parquet(f"{folder}/lines")
-            checked.drop("channel", "header", "lines").write.parquet(f"{folder}/files")
+            file_verdicts(checked).write.parquet(f"{folder}/files")
 
     def files(self) -> DataFrame:
         """Every file seen, with the columns that it lacks if it was rejected."""

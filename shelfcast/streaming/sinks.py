@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.reporting import report
 from shelfcast.sources.keyed_table import KeyedTable
+from shelfcast.sources.workspace import is_local
 from shelfcast.streaming.feed import Feed
 
 _STATE_SETTINGS = {
@@ -63,9 +64,13 @@ def _run(writer: DataStreamWriter, location: str, feed: Feed) -> None:
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they are changed only for that moment."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    settings = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # State partitions are never coalesced, and one machine gains nothing from Spark's default of 200.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

@@ -13,6 +13,8 @@ from shelfcast.plans.exploration import table_profile
 from shelfcast.plans.ingest import csv_header_check, load_requests_file, sales_csv_load
 from shelfcast.sources.dataset import Dataset
 from shelfcast.sources.sales_exports import LoadedExports
+from shelfcast.sources.schemas import SALES_CSV_FILES
+from shelfcast.sources.workspace import small_table
 from tests.support import as_tuples, assert_same_rows, published_csv
 from tests.tables import write_tables
 
@@ -77,6 +79,14 @@ def test_load_quarantines_bad_lines_and_takes_each_file_once(spark, tmp_path, re
     assert (reports["rejected files"]["files"], reports["rejected files"]["without_item_id"]) == (4, 3)
 
 
+@pytest.mark.parametrize("chunk_lines", [1, 2, 5])
+def test_cutting_files_into_chunks_loses_and_repeats_nothing(spark, tmp_path, chunk_lines):
+    exports = LoadedExports(spark, str(tmp_path))
+    exports.load(small_table(spark, FILES * 2, SALES_CSV_FILES.ddl), chunk_lines)
+    assert_same_rows(exports.sales(), LOADED)
+    assert exports.quarantine().count() == len(BAD_LINES)
+
+
 def load_by_hand(file_id: int, channel: str, content: str | None) -> list[tuple]:
     def number(text):
         if not math.isfinite(value := float(text)):

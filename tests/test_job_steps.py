@@ -115,6 +115,7 @@ def test_trial_data_is_published_whole(spark, shop, tmp_path):
     kept = preparation.development_sample(spark, shop, size=2, output_dir=output.folder)
     assert sorted(row.row_key for row in kept.collect()) == ["0", "0", "1", "1", "A"]
     assert_same_rows(output.read_table("stores"), [(1, "Mini", "Ash", 100.0)])
+    assert_same_rows(preparation.enriched_sales(spark, output.folder).select("dept_name", "city"), [("D1", "Ash")] * 3)
 
     history = preparation.first_series_history(spark, shop, count=2, output_dir=output.folder)
     assert_same_rows(history.select("series_rank", "item_id"), [(1, "B")])

@@ -16,6 +16,7 @@ NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # The most shuffles that each job's final plan may have.
 SHUFFLE_BUDGETS = {
     "enriched_sales": 0,
+    "catalog_imputation": 0,
     "trim_iqr_outliers": 0,
     "scaled_features": 0,
     "api_request_validation": 1,

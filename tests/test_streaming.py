@@ -70,6 +70,12 @@ def test_a_batch_updates_only_the_forecasts_that_it_touches(spark, deliver, tmp_
     assert_same_rows(spark.read.parquet(str(newest)).select("row_id"), [(3,)])
 
 
+def test_sales_may_stream_in_before_there_are_requests(deliver, empty_dir):
+    sold = sales(("2024-09-02", "a", 1, 2.0, 1.0))
+    for _ in range(2):
+        assert deliver(live.stream_baseline_refresh, empty_dir, offline_sales=sold, online_sales=[]).isEmpty()
+
+
 def test_a_call_redelivered_after_a_restart_counts_once(deliver):
     call = (1, datetime(2024, 9, 24, 8, 59, 59, tzinfo=UTC), "{}")
     deliver(live.stream_request_monitor, api_requests=[call, (2, datetime(2024, 9, 30, 9, tzinfo=UTC), None)])
