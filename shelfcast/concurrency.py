@@ -1,5 +1,6 @@
-"""Running independent Spark work side by side."""
+"""Keeping the executors busy: sizing partitions, and running independent work side by side."""
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -9,6 +10,11 @@ from pyspark.sql import SparkSession
 MAX_CONCURRENT_JOBS = 10
 
 
+def partition_count(spark: SparkSession, rows: int, smallest: int, largest: int) -> int:
+    """One partition per core, but fewer or more where their rows would fall outside the given sizes."""
+    return max(min(math.ceil(rows / smallest), spark.sparkContext.defaultParallelism), math.ceil(rows / largest))
+
+
 def run_concurrently[Item, Result](
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], limit: int = MAX_CONCURRENT_JOBS
 ) -> list[Result]:

@@ -28,7 +28,9 @@ def route(
     """
     nodes = np.full(len(rows), tree)
     for level in levels:
-        split_nodes, columns, wanted = level[np.searchsorted(level[:, 0], nodes).clip(max=len(level) - 1)].T
+        reached, position = _distinct(nodes)
+        nearest = level[np.searchsorted(level[:, 0], reached).clip(max=len(level) - 1)]
+        split_nodes, columns, wanted = (field[position] for field in nearest.T)
         found = codes[rows, columns]
         meets = np.where(columns == NUMERIC_COLUMN, found <= wanted, found == wanted)
         goes_on = split_nodes == nodes
@@ -47,13 +49,24 @@ def node_sums(
     vocabularies = {column: np.unique(codes[:, column], return_inverse=True) for column in columns}
     for tree, weight in weights:
         rows, nodes = route(codes, np.flatnonzero(weight), tree, levels)
+        reached, node_of_row = _distinct(nodes)
+        draws, totals = weight[rows], weight[rows] * quantities[rows]
         for column, (values, positions) in vocabularies.items():
-            cells, cell_of_row = np.unique(nodes * len(values) + positions[rows], return_inverse=True)
+            cells, cell_of_row = _distinct(node_of_row * len(values) + positions[rows])
             yield {
-                "node": cells // len(values),
+                "node": reached[cells // len(values)],
                 "column": np.full(len(cells), column),
                 "code": values[cells % len(values)],
                 "rows": np.bincount(cell_of_row),
-                "weight": np.bincount(cell_of_row, weight[rows]).astype(float),
-                "total": np.bincount(cell_of_row, weight[rows] * quantities[rows]).astype(float),
+                "weight": np.bincount(cell_of_row, draws).astype(float),
+                "total": np.bincount(cell_of_row, totals).astype(float),
             }
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys and each key's position among them; a narrow range needs no sorting."""
+    if not len(keys) or np.ptp(keys) > 4 * len(keys):
+        return np.unique(keys, return_inverse=True)
+    offsets = keys - keys.min()
+    present = np.bincount(offsets) > 0
+    return np.flatnonzero(present) + keys.min(), (np.cumsum(present) - 1)[offsets]

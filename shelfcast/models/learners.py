@@ -10,7 +10,7 @@ from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomFor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.concurrency import run_concurrently
+from shelfcast.concurrency import partition_count, run_concurrently
 from shelfcast.conventions import DAY_KEYS
 from shelfcast.models.encoding import LABEL, VECTOR, FeatureEncoding, FeatureSet
 from shelfcast.models.trees import Member, TreeModel, with_predictions
@@ -23,7 +23,9 @@ MAX_LEAVES = 2**17
 
 _BINS = 64
 _MAX_GROVE_TREES = 10
-_MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 40_000, 2_000_000
+
+# MLlib keeps sums for every open node in every partition, so small partitions cost more than they gain.
+_PARTITION_ROWS = (100_000, 2_000_000)
 
 
 @contextmanager
@@ -36,8 +38,7 @@ def training_table(rows: DataFrame, encoding: FeatureEncoding, keys: Sequence[st
     size = rows.count()
     if not size:
         raise ValueError("There are no rows to train on.")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(math.ceil(size / _MIN_PARTITION_ROWS), cores), math.ceil(size / _MAX_PARTITION_ROWS))
+    partitions = partition_count(rows.sparkSession, size, *_PARTITION_ROWS)
     vectors = encoding.transform(rows).repartition(partitions, *keys).sortWithinPartitions(*keys)
     table = vectors.select(LABEL, VECTOR).persist()
     try:

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from shelfcast.operators.profiling import approx_activity
 from shelfcast.operators.rollups import daily_quantities
 from shelfcast.operators.splits import split_three_way, with_folds
 from shelfcast.plans import exploration, preparation, pricing
@@ -45,6 +46,15 @@ def test_estimated_distinct_counts_are_close(spark, folder):
         assert series == pytest.approx(len(sales[["item_id", "store_id"]].dropna().drop_duplicates()), rel=0.05)
 
 
+def test_repeats_and_layout_do_not_move_large_distinct_counts(spark):
+    sales = spark.range(200_000, numPartitions=1).selectExpr(
+        "make_date(2024, 1 + id % 2, 1) AS date", "hex(id DIV 4) AS item_id", "id % 4 AS store_id"
+    )
+    once = approx_activity(sales).drop("row_count").orderBy("period").collect()
+    assert_same_rows(approx_activity(sales.union(sales).repartition(7)).drop("row_count"), once)
+    np.testing.assert_allclose([row[1:] for row in once], [(50_000, 100_000)] * 2 + [(50_000, 200_000)], rtol=0.03)
+
+
 def test_estimated_price_medians_are_central(spark, folder):
     catalog = pd.read_parquet(f"{folder}/product_catalog.parquet", columns=["item_id", "dept_name", "class_name"])
     daily = run_definition("daily_rollup", folder).to_pandas().dropna(subset="price_base")
