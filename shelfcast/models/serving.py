@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import date_parts
 from shelfcast.functions.numbers import or_zero
 from shelfcast.models.trees import TreeModel
-from shelfcast.operators.calls import distinct_calls, validate_calls, with_replies
+from shelfcast.operators.calls import validate_calls, with_replies
 from shelfcast.operators.prices import PriceBook
 
 
@@ -30,10 +30,10 @@ class CallScorer:
     prices: PriceBook
 
     def answer(self, calls: DataFrame) -> DataFrame:
-        """One reply per distinct call, from a table or a stream. A call's own price beats the book's."""
+        """One reply per call. A call's own price beats the book's."""
         store = F.col("store_id").try_cast("bigint")
         questions = (
-            distinct_calls(validate_calls(calls))
+            validate_calls(calls)
             .withColumn("store_id", F.when(store.cast("string") == F.col("store_id"), store))
             .withColumnRenamed("price", "offered_price")
         )

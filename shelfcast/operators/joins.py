@@ -10,7 +10,7 @@ MAX_BROADCAST_ROWS = 500_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a table that has at most one row per key. Null keys match nothing.
+    """Left-join a table that has one row per key, or very few. Null keys match nothing.
 
     Spark broadcasts the table if its size allows. Beyond that, adaptive execution splits a hot
     key's partition over many tasks, but only where both sides enter the join through a shuffle of

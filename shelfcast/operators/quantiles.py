@@ -3,19 +3,20 @@
 Spark's ``percentile`` keeps all distinct values of a group in one task's memory. Here a rank is
 found by counting instead: values are tallied in logarithmic bins, the bin that holds the rank is
 tallied again in finer bins, and so on until that bin holds a single value. Tasks exchange only the
-tallies. Quantities and prices, which have few decimals, are settled in two passes.
+tallies. Quantities and prices, which have few decimals, are usually settled in two passes.
 """
 
 import math
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 from itertools import accumulate
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import row_count
@@ -24,36 +25,48 @@ from shelfcast.sources.workspace import materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
 
-# The most distinct values that a group may have and still be left to Spark's own median.
+# The most distinct values that Spark's own median is trusted to hold in one task.
 MAX_GROUP_VALUES = 500_000
 
+# A group of that size shows about this many values in the sample that looks for large groups.
+_EXPECTED_SIGHTINGS = 100
+
 # Bins per doubling of the value in successive passes. Each pass splits a bin into at most 4096,
 # and the last one tells all values apart.
 _RESOLUTIONS = (2**6, 2**18, 2**30, 2**42, None)
 
-# A group of that size shows about this many values in the sample that looks for large groups.
-_EXPECTED_SIGHTINGS = 100
 
+class RankedValues(NamedTuple):
+    """How many non-null values a column has, and those at some positions of their sorted order."""
 
-class _Search(NamedTuple):
-    """The wanted value is the one at ``offset``, from 0, among the values from ``low`` to ``high``."""
+    size: int
+    at: dict[int, float]
 
-    offset: int
-    low: float = -math.inf
-    high: float = math.inf
 
-    def narrowed(self, bins: Sequence[Row]) -> "_Search":
-        inside = [cell for cell in bins if self.low <= cell.low <= self.high]
-        starts = list(accumulate((cell.rows for cell in inside), initial=0))
-        hit = bisect_right(starts, self.offset) - 1
-        return _Search(self.offset - starts[hit], inside[hit].low, inside[hit].high)
+class _Bin(NamedTuple):
+    """The column in ``slot`` has this many ``rows`` with values from ``low`` to ``high``."""
 
+    slot: int
+    low: float
+    high: float
+    rows: int
 
-class RankedValues(NamedTuple):
-    """How many non-null values a column has, and those at some positions of their sorted order."""
 
-    size: int
-    at: dict[int, float]
+@dataclass
+class _Search:
+    """The value at ``position`` in a column lies from ``low`` to ``high``, and ``below`` values lie lower."""
+
+    slot: int
+    position: int
+    below: int = 0
+    low: float = -math.inf
+    high: float = math.inf
+
+    def narrow(self, bins: Sequence[_Bin]) -> None:
+        inside = [cell for cell in bins if cell.slot == self.slot and self.low <= cell.low <= self.high]
+        starts = list(accumulate((cell.rows for cell in inside), initial=self.below))
+        hit = bisect_right(starts, self.position) - 1
+        self.below, self.low, self.high = starts[hit], inside[hit].low, inside[hit].high
 
 
 def order_statistics[Name](
@@ -65,24 +78,23 @@ def order_statistics[Name](
     """
     numbers = F.array(*(column.cast("double") for column in columns.values()))
     values = rows.select(F.posexplode(numbers).alias("slot", "value")).dropna()
+    slot, value = F.col("slot"), F.col("value")
 
-    bins = _tally(values, len(columns), _RESOLUTIONS[0])
-    sizes = [sum(cell.rows for cell in cells) for cells in bins]
-    searches = {(slot, at): _Search(at) for slot, size in enumerate(sizes) if size for at in positions(size)}
-    unsettled = list(searches)
-    for finer in (*_RESOLUTIONS[1:], None):
-        searches.update({key: searches[key].narrowed(bins[key[0]]) for key in unsettled})
-        unsettled = [key for key in unsettled if searches[key].low < searches[key].high]
+    bins = _tally(values, _RESOLUTIONS[0])
+    sizes = [sum(cell.rows for cell in bins if cell.slot == number) for number in range(len(columns))]
+    searches = [_Search(number, position) for number, size in enumerate(sizes) if size for position in positions(size)]
+    unsettled = _narrow_all(searches, bins)
+    for resolution in _RESOLUTIONS[1:]:
         if not unsettled:
             break
-        ranges = sorted({(key[0], searches[key].low, searches[key].high) for key in unsettled})
-        inside = ((F.col("slot") == slot) & F.col("value").between(low, high) for slot, low, high in ranges)
-        bins = _tally(values.where(reduce(or_, inside)), len(columns), finer)
+        ranges = sorted({(search.slot, search.low, search.high) for search in unsettled})
+        inside = reduce(or_, ((slot == number) & value.between(low, high) for number, low, high in ranges))
+        unsettled = _narrow_all(unsettled, _tally(values.where(inside), resolution))
 
-    found = [RankedValues(size, {}) for size in sizes]
-    for (slot, position), search in searches.items():
-        found[slot].at[position] = search.low
-    return dict(zip(columns, found))
+    return {
+        name: RankedValues(sizes[number], {search.position: search.low for search in searches if search.slot == number})
+        for number, name in enumerate(columns)
+    }
 
 
 def exact_quantiles[Name](
@@ -102,6 +114,8 @@ def exact_quantiles[Name](
         below, above = ranked.at[math.floor(place)], ranked.at[math.ceil(place)]
         return below + (above - below) * float(place % 1)
 
+    if not all(0 <= fraction <= 1 for fraction in fractions):
+        raise ValueError(f"Quantiles lie between 0 and 1: {list(fractions)}")
     return {
         name: [interpolate(ranked, place) for place in places(ranked.size)]
         for name, ranked in order_statistics(rows, columns, neighbours).items()
@@ -119,47 +133,52 @@ def aggregate_with_median(
 ) -> DataFrame:
     """Group by non-null keys: the given aggregates, and the exact median of ``value`` as ``name``.
 
-    ``weight`` names a column that says how many times a row counts. Spark's median counts equal values
-    before the shuffle, so it serves even hot groups unless they have very many distinct values. Those
-    groups get theirs by counting in bins. A sample only decides which way a group goes; both ways
-    use all of its rows and give the same number.
+    ``weight`` names a column that says how many times a row counts.
+
+    Spark's median counts equal values before the shuffle, so it serves small groups, and hot ones
+    with few distinct values. Other large groups are tallied by value across the cluster and get
+    their median from the tallies. A sample only decides which way a group goes; both ways use all
+    of its rows and give the same number.
     """
     rows = rows.dropna(subset=list(keys))
     frequency = F.col(weight) if weight else F.lit(1)
     values = rows.select(*keys, F.col(value).alias("_value"), frequency.alias("_rows"))
-    tallies = _tally_large_groups(values, keys, max_group_values)
-    if tallies is None:
+    large = _large_groups(values, keys, max_group_values)
+    if large.isEmpty():
         return rows.groupBy(*keys).agg(*aggregates, F.percentile(value, 0.5, frequency).alias(name))
 
-    routed = lookup(rows, _medians_by_counting(tallies, keys), keys)
-    ordinary = F.percentile(F.when(F.isnull("_median"), F.col(value)), 0.5, frequency)
-    return routed.groupBy(*keys).agg(*aggregates, F.coalesce(F.max("_median"), ordinary).alias(name))
+    theirs = values.join(materialize(large), list(keys), "left_semi").where(F.isnotnull("_value"))
+    tallies = materialize(theirs.groupBy(*keys, "_value").agg(F.sum("_rows").alias("_rows")))
+    if tallies.count() > max_group_values:
+        medians = _medians_by_counting(tallies, keys)
+    else:
+        medians = tallies.groupBy(*keys).agg(F.percentile("_value", 0.5, F.col("_rows")).alias("_median"))
+    others = F.percentile(F.when(F.isnull("_median"), F.col(value)), 0.5, frequency)
+    routed = lookup(rows, materialize(medians), keys)
+    return routed.groupBy(*keys).agg(*aggregates, F.coalesce(F.max("_median"), others).alias(name))
 
 
-def _tally_large_groups(values: DataFrame, keys: Sequence[str], max_group_values: int) -> DataFrame | None:
-    """The rows per value of the groups that may have too many values; None if no group has."""
+def _large_groups(values: DataFrame, keys: Sequence[str], max_group_values: int) -> DataFrame:
+    """The groups that may have too many values, with a wide margin for the sample's error."""
     fraction = min(1.0, _EXPECTED_SIGHTINGS / max_group_values)
     variety = F.approx_count_distinct("_value", rsd=0.15)
     sighted = values.sample(fraction, seed=0).groupBy(*keys).agg(variety.alias("_values"))
-    suspects = sighted.where(F.col("_values") > fraction * max_group_values / 2)
-    if suspects.isEmpty():
-        return None
-    theirs = values.join(materialize(suspects), list(keys), "left_semi").where(F.isnotnull("_value"))
-    tallies = materialize(theirs.groupBy(*keys, "_value").agg(F.sum("_rows").alias("_rows")))
-    return tallies if tallies.count() > max_group_values else None
+    return sighted.where(F.col("_values") > fraction * max_group_values / 2)
 
 
 def _medians_by_counting(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The search of ``order_statistics`` for both middle values of any number of groups at once."""
-    groups = tallies.groupBy(*keys).agg(*_bin_summary())
-    middles = F.array(F.shiftright(F.col("_rows") - 1, 1), F.shiftright("_rows", 1))
-    searches = materialize(groups.select(*keys, "_low", "_high", F.posexplode(middles).alias("_side", "_offset")))
+    """The search of ``order_statistics`` for both middle values of any number of groups at once.
+
+    Here a search is a row: its value is the one at ``_offset`` among those from ``_low`` to ``_high``.
+    """
+    summary = (F.sum("_rows").alias("_rows"), F.min("_value").alias("_low"), F.max("_value").alias("_high"))
+    middles = F.posexplode(F.expr("array((_rows - 1) DIV 2, _rows DIV 2)")).alias("_side", "_offset")
+    searches = materialize(tallies.groupBy(*keys).agg(*summary).select(*keys, "_low", "_high", middles))
 
-    ascending = Window.partitionBy(*keys, "_side").orderBy("_low")
+    before = F.sum("_rows").over(Window.partitionBy(*keys, "_side").orderBy("_low")) - F.col("_rows")
     for resolution in _RESOLUTIONS:
-        inside = tallies.join(searches, list(keys)).where(F.col("_value").between(F.col("_low"), F.col("_high")))
-        bins = inside.groupBy(*keys, "_side", "_offset", *_bin("_value", resolution)).agg(*_bin_summary())
-        before = F.sum("_rows").over(ascending) - F.col("_rows")
+        inside = lookup(tallies, searches, keys).where("_value BETWEEN _low AND _high")
+        bins = inside.groupBy(*keys, "_side", "_offset", *_bin("_value", resolution)).agg(*summary)
         hit = bins.withColumn("_offset", F.col("_offset") - before).where("_offset >= 0 AND _offset < _rows")
         searches = materialize(hit.select(*searches.columns))
         if searches.where("_low < _high").isEmpty():
@@ -167,10 +186,6 @@ def _medians_by_counting(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     return searches.groupBy(*keys).agg(F.avg("_low").alias("_median"))
 
 
-def _bin_summary() -> list[Column]:
-    return [F.sum("_rows").alias("_rows"), F.min("_value").alias("_low"), F.max("_value").alias("_high")]
-
-
 def _bin(value: str, resolution: int | None) -> list[Column]:
     """Grouping keys that cut the number line into intervals."""
     if resolution is None:
@@ -178,12 +193,16 @@ def _bin(value: str, resolution: int | None) -> list[Column]:
     return [F.signum(value).alias("_sign"), F.floor(F.log2(F.abs(value)) * resolution).alias("_step")]
 
 
-def _tally(values: DataFrame, slots: int, resolution: int | None) -> list[list[Row]]:
-    """Each slot's occupied bins in ascending order. Their number is bounded by the resolution."""
+def _tally(values: DataFrame, resolution: int | None) -> list[_Bin]:
+    """The occupied bins in ascending order. Their number is bounded by the resolution, not by the data."""
     bins = values.groupBy("slot", *_bin("value", resolution)).agg(
         F.min("value").alias("low"), F.max("value").alias("high"), row_count().alias("rows")
     )
-    by_slot = [[] for _ in range(slots)]
-    for cell in sorted(bins.select("slot", "low", "high", "rows").collect()):
-        by_slot[cell.slot].append(cell)
-    return by_slot
+    return sorted(_Bin(*row) for row in bins.select(*_Bin._fields).collect())
+
+
+def _narrow_all(searches: Sequence[_Search], bins: Sequence[_Bin]) -> list[_Search]:
+    """Narrow each search to one of the bins, and return those that still span several values."""
+    for search in searches:
+        search.narrow(bins)
+    return [search for search in searches if search.low < search.high]

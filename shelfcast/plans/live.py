@@ -14,7 +14,7 @@ from shelfcast.conventions import DAY_KEYS, SERIES
 from shelfcast.functions.numbers import row_count
 from shelfcast.models.serving import CallScorer
 from shelfcast.operators.baselines import series_means
-from shelfcast.operators.calls import calls_per_hour
+from shelfcast.operators.calls import calls_per_hour, distinct_calls
 from shelfcast.operators.prices import last_prices
 from shelfcast.operators.rollups import daily_quantities, filter_dates
 from shelfcast.plans.modelling import ModelInputs
@@ -24,10 +24,9 @@ from shelfcast.reporting import measure
 from shelfcast.sources.dataset import Dataset, union_channels
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.outputs import JobOutput
-from shelfcast.sources.schemas import API_REQUESTS, OFFLINE_SALES, ONLINE_SALES, PRICE_HISTORY, TableSchema
-from shelfcast.sources.workspace import materialize
+from shelfcast.sources.schemas import API_REQUESTS, OFFLINE_SALES, ONLINE_SALES, PRICE_HISTORY
 from shelfcast.streaming.daily_table import DailySalesTable
-from shelfcast.streaming.feed import Feed, Replay
+from shelfcast.streaming.feed import Feed, open_feed
 from shelfcast.streaming.sinks import append_stream, upsert_stream
 
 
@@ -40,10 +39,10 @@ def stream_daily_rollup(
     follow: bool = False,
 ) -> DataFrame:
     """Maintain daily quantity and mean price per store and item from the streams of both channels."""
-    output = JobOutput(spark, output_dir)
-    feed = _feed(Dataset(spark, data_dir), landing_dir, follow, output, "daily_sales", OFFLINE_SALES, ONLINE_SALES)
+    location = JobOutput(spark, output_dir).location("daily_sales")
+    feed = open_feed(Dataset(spark, data_dir), [OFFLINE_SALES, ONLINE_SALES], location, landing_dir, follow)
     days = daily_quantities(_sales(feed), F.avg("price_base").alias("price_mean"), row_count().alias("row_count"))
-    return upsert_stream(days, KeyedTable(spark, output.location("daily_sales"), days.schema, DAY_KEYS), feed)
+    return upsert_stream(days, KeyedTable(spark, location, days.schema, DAY_KEYS), feed)
 
 
 def stream_last_price(
@@ -55,10 +54,10 @@ def stream_last_price(
     follow: bool = False,
 ) -> DataFrame:
     """Maintain the table of current prices from price changes that may arrive out of order."""
-    output = JobOutput(spark, output_dir)
-    feed = _feed(Dataset(spark, data_dir), landing_dir, follow, output, "current_prices", PRICE_HISTORY)
+    location = JobOutput(spark, output_dir).location("current_prices")
+    feed = open_feed(Dataset(spark, data_dir), [PRICE_HISTORY], location, landing_dir, follow)
     prices = last_prices(feed.stream(PRICE_HISTORY))
-    return upsert_stream(prices, KeyedTable(spark, output.location("current_prices"), prices.schema, SERIES), feed)
+    return upsert_stream(prices, KeyedTable(spark, location, prices.schema, SERIES), feed)
 
 
 def stream_baseline_refresh(
@@ -72,17 +71,16 @@ def stream_baseline_refresh(
     follow: bool = False,
 ) -> DataFrame:
     """Keep the mean-baseline forecast of all requests current; each batch updates the series it touched."""
-    data, output = Dataset(spark, data_dir), JobOutput(spark, output_dir)
-    feed = _feed(data, landing_dir, follow, output, "live_forecast", OFFLINE_SALES, ONLINE_SALES)
+    data, location = Dataset(spark, data_dir), JobOutput(spark, output_dir).location("live_forecast")
+    feed = open_feed(data, [OFFLINE_SALES, ONLINE_SALES], location, landing_dir, follow)
     requests = data.requests.select("row_id", *SERIES)
     no_sales = requests.select("row_id", F.lit(0.0).alias("quantity"), F.lit(0).cast("bigint").alias("sale_rows"))
-    table = KeyedTable(spark, output.location("live_forecast"), no_sales.schema, ["row_id"])
+    table = KeyedTable(spark, location, no_sales.schema, ["row_id"])
     if table.is_new():
         table.upsert(no_sales)
 
     def affected_requests(changed: DataFrame) -> DataFrame:
-        # A batch's state is saved only if all of it is read, which a join alone does not guarantee.
-        return requests.join(materialize(changed), list(SERIES)).select(*no_sales.columns)
+        return requests.join(changed, list(SERIES)).select(*no_sales.columns)
 
     return upsert_stream(series_means(filter_dates(_sales(feed), first_day, last_day)), table, feed, affected_requests)
 
@@ -96,10 +94,10 @@ def stream_request_monitor(
     follow: bool = False,
 ) -> DataFrame:
     """Maintain the numbers of accepted, rejected and failed scoring calls per hour."""
-    output = JobOutput(spark, output_dir)
-    feed = _feed(Dataset(spark, data_dir), landing_dir, follow, output, "hourly_calls", API_REQUESTS)
+    location = JobOutput(spark, output_dir).location("hourly_calls")
+    feed = open_feed(Dataset(spark, data_dir), [API_REQUESTS], location, landing_dir, follow)
     hours = calls_per_hour(feed.stream(API_REQUESTS))
-    return upsert_stream(hours, KeyedTable(spark, output.location("hourly_calls"), hours.schema, ["hour_start"]), feed)
+    return upsert_stream(hours, KeyedTable(spark, location, hours.schema, ["hour_start"]), feed)
 
 
 def api_stream_scoring(
@@ -114,8 +112,9 @@ def api_stream_scoring(
     """Answer JSON scoring calls as they arrive, each exactly once. Model and prices are loaded at start."""
     inputs, output = ModelInputs(spark, data_dir), JobOutput(spark, output_dir)
     scorer = CallScorer(saved_forest(inputs, model_dir, output), inputs.price_book.materialized())
-    feed = _feed(inputs, landing_dir, follow, output, "streamed_replies", API_REQUESTS)
-    return append_stream(scorer.answer(feed.stream(API_REQUESTS)), output.location("streamed_replies"), feed)
+    location = output.location("streamed_replies")
+    feed = open_feed(inputs, [API_REQUESTS], location, landing_dir, follow)
+    return append_stream(distinct_calls(feed.stream(API_REQUESTS)), location, feed, scorer.answer)
 
 
 def daily_rollup_merge(
@@ -144,15 +143,5 @@ def _mark_new(sales: DataFrame, cutoff: date) -> DataFrame:
     return sales.withColumn("is_new", F.lit(False) if first is None else F.col("line_id") >= first)
 
 
-def _feed(
-    data: Dataset, landing_dir: str | None, follow: bool, output: JobOutput, name: str, *tables: TableSchema
-) -> Feed:
-    if landing_dir:
-        return Feed(data.spark, landing_dir, follow)
-    if follow:
-        raise ValueError("Following a stream needs a landing folder.")
-    return Replay(data, tables, output.location(f"{name}_replay"))
-
-
 def _sales(feed: Feed) -> DataFrame:
     return union_channels(feed.stream(OFFLINE_SALES), feed.stream(ONLINE_SALES))

@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +56,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def held_briefly(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """As ``materialize``, but read by the given session and removed when the block ends."""
+    folder = fresh_folder(spark, "batch")
+    try:
+        rows.write.parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        filesystem, path = locate(spark, folder)
+        filesystem.delete(path, True)
+
+
 def small_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:
     """A few figures as a DataFrame. Going through Arrow spares Spark from starting Python workers."""
     fields = StructType.fromDDL(schema)

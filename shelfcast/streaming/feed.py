@@ -73,3 +73,14 @@ class Replay(Feed):
         with publish(self.spark, location) as version:
             rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(version)
         return version
+
+
+def open_feed(
+    data: Dataset, tables: Sequence[TableSchema], result_location: str, landing_dir: str | None, follow: bool
+) -> Feed:
+    """The landing folder if there is one, and otherwise a replay of the stored tables beside the result."""
+    if landing_dir:
+        return Feed(data.spark, landing_dir, follow)
+    if follow:
+        raise ValueError("Following a stream needs a landing folder.")
+    return Replay(data, tables, f"{result_location}_replay")

@@ -12,9 +12,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.reporting import report
 from shelfcast.sources.keyed_table import KeyedTable
-from shelfcast.sources.workspace import is_local
+from shelfcast.sources.versions import publish, published_versions
+from shelfcast.sources.workspace import held_briefly, is_local
 from shelfcast.streaming.feed import Feed
 
+Finish = Callable[[DataFrame], DataFrame]
+"""Joins one batch to static tables.
+
+A stateful stream runs without adaptive execution, and saves its state only if a batch is read to
+the end. So a batch is stored first and finished in the caller's session, where joins know its size
+and split hot keys.
+"""
+
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,26 +33,41 @@ _STATE_SETTINGS = {
 }
 
 
-def upsert_stream(
-    aggregates: DataFrame,
-    table: KeyedTable,
-    feed: Feed,
-    to_rows: Callable[[DataFrame], DataFrame] = lambda changed: changed,
-) -> DataFrame:
-    """Upsert the groups that each batch changes into the table, and return the table.
+def upsert_stream(aggregates: DataFrame, table: KeyedTable, feed: Feed, finish: Finish | None = None) -> DataFrame:
+    """Upsert the groups that each batch changes, or what ``finish`` makes of them; return the table.
 
-    Spark replays a batch that it did not see finish. The batch then yields the same totals again,
-    not increments, so upserting it twice does no harm.
+    Spark replays a batch that it did not see end. The batch then yields the same totals again, not
+    increments, so upserting it twice does no harm.
     """
-    writer = aggregates.writeStream.outputMode("update")
-    _run(writer.foreachBatch(lambda changed, _: table.upsert(to_rows(changed))), table.location, feed)
+
+    def upsert(changed: DataFrame, _: int) -> None:
+        if finish is None:
+            table.upsert(changed)
+            return
+        with held_briefly(changed, feed.spark) as stored:
+            table.upsert(finish(stored))
+
+    _run(aggregates.writeStream.outputMode("update").foreachBatch(upsert), table.location, feed)
     return table.read()
 
 
-def append_stream(rows: DataFrame, location: str, feed: Feed) -> DataFrame:
-    """Append each row to a Parquet table exactly once, and return the table."""
-    _run(rows.writeStream.format("parquet").option("path", location), location, feed)
-    return feed.spark.read.schema(rows.schema).parquet(location)
+def append_stream(rows: DataFrame, location: str, feed: Feed, finish: Finish) -> DataFrame:
+    """Append what ``finish`` makes of each batch to a Parquet table, exactly once; return the table.
+
+    A batch is published under its number, so a replayed one that was published before adds nothing.
+    """
+    spark = feed.spark
+
+    def append(batch: DataFrame, number: int) -> None:
+        with held_briefly(batch, spark) as stored:
+            if not published_versions(spark, f"{location}/{number}"):
+                with publish(spark, f"{location}/{number}") as folder:
+                    finish(stored).write.parquet(folder)
+
+    _run(rows.writeStream.foreachBatch(append), location, feed)
+    if batches := published_versions(spark, f"{location}/*"):
+        return spark.read.parquet(*batches)
+    return finish(spark.createDataFrame([], rows.schema))
 
 
 def _run(writer: DataStreamWriter, location: str, feed: Feed) -> None:

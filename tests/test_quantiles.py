@@ -50,7 +50,7 @@ def test_a_quantile_on_a_value_is_that_value_exactly(spark):
     assert exact_quantiles(rows, {"value": F.col("value")}, (0.29, 0.57))["value"] == [29 * 0.1, 57 * 0.1]
 
 
-@pytest.mark.parametrize("max_group_values", [1, 1500, 10**9], ids=["all large", "mixed", "none large"])
+@pytest.mark.parametrize("max_group_values", [1, 1500, 8000, 10**9], ids=["all", "some", "few values", "none"])
 def test_grouped_medians_do_not_depend_on_the_route(spark, max_group_values):
     found = aggregate_with_median(
         long_table(spark), ["name"], "value", "median", F.count("value"), max_group_values=max_group_values

@@ -2,16 +2,21 @@
 
 import threading
 import time
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfcast.operators.calls import distinct_calls
 from shelfcast.plans import live
 from shelfcast.sources.keyed_table import KeyedTable
-from shelfcast.sources.schemas import OFFLINE_SALES
+from shelfcast.sources.schemas import API_REQUESTS, OFFLINE_SALES
+from shelfcast.sources.versions import publish
 from shelfcast.sources.workspace import small_table
+from shelfcast.streaming import sinks
 from shelfcast.streaming.daily_table import DailySalesTable
+from shelfcast.streaming.feed import Feed
 from tests.support import as_tuples, assert_same_rows, run_definition
 from tests.tables import sales, write_rows, write_tables
 
@@ -83,6 +88,31 @@ def test_a_call_redelivered_after_a_restart_counts_once(deliver):
     assert_same_rows(found.selectExpr("hour(hour_start)", "calls", "rejected", "failed"), [(8, 2, 1, 1), (9, 1, 0, 1)])
 
 
+@pytest.mark.parametrize("published", [False, True], ids=["before publishing", "after publishing"])
+def test_appended_rows_are_there_once_after_a_crash(spark, tmp_path, monkeypatch, published):
+    def run():
+        feed = Feed(spark, str(tmp_path / "landing"), files_per_batch=1)
+        calls = distinct_calls(feed.stream(API_REQUESTS))
+        return sinks.append_stream(calls, str(tmp_path / "seen"), feed, lambda batch: batch.select("request_id"))
+
+    @contextmanager
+    def crashing_publish(session, location):
+        with publish(session, location) as folder:
+            yield folder
+            assert published, "crash made up for the test"
+        raise OSError("crash made up for the test")
+
+    folder = tmp_path / "landing" / "api_requests"
+    folder.mkdir(parents=True)
+    assert run().isEmpty()
+    for first in (1, 2):
+        write_rows(folder / f"{first}.parquet", "api_requests", [(first, None, "{}"), (first + 1, None, "{}")])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(sinks, "publish", crashing_publish)
+        run()
+    assert_same_rows(run(), [(1,), (2,), (3,)])
+
+
 def test_an_interrupted_backfill_goes_on_and_a_finished_one_adds_nothing(spark, awkward_dir, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         crash_after_upsert(patch)
