@@ -21,7 +21,9 @@ MAX_DEPTH = 30
 # A tree has to fit in one machine's memory, so it gets no more leaves than this however many rows it sees.
 MAX_LEAVES = 2**17
 
+# Thresholds tried per feature.
 _BINS = 64
+
 _MAX_GROVE_TREES = 10
 
 # MLlib keeps sums for every open node in every partition, so small partitions cost more than they gain.
@@ -106,6 +108,7 @@ class Forest(EnsembleLearner):
     min_split: int = 5
     min_leaf: int = 2
     features_per_split: str = "all"
+    bins: int = _BINS
     seed: int = 42
 
     @property
@@ -124,7 +127,7 @@ class Forest(EnsembleLearner):
                 labelCol=LABEL,
                 numTrees=trees,
                 maxDepth=self.max_depth,
-                maxBins=_BINS,
+                maxBins=self.bins,
                 minInstancesPerNode=max(self.min_leaf, self.min_split // 2),
                 minWeightFractionPerNode=1 / MAX_LEAVES,
                 featureSubsetStrategy=self.features_per_split,

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import row_count
-from shelfcast.operators.joins import lookup
+from shelfcast.operators.joins import broadcast_if_small, lookup
 from shelfcast.sources.workspace import materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -147,14 +147,16 @@ def aggregate_with_median(
     if large.isEmpty():
         return rows.groupBy(*keys).agg(*aggregates, F.percentile(value, 0.5, frequency).alias(name))
 
-    theirs = values.join(materialize(large), list(keys), "left_semi").where(F.isnotnull("_value"))
+    large = materialize(large)
+    groups = large.count()
+    theirs = values.join(broadcast_if_small(large, groups), list(keys), "left_semi").where(F.isnotnull("_value"))
     tallies = materialize(theirs.groupBy(*keys, "_value").agg(F.sum("_rows").alias("_rows")))
     if tallies.count() > max_group_values:
         medians = _medians_by_counting(tallies, keys)
     else:
         medians = tallies.groupBy(*keys).agg(F.percentile("_value", 0.5, F.col("_rows")).alias("_median"))
     others = F.percentile(F.when(F.isnull("_median"), F.col(value)), 0.5, frequency)
-    routed = lookup(rows, materialize(medians), keys)
+    routed = lookup(rows, broadcast_if_small(medians, groups), keys)
     return routed.groupBy(*keys).agg(*aggregates, F.coalesce(F.max("_median"), others).alias(name))
 
 

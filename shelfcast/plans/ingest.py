@@ -7,7 +7,6 @@ from shelfcast.conventions import SERIES
 from shelfcast.functions.dates import date_parts, format_iso_date, parse_dmy_date
 from shelfcast.operators.calls import distinct_calls, validate_calls
 from shelfcast.operators.enrichment import parse_request_dates
-from shelfcast.reporting import measure, report
 from shelfcast.sources import schemas
 from shelfcast.sources.csv_files import scan_requests_csv
 from shelfcast.sources.dataset import Dataset
@@ -24,16 +23,15 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_csv_load(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Load delivered sales files into a typed table, each file once, and return the table.
 
-    Files without the required columns are rejected whole and unreadable lines are quarantined; both
-    are stored beside the table. A rerun with the same ``output_dir`` loads only new files.
+    Files without the required columns are rejected whole and listed in the output ``rejected_files``.
+    Unreadable lines are kept in the table's quarantine (see ``LoadedExports``). A rerun with the same
+    ``output_dir`` loads only new files.
     """
-    exports = LoadedExports(spark, JobOutput(spark, output_dir).location("loaded_sales"))
+    output = JobOutput(spark, output_dir)
+    exports = LoadedExports(spark, output.location("loaded_sales"))
     exports.load(Dataset(spark, data_dir).table(schemas.SALES_CSV_FILES))
-    lacking = {
-        f"without_{name}": F.count_if(F.array_contains("missing_columns", name)) for name in schemas.SALES_ESSENTIALS
-    }
-    rejected = measure(exports.files(), files=F.count_if(~F.col("accepted")), **lacking)
-    report("rejected files", **rejected, path=exports.location)
+    lacking = F.array_join("missing_columns", " ").alias("missing_columns")
+    output.write_csv("rejected_files", exports.files().where(~F.col("accepted")).select("file_id", lacking))
     return exports.sales()
 
 

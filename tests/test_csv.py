@@ -65,7 +65,7 @@ def test_header_check_names_what_is_absent(spark, tmp_path):
     assert_same_rows(found, [*accepted, *rejected, (7, False, REQUIRED, 0), (8, False, REQUIRED, 0)])
 
 
-def test_load_quarantines_bad_lines_and_takes_each_file_once(spark, tmp_path, reports):
+def test_load_quarantines_bad_lines_and_takes_each_file_once(spark, tmp_path):
     output = str(tmp_path / "out")
     first = sales_csv_load(spark, write_tables(tmp_path / "early", sales_csv_files=FILES[:1] * 2), output_dir=output)
     assert_same_rows(first, LOADED[:2])
@@ -75,8 +75,8 @@ def test_load_quarantines_bad_lines_and_takes_each_file_once(spark, tmp_path, re
         assert_same_rows(sales_csv_load(spark, everything, output_dir=output), LOADED)
     exports = LoadedExports(spark, f"{output}/loaded_sales")
     assert_same_rows(exports.quarantine(), [(3, text, reason) for text, reason in BAD_LINES.items()])
-    assert_same_rows(exports.files().where("NOT accepted").select("file_id"), [(5,), (6,), (7,), (8,)])
-    assert (reports["rejected files"]["files"], reports["rejected files"]["without_item_id"]) == (4, 3)
+    rejected = {"5": "date quantity store_id", **dict.fromkeys("678", " ".join(REQUIRED))}
+    assert_same_rows(published_csv(tmp_path / "out" / "rejected_files")[1], rejected.items())
 
 
 @pytest.mark.parametrize("chunk_lines", [1, 2, 5])
