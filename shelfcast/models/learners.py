@@ -2,7 +2,7 @@
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Hashable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
@@ -64,24 +64,6 @@ class Learner(ABC):
         """Grow the trees on a ``training_table``."""
 
 
-class EnsembleLearner(Learner):
-    """A learner whose smaller ensembles are the beginning of its larger ones, which tuning exploits."""
-
-    @property
-    @abstractmethod
-    def size(self) -> int:
-        """The number of trees."""
-
-    @property
-    @abstractmethod
-    def family(self) -> Hashable:
-        """Equal for learners that grow the same sequence of trees."""
-
-    @abstractmethod
-    def shorten(self, members: Sequence[Member]) -> list[Member]:
-        """This learner's ensemble, cut from one of its family that is at least as large."""
-
-
 @dataclass(frozen=True)
 class SingleTree(Learner):
     """One regression tree. With few nodes it can afford to try many thresholds."""
@@ -95,7 +77,7 @@ class SingleTree(Learner):
 
 
 @dataclass(frozen=True)
-class Forest(EnsembleLearner):
+class Forest(Learner):
     """A random forest.
 
     MLlib ships all of a forest's nodes to every task at every level, which comes to dominate the
@@ -108,18 +90,8 @@ class Forest(EnsembleLearner):
     min_split: int = 5
     min_leaf: int = 2
     features_per_split: str = "all"
-    bins: int = _BINS
     seed: int = 42
 
-    @property
-    def size(self) -> int:
-        return self.trees
-
-    @property
-    def family(self) -> Hashable:
-        whole_groves = set(self._groves()) == {_MAX_GROVE_TREES}
-        return replace(self, trees=0) if whole_groves else self
-
     def grow(self, table: DataFrame) -> list[Member]:
         def grow_grove(grove: tuple[int, int]) -> Member:
             position, trees = grove
@@ -127,7 +99,7 @@ class Forest(EnsembleLearner):
                 labelCol=LABEL,
                 numTrees=trees,
                 maxDepth=self.max_depth,
-                maxBins=self.bins,
+                maxBins=_BINS,
                 minInstancesPerNode=max(self.min_leaf, self.min_split // 2),
                 minWeightFractionPerNode=1 / MAX_LEAVES,
                 featureSubsetStrategy=self.features_per_split,
@@ -139,16 +111,13 @@ class Forest(EnsembleLearner):
 
         return run_concurrently(table.sparkSession, grow_grove, enumerate(self._groves()))
 
-    def shorten(self, members: Sequence[Member]) -> list[Member]:
-        return [Member(member.regressor, trees / self.trees) for member, trees in zip(members, self._groves())]
-
     def _groves(self) -> list[int]:
         step = min(_MAX_GROVE_TREES, math.ceil(self.trees / _MAX_GROVE_TREES))
         return [min(step, self.trees - grown) for grown in range(0, self.trees, step)]
 
 
 @dataclass(frozen=True)
-class Boosting(EnsembleLearner):
+class Boosting(Learner):
     """Gradient-boosted trees under squared error.
 
     MLlib grows trees level by level, so ``max_leaves`` becomes the depth whose full tree comes
@@ -163,19 +132,21 @@ class Boosting(EnsembleLearner):
     seed: int = 42
 
     @property
-    def size(self) -> int:
-        return self.rounds
+    def depth(self) -> int:
+        """The depth to which trees are grown."""
+        return min(self.max_depth, round(math.log2(self.max_leaves)))
 
     @property
-    def family(self) -> Hashable:
-        return (self._depth(), self.rate, self.feature_share, self.seed)
+    def family(self) -> tuple:
+        """Equal for learners that grow the same sequence of trees."""
+        return (self.depth, self.rate, self.feature_share, self.seed)
 
     def grow(self, table: DataFrame) -> list[Member]:
         # MLlib fits each tree to the gradient, which is twice the residual; hence half the rate.
         boosted = GBTRegressor(
             labelCol=LABEL,
             maxIter=self.rounds,
-            maxDepth=self._depth(),
+            maxDepth=self.depth,
             maxBins=_BINS,
             stepSize=self.rate / 2,
             featureSubsetStrategy=str(float(self.feature_share)),
@@ -184,6 +155,7 @@ class Boosting(EnsembleLearner):
         return [Member(boosted.fit(table))]
 
     def shorten(self, members: Sequence[Member]) -> list[Member]:
+        """The first ``rounds`` trees of boosted stages that were grown for longer."""
         kept, wanted = [], self.rounds
         for member in members:
             stage = member.regressor
@@ -193,9 +165,6 @@ class Boosting(EnsembleLearner):
             wanted -= stage.getNumTrees
         return kept
 
-    def _depth(self) -> int:
-        return min(self.max_depth, round(math.log2(self.max_leaves)))
-
 
 @dataclass(frozen=True)
 class StoppedBoosting:

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import date_parts
 from shelfcast.functions.numbers import or_zero
+from shelfcast.models.indicator_forest import IndicatorForest
 from shelfcast.models.trees import TreeModel
 from shelfcast.operators.calls import validate_calls, with_replies
 from shelfcast.operators.prices import PriceBook
 
 
-def forecast_requests(requests: DataFrame, model: TreeModel, name: str = "quantity") -> DataFrame:
+def forecast_requests(requests: DataFrame, model: TreeModel | IndicatorForest, name: str = "quantity") -> DataFrame:
     """Add the model's forecast to requests that have its features; it is null without a valid date."""
     return model.predict(requests, name).withColumn(name, F.when(F.isnotnull("date"), F.col(name)))
 

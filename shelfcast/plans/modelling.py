@@ -1,6 +1,6 @@
 """Steps that the tree model jobs share."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from shelfcast.conventions import PRODUCT_COLUMNS, STORE_COLUMNS
 from shelfcast.functions.dates import date_parts
 from shelfcast.functions.metrics import r2, rmse, scores
-from shelfcast.models.learners import EnsembleLearner
 from shelfcast.models.serving import forecast_requests, with_priced_features
 from shelfcast.models.trees import TreeModel
+from shelfcast.models.tuning import Search
 from shelfcast.operators.enrichment import enrich, parse_request_dates
 from shelfcast.operators.prices import PriceBook
 from shelfcast.operators.rollups import daily_rollup
@@ -75,18 +75,14 @@ def publish_priced_forecast(inputs: ModelInputs, model: TreeModel, output: JobOu
     return forecast
 
 
-def search_results(
-    cv_scores: Mapping[EnsembleLearner, float], settings: Sequence[str], best: TreeModel, rows: DataFrame
-) -> DataFrame:
+def search_results(search: Search, settings: Sequence[str], rows: DataFrame) -> DataFrame:
     """One row per candidate with its settings and score; the best also has its refitted model's errors."""
-    errors = report_errors("tuned model", best.predict(rows))
+    errors = report_errors("tuned model", search.model.predict(rows))
     baseline = report_errors("constant forecast", with_train_mean(rows))
     outcome = (errors.get(f"{VALIDATION}_rmse"), errors.get(f"{TEST}_rmse"), baseline.get(f"{VALIDATION}_rmse"))
-    winner = min(cv_scores, key=cv_scores.get)
-    records = [
-        (*(getattr(candidate, name) for name in settings), score, candidate == winner)
-        + (outcome if candidate == winner else (None,) * len(outcome))
-        for candidate, score in cv_scores.items()
-    ]
+    records = []
+    for candidate, score in search.scores.items():
+        verdict = (True, *outcome) if candidate == search.best else (False, None, None, None)
+        records.append((*(getattr(candidate, name) for name in settings), score, *verdict))
     figures = "cv_rmse double, is_best boolean, validation_rmse double, test_rmse double, baseline_rmse double"
     return small_table(rows.sparkSession, records, "".join(f"{name} int, " for name in settings) + figures)
