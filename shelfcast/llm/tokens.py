@@ -3,6 +3,7 @@
 import os
 from collections.abc import Iterable, Iterator
 from itertools import chain, filterfalse, pairwise
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
+from shelfcast.llm.arrays import offsets
 from shelfcast.llm.texts import in_blocks, whole_text
 from shelfcast.llm.workers import once_per_worker, share
 
@@ -89,8 +91,10 @@ class _WordEncoder(_Encoder):
         return [b"".join(map(self.memo.__getitem__, words)) for words in texts]
 
     def _remember(self, words: list[bytes]) -> None:
-        found = self.tokenizer.encode(list(map(bytes.decode, words)), is_pretokenized=True, add_special_tokens=False)
+        decoded = list(map(bytes.decode, words))
+        found = self.tokenizer.encode(" ".join(decoded), add_special_tokens=False)
         ids = np.array(found.ids, _ID).tobytes()
-        bounds = np.searchsorted(found.word_ids, np.arange(len(words) + 1)) * _ID.itemsize
+        word_starts = offsets(np.fromiter(map(len, decoded), np.int64) + 1)
+        bounds = np.searchsorted(np.fromiter(map(itemgetter(0), found.offsets), np.int64), word_starts) * _ID.itemsize
         self.memo.update(zip(words, (ids[start:end] for start, end in pairwise(bounds.tolist()))))
         self.memo_bytes += len(ids) + sum(map(len, words)) + _MEMO_ENTRY_BYTES * len(words)
