@@ -71,11 +71,11 @@ def with_notices(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataFr
     Each row is scanned alone and whole, so repeated rows and null ids are like any others. Null and
     empty texts have no words and no notices. Other columns stay, except those of the two names.
     """
-    scan = block_function(_Scanner(notices).scan, _SCAN)(whole_text())
+    scan = block_function(NoticeScanner(notices).scan, _SCAN)(whole_text())
     return docs.withColumns({"n_words": scan["n_words"], "notices": scan["notices"]})
 
 
-class _Scanner:
+class NoticeScanner:
     """The seeds of all notices in one automaton, and a pattern for each notice and number of edits."""
 
     def __init__(self, notices: Sequence[Notice]):
@@ -97,6 +97,7 @@ class _Scanner:
         self.seeds.make_automaton()
 
     def scan(self, texts: pa.Array) -> list[tuple]:
+        """Each text's number of words and its places of notices."""
         block = TextBlock(texts)
         words, plain_texts = _plain_words(block)
         results = []
