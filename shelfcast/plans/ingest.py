@@ -8,8 +8,7 @@ from shelfcast.functions.dates import date_parts, format_iso_date, parse_dmy_dat
 from shelfcast.operators.calls import distinct_calls, validate_calls
 from shelfcast.operators.enrichment import parse_request_dates
 from shelfcast.sources import schemas
-from shelfcast.sources.csv_files import scan_requests_csv
-from shelfcast.sources.dataset import Dataset
+from shelfcast.sources.dataset import Dataset, read_requests_csv
 from shelfcast.sources.outputs import JobOutput
 from shelfcast.sources.sales_exports import LoadedExports, check_headers, file_verdicts
 
@@ -35,6 +34,15 @@ def sales_csv_load(spark: SparkSession, data_dir: str, *, output_dir: str | None
     return exports.sales()
 
 
+def load_sales_tables(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Read the folder's comma exports of both channels, each with an index column first, as typed history.
+
+    Lines that cannot be read are counted by reason and published, with their text, as
+    ``unreadable_offline_sales`` and ``unreadable_online_sales``.
+    """
+    return Dataset(spark, data_dir, quarantine_dir=output_dir).history
+
+
 def load_requests_file(
     spark: SparkSession, path: str, *, output_dir: str | None = None, multiline: bool = False
 ) -> DataFrame:
@@ -43,8 +51,9 @@ def load_requests_file(
     A bad date never stops the job: its row stays, marked invalid, and is also listed in the output
     ``invalid_requests``.
     """
-    requests = scan_requests_csv(spark, path, multiline)
-    report_invalid_dates(requests, JobOutput(spark, output_dir))
+    output = JobOutput(spark, output_dir)
+    requests = read_requests_csv(spark, path, output, multiline)
+    report_invalid_dates(requests, output)
     return (
         parse_request_dates(requests)
         .select("row_id", *SERIES, F.isnotnull("date").alias("is_valid"), "date")

@@ -9,8 +9,12 @@ logger = logging.getLogger("shelfcast")
 
 def report(title: str, /, **figures: object) -> None:
     """Log named figures. Handlers find them unformatted in ``record.title`` and ``record.figures``."""
-    text = ", ".join(f"{name}={value}" for name, value in figures.items())
-    logger.info("%s: %s", title, text, extra={"title": title, "figures": figures})
+    _log(logging.INFO, title, figures)
+
+
+def warn(title: str, /, **figures: object) -> None:
+    """As ``report``, for what someone should look into."""
+    _log(logging.WARNING, title, figures)
 
 
 def measure(rows: DataFrame, /, **aggregates: Column) -> dict:
@@ -24,3 +28,8 @@ def watch(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Observat
     observation = Observation()
     named = (column.alias(name) for name, column in aggregates.items())
     return rows.observe(observation, *named), observation
+
+
+def _log(level: int, title: str, figures: dict) -> None:
+    text = ", ".join(f"{name}={value}" for name, value in figures.items())
+    logger.log(level, "%s: %s", title, text, extra={"title": title, "figures": figures})

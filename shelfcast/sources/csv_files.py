@@ -1,6 +1,7 @@
 """CSV files in and out: table exports, the semicolon file of requests, and forecasts."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfcast.functions.dates import parse_iso_date
 from shelfcast.functions.reshape import named
-from shelfcast.sources.schemas import FORECAST_REQUESTS, INDEX_COLUMN, TableSchema
+from shelfcast.sources.schemas import INDEX_COLUMN, TableSchema
 from shelfcast.sources.versions import latest_version
 
 # The ways in which exports write a missing value.
@@ -20,6 +21,17 @@ _NUMBER = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
 # A header line, quotes doubled inside quoted fields, and white space kept as data.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# The column in which a scan keeps the text of a line that has too few or too many fields.
+RAGGED_LINE = "_ragged_line"
+
+
+class BoundTable(NamedTuple):
+    """Typed ``rows`` with unreadable values as null; those that are ``readable``; the others' text and reason."""
+
+    rows: DataFrame
+    readable: DataFrame
+    unreadable: DataFrame
+
 
 def parse_field(text: Column, kind: str) -> Column:
     """The text as a value of the given type, or null unless it is exactly such a value."""
@@ -34,7 +46,7 @@ def parse_field(text: Column, kind: str) -> Column:
 
 
 def scan_csv(spark: SparkSession, path: str, separator: str = ",", multiline: bool = False) -> DataFrame:
-    """Every column of a CSV file, a folder of them or a job's published output, as text.
+    """Every column of a CSV file, a folder of them or a job's published output, as text, and ``RAGGED_LINE``.
 
     Types are never inferred, because item ids such as ``00000047e007`` look like numbers. Files
     whose headers differ fail the read rather than being bound by position. ``multiline`` allows
@@ -42,22 +54,11 @@ def scan_csv(spark: SparkSession, path: str, separator: str = ",", multiline: bo
     """
     reader = spark.read.options(**_DIALECT, sep=separator, multiLine=multiline, enforceSchema=False)
     files = latest_version(spark, path) or path
-    text = reader.csv(files)
-    if text.columns[:1] != ["_c0"]:
-        return text
-    # Spark invents this name for an unnamed index, and would then find it lacking in every header.
-    names = ["", *text.columns[1:]]
-    return reader.schema(StructType([StructField(name, StringType()) for name in names])).csv(files)
-
-
-def bind_columns(text: DataFrame, schema: TableSchema, null_markers: Sequence[str] = NULL_MARKERS) -> DataFrame:
-    """Give text columns their declared types by name. Unreadable values become null."""
-    typed = {
-        name: parse_field(F.when(~F.col(name).isin(*null_markers), F.col(name)), kind)
-        for name, kind in schema.types.items()
-        if name in text.columns
-    }
-    return schema.conform(text.select(*named(typed)))
+    # Spark invents a name for an unnamed index, and would then find it lacking in every header.
+    names = ["" if name == "_c0" else name for name in reader.csv(files).columns]
+    schema = StructType([StructField(name, StringType()) for name in (*names, RAGGED_LINE)])
+    # Fields are only counted if all of them are parsed.
+    return reader.options(columnNameOfCorruptRecord=RAGGED_LINE, columnPruning=False).schema(schema).csv(files)
 
 
 def scan_indexed_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -66,9 +67,20 @@ def scan_indexed_csv(spark: SparkSession, path: str) -> DataFrame:
     return text.toDF(INDEX_COLUMN, *text.columns[1:])
 
 
-def scan_requests_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """The semicolon file of rows to forecast. Dates stay text; only empty fields are null."""
-    return bind_columns(scan_csv(spark, path, ";", multiline), FORECAST_REQUESTS, null_markers=("",))
+def bind_columns(text: DataFrame, schema: TableSchema, null_markers: Sequence[str] = NULL_MARKERS) -> BoundTable:
+    """Give the columns of a scan their declared types by name, and find the first fault of each line."""
+    given = {name: F.when(~text[name].isin(*null_markers), text[name]) for name in schema.types if name in text.columns}
+    typed = {name: parse_field(value, schema.types[name]) for name, value in given.items()}
+    reason = F.when(F.isnotnull(RAGGED_LINE), "wrong number of fields")
+    for name, value in given.items():
+        reason = reason.when(value.isNotNull() & typed[name].isNull(), f"unreadable {name}")
+    fields = F.struct(*(text[position].alias(str(position)) for position in range(len(text.columns) - 1)))
+    line = F.coalesce(RAGGED_LINE, F.to_csv(fields, _DIALECT))
+    return BoundTable(
+        schema.conform(text.select(*named(typed))),
+        schema.conform(text.where(reason.isNull()).select(*named(typed))),
+        text.where(reason.isNotNull()).select(line.alias("text"), reason.alias("reason")),
+    )
 
 
 def write_csv(rows: DataFrame, folder: str, separator: str = ",") -> None:

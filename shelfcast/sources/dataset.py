@@ -5,11 +5,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.reporting import report
 from shelfcast.sources import schemas
-from shelfcast.sources.csv_files import bind_columns, scan_csv, scan_indexed_csv, scan_requests_csv
+from shelfcast.sources.csv_files import RAGGED_LINE, bind_columns, scan_csv, scan_indexed_csv
 from shelfcast.sources.files import exists
+from shelfcast.sources.outputs import JobOutput
 from shelfcast.sources.schemas import TableSchema
 from shelfcast.sources.versions import latest_version
+from shelfcast.sources.workspace import small_table
 
 
 def union_channels(offline: DataFrame, online: DataFrame) -> DataFrame:
@@ -19,18 +22,38 @@ def union_channels(offline: DataFrame, online: DataFrame) -> DataFrame:
     return offline.unionByName(online, allowMissingColumns=True)
 
 
+def read_requests_csv(spark: SparkSession, path: str, output: JobOutput, multiline: bool = False) -> DataFrame:
+    """The semicolon file of rows to forecast. Dates stay text; only empty fields are null.
+
+    Every request is to be answered, so an unreadable line is quarantined and yet stays, with nulls.
+    """
+    bound = bind_columns(scan_csv(spark, path, ";", multiline), schemas.FORECAST_REQUESTS, null_markers=("",))
+    output.quarantine(schemas.FORECAST_REQUESTS.name, bound.unreadable)
+    return bound.rows
+
+
 class Dataset:
     """The tables in one folder, each published by a job as ``NAME``, or ``NAME.parquet``, or ``NAME.csv``.
 
     A table is opened, and its required columns are checked, when it is first used. ``requests_csv``
     (semicolons) and ``forecast_csv`` (commas) name files to use in place of the folder's own.
+
+    CSV lines with an unreadable value or the wrong number of fields are counted, kept in
+    ``quarantine_dir`` (by default a new shared folder) and left out. Those of requests and forecasts
+    stay as well, with nulls, since each of them has to be answered or audited.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, requests_csv: str | None = None, forecast_csv: str | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        requests_csv: str | None = None,
+        forecast_csv: str | None = None,
+        quarantine_dir: str | None = None,
     ):
         self.spark = spark
         self.folder = folder
+        self.quarantine_dir = quarantine_dir
         self._given_files = {schemas.FORECAST_REQUESTS.name: requests_csv, schemas.FORECAST.name: forecast_csv}
 
     def table(self, schema: TableSchema, whole: bool = False) -> DataFrame:
@@ -39,10 +62,20 @@ class Dataset:
         if csv is None:
             rows = self.spark.read.parquet(self._parquet_path(schema))
             return (schema.widened(rows) if whole else schema).conform(rows)
+        output, is_forecast = JobOutput(self.spark, self.quarantine_dir), schema is schemas.FORECAST
         if schema is schemas.FORECAST_REQUESTS:
-            return scan_requests_csv(self.spark, csv)
-        text = scan_csv(self.spark, csv) if schema is schemas.FORECAST else scan_indexed_csv(self.spark, csv)
-        return bind_columns(text, schema.widened(text) if whole else schema)
+            return read_requests_csv(self.spark, csv, output)
+        text = scan_csv(self.spark, csv) if is_forecast else scan_indexed_csv(self.spark, csv)
+        bound = bind_columns(text, schema.widened(text.drop(RAGGED_LINE)) if whole else schema)
+        output.quarantine(schema.name, bound.unreadable)
+        return bound.rows if is_forecast else bound.readable
+
+    def table_or_empty(self, schema: TableSchema) -> DataFrame:
+        """As ``table``, but without rows if the folder lacks it."""
+        if self._csv_path(schema) or exists(self.spark, self._parquet_path(schema)):
+            return self.table(schema)
+        report("table absent", name=schema.name, folder=self.folder)
+        return small_table(self.spark, [], schema.ddl)
 
     @cached_property
     def offline(self) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import DataCheckError
 from shelfcast.functions.numbers import row_count
-from shelfcast.reporting import report, watch
-from shelfcast.sources.csv_files import read_written_csv, scan_csv, write_csv
+from shelfcast.reporting import report, warn, watch
+from shelfcast.sources.csv_files import RAGGED_LINE, read_written_csv, scan_csv, write_csv
 from shelfcast.sources.schemas import FORECAST
 from shelfcast.sources.versions import latest_version, publish
 from shelfcast.sources.workspace import fresh_folder
@@ -52,6 +52,14 @@ class JobOutput:
             write_csv(rows, folder)
         report(f"{name} written", **written.get, path=folder)
 
+    def quarantine(self, table: str, lines: DataFrame) -> None:
+        """Publish a table's unreadable lines as ``unreadable_TABLE``, count them by reason, and warn of any."""
+        name = f"unreadable_{table}"
+        counts = dict(self.write_table(name, lines).groupBy("reason").count().collect())
+        report(name, **counts)
+        if counts:
+            warn("unreadable lines", table=table, lines=sum(counts.values()), path=self.location(name))
+
     def write_json_lines(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish rows as one JSON object per line."""
         with publish(self.spark, self.location(name)) as folder:
@@ -82,7 +90,7 @@ class JobOutput:
 
 def verify_written(spark: SparkSession, folder: str, columns: list[str], rows: int) -> None:
     """Read CSV files back, report their shape, and fail unless it is the expected one."""
-    stored = scan_csv(spark, folder)
+    stored = scan_csv(spark, folder).drop(RAGGED_LINE)
     found = stored.count()
     report("file read back", rows=found, columns=stored.columns)
     if (found, stored.columns) != (rows, columns):

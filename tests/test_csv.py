@@ -3,6 +3,7 @@
 import csv
 import math
 import re
+from collections import Counter
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -10,8 +11,9 @@ import pytest
 
 from shelfcast.errors import MissingColumnsError
 from shelfcast.plans.exploration import table_profile
-from shelfcast.plans.ingest import csv_header_check, load_requests_file, sales_csv_load
+from shelfcast.plans.ingest import csv_header_check, load_requests_file, load_sales_tables, sales_csv_load
 from shelfcast.sources.dataset import Dataset
+from shelfcast.sources.outputs import JobOutput
 from shelfcast.sources.sales_exports import LoadedExports
 from shelfcast.sources.schemas import SALES_CSV_FILES
 from shelfcast.sources.workspace import small_table
@@ -135,8 +137,32 @@ def test_an_export_of_unknown_shape_can_be_profiled(spark, tmp_path):
     assert_same_rows(table_profile(spark, str(tmp_path), tables=["markdowns"]), expected)
 
 
+def test_unreadable_lines_of_whole_exports_are_counted_and_kept(spark, tmp_path, reports):
+    bad = {
+        '1,2024-01-02,a,"1,5",2,3,4': "unreadable quantity",
+        "2,2024-01-02,a,1.5,NA,oops,4": "unreadable sum_total",
+        "3,02.01.2024,a,1,,3,4": "unreadable date",
+        "4,2024-01-02,a,1,2,3": "wrong number of fields",
+        "5,2024-01-02,a,1,5,2,3,4": "wrong number of fields",
+    }
+    (tmp_path / "offline_sales.csv").write_text("\n".join([HEADER, "0,2024-01-02,a,1,2,3,4", *bad]))
+    (tmp_path / "online_sales.csv").write_text(",store_id,quantity,item_id,date,note\n5,4,2,b,2024-01-02\n")
+    history = load_sales_tables(spark, str(tmp_path), output_dir=f"{tmp_path}/out")
+    assert_same_rows(history, [("offline", 0, DAY, "a", 4, 1.0, 2.0, 3.0)])
+    assert history.count() == 1
+    assert_same_rows(JobOutput(spark, f"{tmp_path}/out").read_table("unreadable_offline_sales"), bad.items())
+    assert reports["unreadable_offline_sales"] == Counter(bad.values())
+    assert reports["unreadable_online_sales"] == {"wrong number of fields": 1}
+
+
+def test_an_unreadable_request_is_counted_and_still_answered(spark, tmp_path, reports):
+    (tmp_path / "forecast_requests.csv").write_text("row_id;item_id;store_id;date\n1;a;four;1.9.2024\n")
+    assert_same_rows(Dataset(spark, str(tmp_path)).requests, [(1, "a", None, "1.9.2024")])
+    assert reports["unreadable_forecast_requests"] == {"unreadable store_id": 1}
+
+
 def test_a_folder_of_csv_exports_serves_as_input(spark, tmp_path):
-    (tmp_path / "offline_sales.csv").write_text(f"{HEADER}\n0,2024-01-02,00000047e007,1.5,NA,oops,4\n")
+    (tmp_path / "offline_sales.csv").write_text(f"{HEADER}\n0,2024-01-02,00000047e007,1.5,NA,,4\n")
     (tmp_path / "online_sales.csv").write_text("idx,store_id,note,quantity,item_id,date\n5,4,hi,2,b,2024-01-02\n")
     (tmp_path / "stores.csv").write_text(',store_id,format,city\n0,4,Mini,"Ash, North"\n')
     data = Dataset(spark, str(tmp_path))
