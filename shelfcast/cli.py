@@ -50,6 +50,8 @@ def _option(setting: inspect.Parameter) -> dict:
     """How argparse reads a job's keyword argument, judging by its annotation."""
     kind, default = setting.annotation, setting.default
     option = {"default": default, "help": f"default: {getattr(default, '__name__', default)}"}
+    if default is setting.empty:
+        option = {"required": True}
     if kind is bool:
         return option | {"action": argparse.BooleanOptionalAction}
     if kind is metrics.Metric:

@@ -1,4 +1,4 @@
-"""Keeping the executors busy: sizing partitions, and running independent work side by side."""
+"""Keeping the executors busy by running independent work side by side."""
 
 import math
 from collections.abc import Callable, Iterable
@@ -10,9 +10,9 @@ from pyspark.sql import SparkSession
 MAX_CONCURRENT_JOBS = 10
 
 
-def partition_count(spark: SparkSession, rows: int, smallest: int, largest: int) -> int:
-    """One partition per core, but fewer or more where their rows would fall outside the given sizes."""
-    return max(min(math.ceil(rows / smallest), spark.sparkContext.defaultParallelism), math.ceil(rows / largest))
+def jobs_at_once(spark: SparkSession, tasks: int) -> int:
+    """How many jobs of so many tasks it takes to fill the cores. More would only hold more in memory."""
+    return min(math.ceil(2 * spark.sparkContext.defaultParallelism / max(tasks, 1)), MAX_CONCURRENT_JOBS)
 
 
 def run_concurrently[Item, Result](

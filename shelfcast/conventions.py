@@ -11,6 +11,7 @@ LINE_KEYS = ("channel", "line_id")
 CHANNELS = ("offline", "online")
 MEASURES = ("quantity", "price_base", "sum_total")
 PRODUCT_COLUMNS = ("dept_name", "class_name")
+PRODUCT_HIERARCHY = (*PRODUCT_COLUMNS, "subclass_name")
 STORE_COLUMNS = ("format", "city")
 
 UNKNOWN = "Unknown"

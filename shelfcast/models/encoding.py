@@ -3,12 +3,18 @@
 MLlib trees store every feature of every row, so one indicator per item is out of reach, and its
 categorical splits need a bin per item. Each category is therefore replaced by its mean quantity in
 the training rows. For squared error, the best split of categories into two groups is a threshold on
-that order (Fisher, "On Grouping for Maximum Homogeneity", 1958). Every item keeps its identity,
-vectors stay a few numbers wide, and the means are a table that may be as large as the catalog.
+that order (Fisher, "On Grouping for Maximum Homogeneity", 1958). Vectors stay a few numbers wide,
+and the means are a table that may be as large as the catalog.
+
+Trees can afford only so many thresholds, so means and numbers are rounded to a grid. The grid follows
+the values, not their frequency: an item can be told from all that differ from it by a step, however
+few its rows are. Items within one step are told apart only by their other features.
 """
 
 import json
-from dataclasses import asdict, dataclass
+import math
+from collections.abc import Collection
+from dataclasses import asdict, astuple, dataclass
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,8 +22,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import row_count
 from shelfcast.operators.joins import broadcast_if_small, lookup
+from shelfcast.reporting import measure
 from shelfcast.sources.files import read_text, write_text
-from shelfcast.sources.workspace import materialize
+from shelfcast.sources.workspace import materialize, small_table
 
 LABEL = "quantity"
 VECTOR = "features"
@@ -28,6 +35,9 @@ MISSING = -1e12
 # A forecast date is never among the training dates; the best guess for it is its weekday's mean.
 _STAND_INS = {"date": "day_of_week"}
 
+# Grid steps are even on the asinh scale: at most 6% wide, or 0.06 near zero, and finer for narrow features.
+_WIDEST_STEP, _FEWEST_STEPS = 0.06, 64
+
 _MEANS_SCHEMA = "feature string, category string, mean float"
 
 
@@ -43,35 +53,38 @@ class FeatureSet:
         """All columns, in the order of the feature vector."""
         return self.categories + self.numbers
 
+    def without(self, dropped: Collection[str]) -> "FeatureSet":
+        """The other features."""
+        return FeatureSet(*(tuple(name for name in kind if name not in dropped) for kind in astuple(self)))
+
     def __add__(self, other: "FeatureSet") -> "FeatureSet":
         return FeatureSet(self.categories + other.categories, self.numbers + other.numbers)
 
 
 @dataclass(frozen=True)
 class FeatureEncoding:
-    """The category ``means`` of the training rows, with their number and average per feature."""
+    """The category ``means`` of the training rows, with their number and average, and each feature's grid step."""
 
     features: FeatureSet
     means: DataFrame
     sizes: dict[str, int]
     typical: dict[str, float]
+    steps: dict[str, float]
 
     @classmethod
-    def fit(cls, train: DataFrame, features: FeatureSet) -> "FeatureEncoding":
-        """Learn the means of all category columns in one aggregation."""
-        columns = features.categories
-        grouped = train.groupingSets([[name] for name in columns], *columns).agg(F.avg(LABEL).alias("mean"))
-        # Single precision hides the noise that the order of summing leaves in the last digits.
-        means = materialize(
-            grouped.select(
-                F.coalesce(*(F.when(F.isnotnull(name), name) for name in columns)).alias("feature"),
-                F.coalesce(*(F.col(name).cast("string") for name in columns)).alias("category"),
-                F.col("mean").cast("float"),
-            ).dropna()
-        )
-        summary = means.groupBy("feature").agg(row_count(), F.avg("mean").cast("float")).collect()
-        sizes = {feature: size for feature, size, _ in summary}
-        return cls(features, means, sizes, {feature: typical for feature, _, typical in summary})
+    def fit(cls, train: DataFrame, features: FeatureSet, fineness: int = 1) -> "FeatureEncoding":
+        """Learn the means of all category columns in one aggregation. ``fineness`` divides the grid's steps."""
+        means = materialize(_category_means(train, features.categories))
+        figures = (row_count(), F.avg("mean").cast("float"), _extent("mean"))
+        summary = means.groupBy("feature").agg(*figures).collect()
+        sizes, typical, extents = ({row.feature: row[position] for row in summary} for position in (1, 2, 3))
+        if features.numbers:
+            extents |= measure(train, **{name: _extent(name) for name in features.numbers})
+        steps = {
+            name: min((extents.get(name) or math.inf) / _FEWEST_STEPS, _WIDEST_STEP) / fineness
+            for name in features.names
+        }
+        return cls(features, means, sizes, typical, steps)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the ``features`` vector. An unseen or null category is encoded as a typical one."""
@@ -81,14 +94,14 @@ class FeatureEncoding:
                 f"try_cast(category AS {types[name]}) AS {name}", f"mean AS _mean_{name}"
             )
             encoded = lookup(encoded, broadcast_if_small(means, self.sizes.get(name, 0)), [name])
-        inputs = {f"_input_{name}": self._input(name) for name in self.features.names}
+        inputs = {f"_input_{name}": _on_grid(self._input(name), self.steps.get(name)) for name in self.features.names}
         assembler = VectorAssembler(inputCols=list(inputs), outputCol=VECTOR)
         return assembler.transform(encoded.withColumns(inputs)).selectExpr(*rows.columns, VECTOR)
 
     def save(self, folder: str) -> None:
         """Write the encoding to a new folder."""
         self.means.write.parquet(f"{folder}/means")
-        summary = {**asdict(self.features), "sizes": self.sizes, "typical": self.typical}
+        summary = {**asdict(self.features), "sizes": self.sizes, "typical": self.typical, "steps": self.steps}
         write_text(self.means.sparkSession, f"{folder}/summary.json", json.dumps(summary))
 
     @classmethod
@@ -97,10 +110,34 @@ class FeatureEncoding:
         summary = json.loads(read_text(spark, f"{folder}/summary.json"))
         features = FeatureSet(tuple(summary["categories"]), tuple(summary["numbers"]))
         means = spark.read.schema(_MEANS_SCHEMA).parquet(f"{folder}/means")
-        return cls(features, means, summary["sizes"], summary["typical"])
+        return cls(features, means, summary["sizes"], summary["typical"], summary["steps"])
 
     def _input(self, name: str) -> Column:
         if name in self.features.numbers:
             return F.coalesce(F.col(name).cast("double"), F.lit(MISSING))
         sources = [source for source in (name, _STAND_INS.get(name)) if source in self.features.categories]
         return F.coalesce(*(f"_mean_{source}" for source in sources), F.lit(self.typical.get(name, MISSING)))
+
+
+def _category_means(train: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    if not columns:
+        return small_table(train.sparkSession, [], _MEANS_SCHEMA)
+    grouped = train.groupingSets([[name] for name in columns], *columns).agg(F.avg(LABEL).alias("mean"))
+    # Single precision hides the noise that the order of summing leaves in the last digits.
+    return grouped.select(
+        F.coalesce(*(F.when(F.isnotnull(name), name) for name in columns)).alias("feature"),
+        F.coalesce(*(F.col(name).cast("string") for name in columns)).alias("category"),
+        F.col("mean").cast("float"),
+    ).dropna()
+
+
+def _extent(name: str) -> Column:
+    """Aggregate: the width of a column's range on the asinh scale."""
+    value = F.col(name).cast("float")
+    return F.asinh(F.max(value)) - F.asinh(F.min(value))
+
+
+def _on_grid(value: Column, step: float | None) -> Column:
+    if step is None:
+        return value
+    return F.signum(value) * F.sinh(F.rint(F.asinh(F.abs(value)) / step) * step)

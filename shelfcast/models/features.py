@@ -1,9 +1,9 @@
 """The feature sets of the tree models."""
 
-from shelfcast.conventions import DAY_KEYS, PRODUCT_COLUMNS, STORE_COLUMNS
+from shelfcast.conventions import DAY_KEYS, PRODUCT_COLUMNS, PRODUCT_HIERARCHY, STORE_COLUMNS
 from shelfcast.functions.dates import DATE_PARTS
 from shelfcast.models.encoding import FeatureSet
-from shelfcast.operators.series import RECENT_SALES, STATISTICS
+from shelfcast.operators.series import PRIOR_SALES, RECENT_SALES, STATISTICS
 
 # What a request tells about itself, and its price.
 BASIC = FeatureSet((*DAY_KEYS, "year", "month", "day_of_week"), ("price_base",))
@@ -14,6 +14,13 @@ ENRICHED = BASIC + FeatureSet(("day", *PRODUCT_COLUMNS, *STORE_COLUMNS))
 # A series described by its statistics instead of its ids.
 SERIES_STATS = FeatureSet((*PRODUCT_COLUMNS, *STORE_COLUMNS), (*DATE_PARTS, *STATISTICS))
 
+# What is known of a day well before it comes.
+PLANNED = FeatureSet(("month", "day_of_week", *PRODUCT_HIERARCHY, *STORE_COLUMNS), ("is_holiday", "is_promoted"))
+
+# The same with sales up to the day before, as in the feature matrix, or up to the month before.
+DAY_AHEAD = PLANNED + FeatureSet(numbers=("price_base", *RECENT_SALES))
+MONTH_AHEAD = PLANNED + FeatureSet(numbers=PRIOR_SALES)
+
 # Groups of related features, in the order in which their worth is measured.
 GROUPS = {
     "calendar": FeatureSet(("month", "day_of_week")),

@@ -1,4 +1,4 @@
-"""Sending one shard of rows down the trees of an indicator forest, to sum them per node or to predict.
+"""Sending one task's rows down the trees of an indicator forest, to sum them per node.
 
 Tree t has the root t. On the next level, node n has the children 2n, for rows that meet its
 condition, and 2n + 1. A *level* is an array of ``SPLIT`` records sorted by node.
@@ -13,19 +13,16 @@ import numpy as np
 # The numeric feature comes first in a row's codes; the others are categories.
 NUMERIC_COLUMN = 0
 
-# ``inside`` and ``outside`` are the mean quantities of the rows that do and do not meet the condition.
-SPLIT = np.dtype(
-    [(name, np.int64) for name in ("node", "column", "code", "node_rows")]
-    + [(name, np.float64) for name in ("gain", "inside", "outside")]
-)
+SPLIT = np.dtype([("node", np.int64), ("column", np.int64), ("code", np.int64), ("gain", np.float64)])
 
 # How often a row is drawn for a tree follows the Poisson distribution with mean 1.
 _BOOTSTRAP_CDF = np.array(list(accumulate(math.exp(-1) / math.factorial(draws) for draws in range(12))))
 
 
-def bootstrap_weights(size: int, *seeds: int) -> np.ndarray:
-    """How often each of a shard's rows is drawn for one tree."""
-    return np.searchsorted(_BOOTSTRAP_CDF, np.random.default_rng(seeds).random(size)).astype(float)
+def bootstrap_weights(row_hashes: np.ndarray, tree: int) -> np.ndarray:
+    """How often each row is drawn for one tree, by multiplying its hash with an odd number of that tree's."""
+    multiplier = np.random.default_rng(tree).integers(2**64, dtype=np.uint64) | np.uint64(1)
+    return np.searchsorted(_BOOTSTRAP_CDF, row_hashes.view(np.uint64) * multiplier / 2.0**64).astype(float)
 
 
 def node_sums(
@@ -37,7 +34,7 @@ def node_sums(
         rows = np.flatnonzero(weight)
         nodes = np.full(len(rows), tree)
         for level in levels:
-            rows, nodes, _ = _descend(codes, rows, nodes, level)
+            rows, nodes = _descend(codes, rows, nodes, level)
         reached, node_of_row = _distinct(nodes)
         draws, totals = weight[rows], weight[rows] * quantities[rows]
         for column, (values, positions) in enumerate(vocabularies):
@@ -52,20 +49,8 @@ def node_sums(
             }
 
 
-def mean_prediction(codes: np.ndarray, trees: range, levels: Sequence[np.ndarray], unsplit: float) -> np.ndarray:
-    """Each row's leaf mean, averaged over the trees. A tree without any split predicts ``unsplit``."""
-    total = np.zeros(len(codes))
-    for tree in trees:
-        rows, nodes, means = np.arange(len(codes)), np.full(len(codes), tree), np.full(len(codes), unsplit)
-        for level in levels:
-            rows, nodes, splits = _descend(codes, rows, nodes, level)
-            means[rows] = np.where(nodes & 1, level["outside"][splits], level["inside"][splits])
-        total += means
-    return total / len(trees)
-
-
 def _descend(codes: np.ndarray, rows: np.ndarray, nodes: np.ndarray, level: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The rows whose node splits, the children that they go to, and their splits' positions in the level."""
+    """The rows whose node splits, and the children that they go to."""
     reached, node_of_row = _distinct(nodes)
     nearest = np.searchsorted(level["node"], reached).clip(max=len(level) - 1)
     splits, is_split = nearest[node_of_row], level["node"][nearest] == reached
@@ -75,7 +60,7 @@ def _descend(codes: np.ndarray, rows: np.ndarray, nodes: np.ndarray, level: np.n
     columns, wanted = level["column"][splits], level["code"][splits]
     found = codes.take(rows * codes.shape[1] + columns)
     meets = (found == wanted) | ((columns == NUMERIC_COLUMN) & (found < wanted))
-    return rows, 2 * nodes + ~meets, splits
+    return rows, 2 * nodes + ~meets
 
 
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

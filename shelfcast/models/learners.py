@@ -5,29 +5,35 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from typing import ClassVar
 
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel, GBTRegressor, RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.concurrency import partition_count, run_concurrently
+from shelfcast.concurrency import jobs_at_once, run_concurrently
 from shelfcast.conventions import DAY_KEYS
 from shelfcast.models.encoding import LABEL, VECTOR, FeatureEncoding, FeatureSet
-from shelfcast.models.trees import Member, TreeModel, with_predictions
+from shelfcast.models.trees import Member, TreeModel
 
 # The deepest tree that MLlib can grow.
 MAX_DEPTH = 30
 
-# A tree has to fit in one machine's memory, so it gets no more leaves than this however many rows it sees.
-MAX_LEAVES = 2**17
-
-# Thresholds tried per feature.
-_BINS = 64
+# MLlib takes its thresholds from a sample of this many rows squared, the most that it allows. Features lie
+# on a grid, so it keeps just one threshold per occupied step, and sees even the steps with very few rows.
+_BINS = 46_340
 
 _MAX_GROVE_TREES = 10
 
+# The share of the rows that a bootstrap draws at all, and the memory of a leaf with its inner node.
+_DRAWN_SHARE, _LEAF_BYTES = 1 - 1 / math.e, 500
+
 # MLlib keeps sums for every open node in every partition, so small partitions cost more than they gain.
-_PARTITION_ROWS = (100_000, 2_000_000)
+_PARTITION_ROWS = 500_000
+
+
+def training_partitions(rows: int) -> int:
+    """The partitions in which so many rows are trained on. They shape the model, so the cluster has no say."""
+    return math.ceil(rows / _PARTITION_ROWS)
 
 
 @contextmanager
@@ -35,13 +41,12 @@ def training_table(rows: DataFrame, encoding: FeatureEncoding, keys: Sequence[st
     """Labels and feature vectors, cached for the many passes of training.
 
     MLlib draws its bootstrap by row position. Rows are placed and ordered by their unique keys, so
-    the draw is the same in every run and when a lost partition is computed again.
+    the draw is the same in every run, on every cluster, and when a lost partition is computed again.
     """
     size = rows.count()
     if not size:
         raise ValueError("There are no rows to train on.")
-    partitions = partition_count(rows.sparkSession, size, *_PARTITION_ROWS)
-    vectors = encoding.transform(rows).repartition(partitions, *keys).sortWithinPartitions(*keys)
+    vectors = encoding.transform(rows).repartition(training_partitions(size), *keys).sortWithinPartitions(*keys)
     table = vectors.select(LABEL, VECTOR).persist()
     try:
         table.count()
@@ -53,9 +58,11 @@ def training_table(rows: DataFrame, encoding: FeatureEncoding, keys: Sequence[st
 class Learner(ABC):
     """The settings of one kind of tree model."""
 
+    fineness: ClassVar[int] = 1
+
     def fit(self, train: DataFrame, features: FeatureSet, keys: Sequence[str] = DAY_KEYS) -> TreeModel:
         """Learn the encoding and the trees from the given rows, which ``keys`` identify."""
-        encoding = FeatureEncoding.fit(train, features)
+        encoding = FeatureEncoding.fit(train, features, self.fineness)
         with training_table(train, encoding, keys) as table:
             return TreeModel(encoding, self.grow(table))
 
@@ -68,11 +75,11 @@ class Learner(ABC):
 class SingleTree(Learner):
     """One regression tree. With few nodes it can afford to try many thresholds."""
 
+    fineness: ClassVar[int] = 32
     max_depth: int = 1
-    bins: int = 1024
 
     def grow(self, table: DataFrame) -> list[Member]:
-        tree = DecisionTreeRegressor(labelCol=LABEL, maxDepth=self.max_depth, maxBins=self.bins, seed=0)
+        tree = DecisionTreeRegressor(labelCol=LABEL, maxDepth=self.max_depth, maxBins=_BINS, seed=0)
         return [Member(tree.fit(table))]
 
 
@@ -83,6 +90,7 @@ class Forest(Learner):
     MLlib ships all of a forest's nodes to every task at every level, which comes to dominate the
     work. The trees are therefore grown side by side in small groves, and the groves are averaged.
     MLlib has no least size for a node that splits; half of ``min_split`` per leaf stands in for it.
+    No setting depends on the number of rows, so very deep trees need memory in proportion to them.
     """
 
     trees: int = 100
@@ -92,6 +100,16 @@ class Forest(Learner):
     features_per_split: str = "all"
     seed: int = 42
 
+    @property
+    def family(self) -> tuple:
+        """Equal for learners that grow the same sequence of groves."""
+        groves = self._groves()
+        return (replace(self, trees=groves[0] if groves[0] == groves[-1] else self.trees), groves[0])
+
+    def shorten(self, members: Sequence[Member]) -> list[Member]:
+        """This forest, cut from a larger one of its family."""
+        return [Member(member.regressor, trees / self.trees) for member, trees in zip(members, self._groves())]
+
     def grow(self, table: DataFrame) -> list[Member]:
         def grow_grove(grove: tuple[int, int]) -> Member:
             position, trees = grove
@@ -101,7 +119,6 @@ class Forest(Learner):
                 maxDepth=self.max_depth,
                 maxBins=_BINS,
                 minInstancesPerNode=max(self.min_leaf, self.min_split // 2),
-                minWeightFractionPerNode=1 / MAX_LEAVES,
                 featureSubsetStrategy=self.features_per_split,
                 cacheNodeIds=True,
                 checkpointInterval=-1,
@@ -109,7 +126,15 @@ class Forest(Learner):
             )
             return Member(forest.fit(table), trees / self.trees)
 
-        return run_concurrently(table.sparkSession, grow_grove, enumerate(self._groves()))
+        at_once = jobs_at_once(table.sparkSession, training_partitions(table.count()))
+        return run_concurrently(table.sparkSession, grow_grove, enumerate(self._groves()), at_once)
+
+    def check_memory(self, train: DataFrame) -> None:
+        """Fail if the trees that these rows allow would not fit in the memory of the submitting JVM."""
+        leaves = min(2**self.max_depth, _DRAWN_SHARE * train.count() / self.min_leaf)
+        needed = self.trees * leaves * _LEAF_BYTES
+        if needed > train.sparkSession._jvm.Runtime.getRuntime().maxMemory():
+            raise MemoryError(f"{self} may need {needed / 2**30:.1f} GiB; raise spark.driver.memory or use fewer trees")
 
     def _groves(self) -> list[int]:
         step = min(_MAX_GROVE_TREES, math.ceil(self.trees / _MAX_GROVE_TREES))
@@ -155,15 +180,11 @@ class Boosting(Learner):
         return [Member(boosted.fit(table))]
 
     def shorten(self, members: Sequence[Member]) -> list[Member]:
-        """The first ``rounds`` trees of boosted stages that were grown for longer."""
-        kept, wanted = [], self.rounds
-        for member in members:
-            stage = member.regressor
-            if stage.getNumTrees > wanted:
-                return kept + [Member(*tree) for tree in zip(stage.trees[:wanted], stage.treeWeights)]
-            kept.append(member)
-            wanted -= stage.getNumTrees
-        return kept
+        """The first ``rounds`` trees of a longer model of this family. Only MLlib's JVM side can build one."""
+        [(longer, _)] = members
+        grown, build = longer._java_obj, SparkSession.active()._jvm.org.apache.spark.ml.regression.GBTRegressionModel
+        shorter = build(f"{longer.uid}_{self.rounds}", grown.trees()[: self.rounds], grown.treeWeights()[: self.rounds])
+        return [Member(GBTRegressionModel(shorter))]
 
 
 @dataclass(frozen=True)
@@ -185,20 +206,17 @@ def fit_with_early_stopping(
 ) -> StoppedBoosting:
     """Boost until ``patience`` rounds in a row bring no held-out gain, or ``learner.rounds`` are used up.
 
-    MLlib can neither wait nor continue a model, so boosting runs in stages of twice the patience,
-    each fitted to what the stages before it left unexplained. As in any MLlib fit, the first tree
-    of a stage is not shrunk by the rate.
+    MLlib can neither wait nor continue a model. So it grows the same sequence of trees again, four
+    times as long, until patience runs out within it.
     """
     encoding = FeatureEncoding.fit(train, features)
-    stages, errors = [], []
+    members, errors = [], []
     with training_table(train, encoding, keys) as table, training_table(validation, encoding, keys) as held_out:
         while len(errors) < min(learner.rounds, best_round(errors, patience) + patience):
-            rounds = min(2 * patience, learner.rounds - len(errors))
-            [stage] = replace(learner, rounds=rounds, seed=learner.seed + len(errors)).grow(_residuals(table, stages))
-            errors += map(math.sqrt, stage.regressor.evaluateEachIteration(_residuals(held_out, stages), "squared"))
-            stages.append(stage)
+            members = replace(learner, rounds=min(4 * len(errors) or 2 * patience, learner.rounds)).grow(table)
+            errors = list(map(math.sqrt, members[0].regressor.evaluateEachIteration(held_out, "squared")))
     best = best_round(errors, patience)
-    return StoppedBoosting(TreeModel(encoding, replace(learner, rounds=best).shorten(stages)), best, errors)
+    return StoppedBoosting(TreeModel(encoding, replace(learner, rounds=best).shorten(members)), best, errors)
 
 
 def best_round(errors: Sequence[float], patience: int) -> int:
@@ -210,10 +228,3 @@ def best_round(errors: Sequence[float], patience: int) -> int:
         if not best or error < errors[best - 1]:
             best = number
     return best
-
-
-def _residuals(table: DataFrame, members: Sequence[Member]) -> DataFrame:
-    if not members:
-        return table
-    explained = with_predictions(table, {"explained": members})
-    return explained.select((F.col(LABEL) - F.col("explained")).alias(LABEL), VECTOR)

@@ -1,19 +1,25 @@
 """Answering requests and JSON calls with a fitted tree model."""
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.concurrency import run_concurrently
 from shelfcast.functions.dates import date_parts
 from shelfcast.functions.numbers import or_zero
-from shelfcast.models.indicator_forest import IndicatorForest
+from shelfcast.models.learners import Forest
 from shelfcast.models.trees import TreeModel
 from shelfcast.operators.calls import validate_calls, with_replies
+from shelfcast.operators.enrichment import parse_request_dates
 from shelfcast.operators.prices import PriceBook
+from shelfcast.reporting import report
+from shelfcast.sources.files import read_text, write_text
+from shelfcast.sources.versions import latest_version, publish
 
 
-def forecast_requests(requests: DataFrame, model: TreeModel | IndicatorForest, name: str = "quantity") -> DataFrame:
+def forecast_requests(requests: DataFrame, model: TreeModel, name: str = "quantity") -> DataFrame:
     """Add the model's forecast to requests that have its features; it is null without a valid date."""
     return model.predict(requests, name).withColumn(name, F.when(F.isnotnull("date"), F.col(name)))
 
@@ -24,12 +30,35 @@ def with_priced_features(priced: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class CallScorer:
-    """A model and a price book. A reply depends on these and on its own call alone."""
+class Release:
+    """All that scoring needs: a forest, its settings and the prices. An answer depends on these and its request."""
 
     model: TreeModel
+    settings: Forest
     prices: PriceBook
 
+    def publish(self, location: str) -> None:
+        """Save all parts as one version, in place of any release published there before."""
+        spark = self.prices.by_item.sparkSession
+        with publish(spark, location) as folder:
+            parts = {f"{folder}/model": self.model, f"{folder}/prices": self.prices}
+            run_concurrently(spark, lambda path: parts[path].save(path), parts)
+            write_text(spark, f"{folder}/settings.json", json.dumps(asdict(self.settings)))
+        report("model saved", path=folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> "Release":
+        """The release last published at the location."""
+        folder = latest_version(spark, location)
+        if folder is None:
+            raise FileNotFoundError(f"No saved model at {location}; run forest_training_job first.")
+        settings = Forest(**json.loads(read_text(spark, f"{folder}/settings.json")))
+        return cls(TreeModel.load(spark, f"{folder}/model"), settings, PriceBook.load(spark, f"{folder}/prices"))
+
+    def forecast(self, requests: DataFrame) -> DataFrame:
+        """Add the ``price`` and the ``quantity`` to requests whose dates are day-first text."""
+        return forecast_requests(with_priced_features(self.prices.impute(parse_request_dates(requests))), self.model)
+
     def answer(self, calls: DataFrame) -> DataFrame:
         """One reply per call. A call's own price beats the book's."""
         store = F.col("store_id").try_cast("bigint")

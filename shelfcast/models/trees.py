@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from shelfcast.concurrency import run_concurrently
 from shelfcast.models.encoding import VECTOR, FeatureEncoding
 from shelfcast.sources.files import read_text, write_text
-from shelfcast.sources.versions import latest_version, publish
 
 _KINDS = {
     kind.__name__: kind for kind in (DecisionTreeRegressionModel, GBTRegressionModel, RandomForestRegressionModel)
@@ -57,22 +56,18 @@ class TreeModel:
         shares = zip(self.encoding.features.names, (scores / (scores.sum() or 1)).tolist())
         return dict(sorted(shares, key=lambda share: (-share[1], share[0])))
 
-    def save(self, location: str) -> None:
-        """Publish encoding and trees together, in place of any model saved there before."""
+    def save(self, folder: str) -> None:
+        """Write encoding and trees to a new folder."""
         spark = self.encoding.means.sparkSession
         parts = {"encoding": self.encoding}
         parts |= {f"trees/{position}": member.regressor for position, member in enumerate(self.members)}
         listing = [{"kind": type(member.regressor).__name__, "weight": member.weight} for member in self.members]
-        with publish(spark, location) as folder:
-            run_concurrently(spark, lambda name: parts[name].save(f"{folder}/{name}"), parts)
-            write_text(spark, f"{folder}/members.json", json.dumps(listing))
+        run_concurrently(spark, lambda name: parts[name].save(f"{folder}/{name}"), parts)
+        write_text(spark, f"{folder}/members.json", json.dumps(listing))
 
     @classmethod
-    def load(cls, spark: SparkSession, location: str) -> "TreeModel":
-        """The model last saved at the location."""
-        folder = latest_version(spark, location)
-        if folder is None:
-            raise FileNotFoundError(f"No saved model at {location}; run forest_training_job first.")
+    def load(cls, spark: SparkSession, folder: str) -> "TreeModel":
+        """Read what ``save`` wrote."""
         listing = json.loads(read_text(spark, f"{folder}/members.json"))
 
         def load_member(position: int) -> Member:

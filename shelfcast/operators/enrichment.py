@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.conventions import DAY_KEYS, PRODUCT_COLUMNS, STORE_COLUMNS, UNKNOWN
+from shelfcast.conventions import DAY_KEYS, PRODUCT_COLUMNS, PRODUCT_HIERARCHY, STORE_COLUMNS, UNKNOWN
 from shelfcast.functions.dates import date_parts, parse_dmy_date
 from shelfcast.operators.joins import flag_matches, lookup
 
@@ -43,6 +43,13 @@ def with_holidays(rows: DataFrame, holidays: DataFrame) -> DataFrame:
     return flag_matches(rows, holidays, ["date"], "is_holiday")
 
 
+def with_context(rows: DataFrame, catalog: DataFrame, stores: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Add the calendar, holidays, the whole product hierarchy and the store, with all missing names 'Unknown'."""
+    described = with_stores(with_products(rows, catalog, PRODUCT_HIERARCHY), stores)
+    named = described.fillna(UNKNOWN, [*PRODUCT_HIERARCHY, *STORE_COLUMNS])
+    return with_holidays(named.withColumns(date_parts()), holidays)
+
+
 def with_promotions(daily: DataFrame, discounts: DataFrame) -> DataFrame:
     """Add ``is_promoted`` and the lowest ``promo_price`` among the day's offers to daily rows."""
     offers = discounts.groupBy(*DAY_KEYS).agg(

@@ -1,18 +1,20 @@
 """Prices for rows that have none: the last logged price, else a median of ever wider groups."""
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.conventions import SERIES
+from shelfcast.conventions import DAY_KEYS, SERIES
 from shelfcast.functions.numbers import row_count
-from shelfcast.functions.reshape import stack
+from shelfcast.functions.reshape import named, stack
 from shelfcast.operators.enrichment import product_names, with_products
 from shelfcast.operators.joins import lookup
 from shelfcast.operators.quantiles import aggregate_with_median
 from shelfcast.operators.rollups import keyed_rows
+from shelfcast.sources.files import read_text, write_text
 from shelfcast.sources.workspace import materialize
 
 # The columns that form a group at each level.
@@ -37,6 +39,21 @@ def last_prices(price_log: DataFrame) -> DataFrame:
     return known.groupBy(*SERIES).agg(latest.alias("latest")).select(*SERIES, "latest.*")
 
 
+def with_prices_in_force(sales: DataFrame, price_log: DataFrame, discounts: DataFrame) -> DataFrame:
+    """Add the ``shelf_price`` last logged on or before each row's day, and that day's lowest ``promo_price``.
+
+    The highest shelf price wins within a day. Sales, prices and offers meet on one timeline with a row
+    per series and day, so no sale is ever paired with all earlier prices.
+    """
+    events = sales.select(*DAY_KEYS, F.lit(True).alias("sold"))
+    for table, price in ((price_log, "price"), (discounts, "promo_price")):
+        events = events.unionByName(table.select(*DAY_KEYS, price), allowMissingColumns=True)
+    figures = named({"sold": F.bool_or("sold"), "price": F.max("price"), "promo_price": F.min("promo_price")})
+    latest = F.last("price", ignorenulls=True).over(Window.partitionBy(*SERIES).orderBy("date"))
+    timeline = keyed_rows(events).groupBy(*DAY_KEYS).agg(*figures).withColumn("shelf_price", latest)
+    return lookup(sales, timeline.where("sold").select(*DAY_KEYS, "shelf_price", "promo_price"), DAY_KEYS)
+
+
 def price_medians(daily: DataFrame, catalog: DataFrame, levels: Sequence[str] = tuple(LEVELS)) -> DataFrame:
     """Per group at each level: the exact ``median_price`` of its daily prices and their number.
 
@@ -99,9 +116,17 @@ class PriceBook:
             overall.median_price if overall else None,
         )
 
-    def materialized(self) -> "PriceBook":
-        """The same book computed once, for pricing many batches."""
-        return replace(self, by_series=materialize(self.by_series), by_item=materialize(self.by_item))
+    def save(self, folder: str) -> None:
+        """Write the book to a new folder."""
+        self.by_series.write.parquet(f"{folder}/by_series")
+        self.by_item.write.parquet(f"{folder}/by_item")
+        write_text(self.by_item.sparkSession, f"{folder}/overall.json", json.dumps(self.overall))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "PriceBook":
+        """Read what ``save`` wrote."""
+        tables = (spark.read.parquet(f"{folder}/{name}") for name in ("by_series", "by_item"))
+        return cls(*tables, json.loads(read_text(spark, f"{folder}/overall.json")))
 
     def impute(self, requests: DataFrame) -> DataFrame:
         """Add ``price`` and ``price_source``: 'last', a tier's name, 'overall' or 'none'."""

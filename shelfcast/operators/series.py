@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.conventions import CHANNELS, DAY_KEYS, SERIES
+from shelfcast.functions.dates import month_start
 from shelfcast.functions.numbers import row_count, sample_std
 from shelfcast.operators.joins import lookup
 from shelfcast.operators.ranking import top_rows
@@ -15,6 +16,7 @@ from shelfcast.reporting import measure
 LAG_DAYS = (1, 7, 30)
 ROLLING_DAYS = (7, 30)
 RECENT_SALES = (*(f"lag_{days}" for days in LAG_DAYS), *(f"mean_{days}" for days in ROLLING_DAYS))
+PRIOR_SALES = (*(f"prior_{days}" for days in ROLLING_DAYS), "prior_all")
 
 STATISTICS = ("qty_mean", "qty_std", "qty_max", "price_mean", "price_std")
 _DEVIATIONS = ("qty_std", "price_std")
@@ -90,6 +92,22 @@ def with_recent_sales(daily: DataFrame) -> DataFrame:
     return with_rolling_means(with_lags(daily))
 
 
+def with_prior_sales(rows: DataFrame, daily: DataFrame) -> DataFrame:
+    """Add the ``PRIOR_SALES``: the series' mean daily quantity in the last, and in all, days before the row's month.
+
+    They are null without such days. Each series and month is worked out once, however many rows ask.
+    """
+    months = keyed_rows(rows).select(*SERIES, month_start("date").alias("date")).distinct()
+    timeline = months.withColumn("month_start", F.col("date")).unionByName(
+        daily.select(*DAY_KEYS, "quantity"), allowMissingColumns=True
+    )
+    spans = (*ROLLING_DAYS, Window.unboundedFollowing)
+    means = (F.avg("quantity").over(_days_back(days, 1)).alias(name) for name, days in zip(PRIOR_SALES, spans))
+    priors = timeline.select(*SERIES, "month_start", *means).dropna(subset="month_start")
+    dated = rows.withColumn("month_start", month_start("date"))
+    return lookup(dated, priors, [*SERIES, "month_start"]).drop("month_start")
+
+
 def date_gaps(history: DataFrame) -> DataFrame:
     """One row per run of absent days between two days on which a series has a row."""
     days = keyed_rows(history).select(*DAY_KEYS).distinct()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.conventions import DAY_KEYS, LINE_KEYS, PRODUCT_COLUMNS, SERIES, STORE_COLUMNS, UNKNOWN
+from shelfcast.conventions import DAY_KEYS, LINE_KEYS, PRODUCT_HIERARCHY, SERIES, STORE_COLUMNS
 from shelfcast.functions.dates import DATE_PARTS, date_parts, is_weekend, season
 from shelfcast.functions.numbers import row_count
 from shelfcast.models.features import BASIC
@@ -126,12 +126,10 @@ def feature_matrix(spark: SparkSession, data_dir: str, *, output_dir: str | None
     unique and its training dates all precede its validation dates.
     """
     data = Dataset(spark, data_dir)
-    hierarchy = (*PRODUCT_COLUMNS, "subclass_name")
     rows = series.with_recent_sales(enrichment.with_promotions(daily_rollup(data.history), data.discounts))
-    rows = enrichment.with_stores(enrichment.with_products(rows, data.catalog, hierarchy), data.stores)
-    rows = enrichment.with_holidays(rows.withColumns(date_parts()), data.holidays)
-    calendar, names = ("month", "day_of_week", "is_holiday", "is_promoted"), [*hierarchy, *STORE_COLUMNS]
-    rows = rows.select(*DAY_KEYS, "quantity", "price_base", *calendar, *RECENT_SALES, *names).fillna(UNKNOWN, names)
+    rows = enrichment.with_context(rows, data.catalog, data.stores, data.holidays)
+    calendar, names = ("month", "day_of_week", "is_holiday", "is_promoted"), (*PRODUCT_HIERARCHY, *STORE_COLUMNS)
+    rows = rows.select(*DAY_KEYS, "quantity", "price_base", *calendar, *RECENT_SALES, *names)
     matrix = splits.split_by_time(rows, splits.last_month(data.history))
 
     def check(stored: DataFrame) -> None:

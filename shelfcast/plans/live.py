@@ -9,17 +9,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfcast.conventions import DAY_KEYS, SERIES
+from shelfcast.functions.dates import year_month
 from shelfcast.functions.numbers import row_count
-from shelfcast.models.serving import CallScorer
+from shelfcast.functions.reshape import named
+from shelfcast.models.serving import Release
 from shelfcast.operators.baselines import series_means
 from shelfcast.operators.calls import calls_per_hour, distinct_calls
 from shelfcast.operators.prices import last_prices
 from shelfcast.operators.rollups import daily_quantities, filter_dates
-from shelfcast.plans.modelling import ModelInputs
 from shelfcast.plans.periods import BASELINE_START, HISTORY_END
-from shelfcast.plans.production import saved_forest
 from shelfcast.reporting import measure
 from shelfcast.sources.dataset import Dataset, union_channels
 from shelfcast.sources.keyed_table import KeyedTable
@@ -27,7 +28,12 @@ from shelfcast.sources.outputs import JobOutput
 from shelfcast.sources.schemas import API_REQUESTS, OFFLINE_SALES, ONLINE_SALES, PRICE_HISTORY
 from shelfcast.streaming.daily_table import DailySalesTable
 from shelfcast.streaming.feed import Feed, open_feed
-from shelfcast.streaming.sinks import append_stream, upsert_stream
+from shelfcast.streaming.sinks import accumulate_stream, append_stream, upsert_stream
+
+_DAY_SUMS = (
+    "date date, store_id bigint, item_id string, "
+    "quantity double, price_sum double, price_count bigint, row_count bigint, batch bigint"
+)
 
 
 def stream_daily_rollup(
@@ -41,8 +47,10 @@ def stream_daily_rollup(
     """Maintain daily quantity and mean price per store and item from the streams of both channels."""
     location = JobOutput(spark, output_dir).location("daily_sales")
     feed = open_feed(Dataset(spark, data_dir), [OFFLINE_SALES, ONLINE_SALES], location, landing_dir, follow)
-    days = daily_quantities(_sales(feed), F.avg("price_base").alias("price_mean"), row_count().alias("row_count"))
-    return upsert_stream(days, KeyedTable(spark, location, days.schema, DAY_KEYS), feed)
+    table = KeyedTable(spark, location, StructType.fromDDL(_DAY_SUMS), DAY_KEYS, year_month("date"))
+    sums = {"price_sum": F.sum("price_base"), "price_count": F.count("price_base"), "row_count": row_count()}
+    days = accumulate_stream(_sales(feed), lambda batch: daily_quantities(batch, *named(sums)), table, feed)
+    return days.select(*DAY_KEYS, "quantity", F.try_divide("price_sum", "price_count").alias("price_mean"), "row_count")
 
 
 def stream_last_price(
@@ -104,17 +112,15 @@ def api_stream_scoring(
     spark: SparkSession,
     data_dir: str,
     *,
-    model_dir: str | None = None,
+    model_dir: str,
     landing_dir: str | None = None,
     output_dir: str | None = None,
     follow: bool = False,
 ) -> DataFrame:
-    """Answer JSON scoring calls as they arrive, each exactly once. Model and prices are loaded at start."""
-    inputs, output = ModelInputs(spark, data_dir), JobOutput(spark, output_dir)
-    scorer = CallScorer(saved_forest(inputs, model_dir, output), inputs.price_book.materialized())
-    location = output.location("streamed_replies")
-    feed = open_feed(inputs, [API_REQUESTS], location, landing_dir, follow)
-    return append_stream(distinct_calls(feed.stream(API_REQUESTS)), location, feed, scorer.answer)
+    """Answer JSON scoring calls as they arrive, each exactly once. The release is loaded at start."""
+    release, location = Release.load(spark, model_dir), JobOutput(spark, output_dir).location("streamed_replies")
+    feed = open_feed(Dataset(spark, data_dir), [API_REQUESTS], location, landing_dir, follow)
+    return append_stream(distinct_calls(feed.stream(API_REQUESTS)), location, feed, release.answer)
 
 
 def daily_rollup_merge(
@@ -125,22 +131,23 @@ def daily_rollup_merge(
     online_cutoff: date = date(2024, 8, 1),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Store the daily table as it stood at a cutoff, then merge in what arrived since, late rows included.
+    """Merge into the stored daily table all sales that have arrived since the last run, late rows included.
 
-    A channel's new delivery starts with its first row dated on or after its cutoff. Every row of the
-    result says whether the merge inserted, updated or kept it.
+    The first run starts by storing the table as it stood before each channel's first row dated on or
+    after its cutoff; later runs ignore the cutoffs. Every row of the result says whether the latest
+    delivery inserted, updated or kept it, so a run without new sales returns what the one before did.
     """
     data = Dataset(spark, data_dir)
-    sales = union_channels(_mark_new(data.offline, offline_cutoff), _mark_new(data.online, online_cutoff))
     table = DailySalesTable(spark, JobOutput(spark, output_dir).location("daily_table"))
-    table.merge(sales.where(~F.col("is_new")), delivery=0)
-    table.merge(sales.where("is_new"), delivery=1)
-    return table.read(delivery=1)
+    if not table.deliveries():
+        table.catch_up(union_channels(_before(data.offline, offline_cutoff), _before(data.online, online_cutoff)))
+    table.catch_up(data.history)
+    return table.read(delivery=max(table.deliveries() - 1, 1))
 
 
-def _mark_new(sales: DataFrame, cutoff: date) -> DataFrame:
+def _before(sales: DataFrame, cutoff: date) -> DataFrame:
     first = measure(sales.where(F.col("date") >= cutoff), line=F.min("line_id"))["line"]
-    return sales.withColumn("is_new", F.lit(False) if first is None else F.col("line_id") >= first)
+    return sales if first is None else sales.where(F.col("line_id") < first)
 
 
 def _sales(feed: Feed) -> DataFrame:

@@ -1,17 +1,21 @@
 """Steps that the tree model jobs share."""
 
 from collections.abc import Sequence
+from dataclasses import asdict
 from functools import cached_property
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.conventions import PRODUCT_COLUMNS, STORE_COLUMNS
 from shelfcast.functions.dates import date_parts
-from shelfcast.functions.metrics import r2, rmse, scores
+from shelfcast.functions.metrics import Metric, r2, rmse, scores
+from shelfcast.models.features import BASIC
+from shelfcast.models.learners import Forest
 from shelfcast.models.serving import forecast_requests, with_priced_features
 from shelfcast.models.trees import TreeModel
-from shelfcast.models.tuning import Search
+from shelfcast.models.tuning import Search, search_forests
 from shelfcast.operators.enrichment import enrich, parse_request_dates
 from shelfcast.operators.prices import PriceBook
 from shelfcast.operators.rollups import daily_rollup
@@ -19,11 +23,15 @@ from shelfcast.operators.splits import TEST, TRAIN, VALIDATION, rows_of
 from shelfcast.reporting import measure, report
 from shelfcast.sources.dataset import Dataset
 from shelfcast.sources.outputs import JobOutput
+from shelfcast.sources.schemas import PRICE_HISTORY, PRODUCT_CATALOG
 from shelfcast.sources.workspace import materialize, small_table
 
 # The category of rows whose item or store is unlisted, as opposed to listed without a name.
 UNMATCHED = "unknown"
 
+# The forests that tuning tries, unless it is told others.
+TREES, MAX_DEPTHS, MIN_SPLITS = (100, 150), (10, 15), (5, 10)
+
 
 class ModelInputs(Dataset):
     """The input tables, and what training and scoring derive from them, each computed once."""
@@ -41,8 +49,8 @@ class ModelInputs(Dataset):
 
     @cached_property
     def price_book(self) -> PriceBook:
-        """The prices that requests are scored at."""
-        return PriceBook.build(self.daily, self.catalog, self.prices)
+        """The prices that requests are scored at. Without a catalog or a price log, the sales alone give them."""
+        return PriceBook.build(self.daily, self.table_or_empty(PRODUCT_CATALOG), self.table_or_empty(PRICE_HISTORY))
 
     @cached_property
     def priced_requests(self) -> DataFrame:
@@ -75,6 +83,17 @@ def publish_priced_forecast(inputs: ModelInputs, model: TreeModel, output: JobOu
     return forecast
 
 
+def tune_forest(
+    rows: DataFrame, axes: Sequence[Sequence[int]], features_per_split: str, folds: int, seed: int, metric: Metric
+) -> Search[Forest]:
+    """Cross-validate, on the train rows, every combination of trees, depths and split sizes, and report each."""
+    grid = [Forest(*point, features_per_split=features_per_split, seed=seed) for point in product(*axes)]
+    search = search_forests(grid, rows_of(rows, TRAIN), BASIC, folds, seed, metric)
+    for candidate, score in search.scores.items():
+        report("forest candidate", **asdict(candidate), cv_error=score)
+    return search
+
+
 def search_results(search: Search, settings: Sequence[str], rows: DataFrame) -> DataFrame:
     """One row per candidate with its settings and score; the best also has its refitted model's errors."""
     errors = report_errors("tuned model", search.model.predict(rows))

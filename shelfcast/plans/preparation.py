@@ -116,8 +116,8 @@ def three_way_split(
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out the last month of daily rows, and mark which series were seen before it."""
-    history = Dataset(spark, data_dir).history
-    rows = splits.split_by_time(rollups.daily_rollup(history), splits.last_month(history))
+    daily = materialize(rollups.daily_rollup(Dataset(spark, data_dir).history))
+    rows = splits.split_by_time(daily, splits.last_month(daily))
     splits.check_chronology(rows)
     seen = F.bool_or(F.col("split") == splits.TRAIN).over(Window.partitionBy(*SERIES))
     return rows.withColumn("seen_in_train", seen)

@@ -1,9 +1,11 @@
-"""Current prices, fallback prices, and a price for every request."""
+"""Current prices, fallback prices, a price for every request, and a check of the prices charged."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfcast.conventions import LINE_KEYS
 from shelfcast.operators import prices
 from shelfcast.operators.prices import DEFAULT_TIERS, PriceBook
 from shelfcast.operators.rollups import daily_rollup
@@ -11,6 +13,10 @@ from shelfcast.reporting import report, watch
 from shelfcast.sources.dataset import Dataset
 from shelfcast.sources.workspace import materialize
 
+# Prices match to half a cent, and amounts to a cent.
+PRICE_TOLERANCE, AMOUNT_TOLERANCE = 0.005, 0.01
+PRICE_STATUSES = ("match", "below", "above", "unknown")
+
 
 def last_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the latest known price of every item in every store; the highest wins within a day."""
@@ -43,3 +49,29 @@ def request_price_imputation(
     stored = materialize(priced)
     report("prices missing after each tier", **missing.get)
     return stored
+
+
+def sales_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every sale's price against the one in force that day, and its amount against quantity times price.
+
+    The price in force is the promotion price, else the shelf price. ``price_status`` is 'match', 'below'
+    or 'above', or 'unknown' if either price is missing; ``amount_matches`` is null if a figure is missing.
+    """
+    data = Dataset(spark, data_dir)
+    excess = F.col("price_base") - F.coalesce("promo_price", "shelf_price")
+    status = F.when(F.abs(excess) < PRICE_TOLERANCE, "match").when(excess < 0, "below").when(excess > 0, "above")
+    amount_error = F.abs(F.col("sum_total") - F.col("quantity") * F.col("price_base"))
+    audited = materialize(
+        prices.with_prices_in_force(data.history, data.prices, data.discounts).select(
+            *LINE_KEYS,
+            "shelf_price",
+            "promo_price",
+            status.otherwise("unknown").alias("price_status"),
+            (amount_error <= AMOUNT_TOLERANCE).alias("amount_matches"),
+        )
+    )
+    counts = [F.count_if(F.col("price_status") == name).alias(name) for name in PRICE_STATUSES]
+    by_channel = audited.groupBy("channel").agg(*counts, F.count_if(~F.col("amount_matches")).alias("wrong_amount"))
+    for figures in (row.asDict() for row in sorted(by_channel.collect())):
+        report(f"{figures.pop('channel')} prices", **figures)
+    return audited

@@ -1,70 +1,86 @@
 """A Parquet table that takes upserts."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from shelfcast.sources.files import exists, write_text
+from shelfcast.sources.files import matching_paths, write_text
 from shelfcast.sources.versions import publish, published_versions, version_number
 
 _VERSION = "_version"
+_PART = "part"
 _SNAPSHOT = "_SNAPSHOT"
 
 
 class KeyedTable:
     """Each upsert publishes only its own rows, and reading keeps the newest row of every key.
 
-    An upsert therefore costs as much as its changes, however large the table is and however far
-    back late rows reach, and repeating one changes nothing. After ``max_changes`` upserts the
-    table is compacted into a snapshot, before which readers do not look.
+    An upsert therefore costs as much as its changes, and repeating one changes nothing. Rows are filed
+    under a ``part`` computed from their keys, such as the month. A part that has been changed more than
+    ``max_changes`` times is compacted into a snapshot, before which its readers do not look; no other
+    part is read or written for that.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: StructType, keys: Sequence[str], max_changes: int = 50
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType,
+        keys: Sequence[str],
+        part: Column | None = None,
+        max_changes: int = 50,
     ):
         self.spark = spark
         self.location = location
         self.schema = schema
         self.keys = keys
+        self.part = F.lit("all") if part is None else part.cast("string")
         self.max_changes = max_changes
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows, at most one per key. Either all of them take effect or none."""
         with publish(self.spark, self.location) as folder:
             self._write(rows, folder)
-        if len(self._live_versions()) > self.max_changes:
-            self.compact()
+        if overgrown := [part for part, folders in self._live_folders().items() if len(folders) > self.max_changes]:
+            with publish(self.spark, self.location) as folder:
+                self._write(self.read(overgrown), folder)
+                write_text(self.spark, f"{folder}/{_SNAPSHOT}")
 
-    def compact(self) -> None:
-        """Publish the current rows as one snapshot."""
-        with publish(self.spark, self.location) as folder:
-            self._write(self.read(), folder)
-            write_text(self.spark, f"{folder}/{_SNAPSHOT}")
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The rows now in force, in the given parts or in all. A part written only once needs no shuffle."""
+        chosen = [folders for part, folders in self._live_folders().items() if parts is None or part in parts]
+        settled = self._scan([folders[0] for folders in chosen if len(folders) == 1]).select(*self.schema.names)
+        if changed := [folder for folders in chosen if len(folders) > 1 for folder in folders]:
+            newest = [F.max_by(name, _VERSION).alias(name) for name in self.schema.names if name not in self.keys]
+            return settled.unionByName(self._scan(changed).groupBy(*self.keys).agg(*newest))
+        return settled
 
-    def read(self) -> DataFrame:
-        """The rows in force now. Later upserts do not show in the returned DataFrame."""
-        versions = self._live_versions()
-        columns = self.schema.names
-        versioned = StructType([*self.schema, StructField(_VERSION, IntegerType())])
-        stored = self.spark.read.schema(versioned).parquet(*versions)
-        if len(versions) > 1:
-            newest = [F.max_by(name, _VERSION).alias(name) for name in columns if name not in self.keys]
-            stored = stored.groupBy(*self.keys).agg(*newest)
-        return stored.select(*columns)
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        """The parts that rows with the table's keys belong to."""
+        return {part for [part] in rows.select(self.part).distinct().collect()}
 
     def is_new(self) -> bool:
         """Whether nothing has been upserted yet."""
         return not published_versions(self.spark, self.location)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        rows.withColumn(_VERSION, F.lit(version_number(folder))).write.parquet(folder)
+        filed = rows.withColumns({_VERSION: F.lit(version_number(folder)), _PART: self.part})
+        filed.write.partitionBy(_PART).parquet(folder)
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        versioned = StructType([*self.schema, StructField(_VERSION, IntegerType())])
+        return self.spark.read.schema(versioned).parquet(*folders)
 
-    def _live_versions(self) -> list[str]:
-        live = []
-        for folder in reversed(published_versions(self.spark, self.location)):
-            live.append(folder)
-            if exists(self.spark, f"{folder}/{_SNAPSHOT}"):
-                break
+    def _live_folders(self) -> dict[str, list[str]]:
+        """Each part's published folders, from its last snapshot on."""
+        published = set(published_versions(self.spark, self.location))
+        snapshots = set(matching_paths(self.spark, f"{self.location}/*/{_SNAPSHOT}"))
+        live = defaultdict(list)
+        for folder in matching_paths(self.spark, f"{self.location}/*/{_PART}=*"):
+            version, _, part = folder.rpartition(f"/{_PART}=")
+            if version in published:
+                live[part] = [folder] if f"{version}/{_SNAPSHOT}" in snapshots else [*live[part], folder]
         return live

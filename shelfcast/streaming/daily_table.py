@@ -1,20 +1,23 @@
 """The stored table of daily rows, kept current by merging deliveries of sales into it."""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.conventions import DAY_KEYS
-from shelfcast.functions.dates import month_start
+from shelfcast.functions.dates import month_start, year_month
 from shelfcast.functions.numbers import row_count, total
 from shelfcast.operators.joins import keep_matches
 from shelfcast.operators.quantiles import aggregate_with_median
 from shelfcast.operators.rollups import keyed_rows
-from shelfcast.sources.files import matching_paths
+from shelfcast.sources.files import exists, matching_paths, read_text, write_text
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.versions import latest_version, publish, published_versions
 
 _DAY = "date date, store_id bigint, item_id string, quantity double, price_base double"
+_LAST_LINES, _MERGED = "last_lines.json", "_MERGED"
 
 
 class DailySalesTable:
@@ -25,11 +28,30 @@ class DailySalesTable:
     of their months. That makes a merge safe to repeat, whether or not it finished the first time.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, max_changes: int = 50):
         self.spark = spark
         self.location = location
         schema = StructType.fromDDL(f"{_DAY}, first_delivery int, last_delivery int")
-        self._days = KeyedTable(spark, f"{location}/days", schema, DAY_KEYS)
+        self._days = KeyedTable(spark, f"{location}/days", schema, DAY_KEYS, year_month("date"), max_changes)
+
+    def deliveries(self) -> int:
+        """How many deliveries ``catch_up`` has taken in."""
+        return len(self._receipts())
+
+    def catch_up(self, history: DataFrame) -> None:
+        """Merge, as the next delivery, the sales of each channel above the last ``line_id`` merged so far.
+
+        A delivery's last lines are recorded before it is merged, so one that was stopped is finished
+        first, with the same rows. After the first delivery, nothing happens unless there are new lines.
+        """
+        self._finish_delivery(history)
+        receipts = self._receipts()
+        known = self._last_lines(receipts)
+        new = dict(history.where(_after(known)).groupBy("channel").agg(F.max("line_id")).dropna().collect())
+        if new or not receipts:
+            with publish(self.spark, f"{self.location}/receipts") as folder:
+                write_text(self.spark, f"{folder}/{_LAST_LINES}", json.dumps(known | new))
+            self._finish_delivery(history)
 
     def merge(self, sales: DataFrame, delivery: int) -> None:
         """Merge a delivery. Its number identifies it: the sales of a known number are not added again."""
@@ -54,6 +76,19 @@ class DailySalesTable:
         )
         return self._days.read().select(*DAY_KEYS, "quantity", "price_base", action.alias("action"))
 
+    def _receipts(self) -> list[str]:
+        return published_versions(self.spark, f"{self.location}/receipts")
+
+    def _last_lines(self, receipts: list[str]) -> dict[str, int]:
+        return json.loads(read_text(self.spark, f"{receipts[-1]}/{_LAST_LINES}")) if receipts else {}
+
+    def _finish_delivery(self, history: DataFrame) -> None:
+        receipts = self._receipts()
+        if receipts and not exists(self.spark, f"{receipts[-1]}/{_MERGED}"):
+            delivered = _after(self._last_lines(receipts[:-1])) & ~_after(self._last_lines(receipts))
+            self.merge(history.where(delivered), len(receipts) - 1)
+            write_text(self.spark, f"{receipts[-1]}/{_MERGED}")
+
     def _keep_tallies(self, sales: DataFrame, delivery: int) -> str:
         location = f"{self.location}/tallies/{delivery}"
         if kept := latest_version(self.spark, location):
@@ -73,3 +108,11 @@ class DailySalesTable:
 
     def _read_tallies(self, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(f"{_DAY}, sales bigint, delivery int").parquet(*folders)
+
+
+def _after(last_lines: dict[str, int]) -> Column:
+    """Whether a sale arrived after its channel's last line, as comparisons that file scans can prune by."""
+    later = F.lit(True)
+    for channel, line in last_lines.items():
+        later &= (F.col("channel") != channel) | (F.col("line_id") > line)
+    return later

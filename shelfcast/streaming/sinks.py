@@ -1,15 +1,18 @@
 """Running streams into durable results.
 
-Rows count however late they are, so no stream has a watermark and state is never dropped. It is
-kept in RocksDB, off the heap, unless the session has chosen a state store itself.
+Rows count however late they are, so no stream has a watermark. Sums are added to the stored table and
+need no state. Other state is never dropped, and is kept in RocksDB, off the heap, unless the session
+has chosen a state store itself.
 """
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from shelfcast.operators.joins import keep_matches
 from shelfcast.reporting import report
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.versions import publish, published_versions
@@ -51,6 +54,25 @@ def upsert_stream(aggregates: DataFrame, table: KeyedTable, feed: Feed, finish:
     return table.read()
 
 
+def accumulate_stream(rows: DataFrame, summarise: Finish, table: KeyedTable, feed: Feed) -> DataFrame:
+    """Add the sums that ``summarise`` makes of each batch to those in the table; return the table.
+
+    Only the parts that a batch touches are read. The table has one more column, ``batch``, for the last
+    batch that a row includes, so a replayed batch adds nothing to it.
+    """
+
+    def accumulate(batch: DataFrame, number: int) -> None:
+        with held_briefly(summarise(batch), feed.spark) as new:
+            old = keep_matches(table.read(table.parts_of(new)), new, table.keys)
+            sums = [F.sum(name).alias(name) for name in new.columns if name not in table.keys]
+            both = old.unionByName(new, allowMissingColumns=True).groupBy(*table.keys)
+            totals = both.agg(*sums, F.max("batch").alias("batch")).where(~F.col("batch").eqNullSafe(number))
+            table.upsert(totals.withColumn("batch", F.lit(number).cast("bigint")))
+
+    _run(rows.writeStream.foreachBatch(accumulate), table.location, feed)
+    return table.read().drop("batch")
+
+
 def append_stream(rows: DataFrame, location: str, feed: Feed, finish: Finish) -> DataFrame:
     """Append what ``finish`` makes of each batch to a Parquet table, exactly once; return the table.
 

@@ -169,3 +169,5 @@ def test_command_line_reads_lists_flags_and_metrics():
     search = parser.parse_args(["forest_grid_search", "data", "--trees", "10", "20", "--metric", "mae"])
     assert (search.trees, search.metric, search.folds) == ([10, 20], mae, 3)
     assert parser.parse_args(["stream_last_price", "data", "--follow"]).follow
+    with pytest.raises(SystemExit):
+        parser.parse_args(["forest_batch_forecast", "data"])

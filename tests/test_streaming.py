@@ -18,7 +18,7 @@ from shelfcast.streaming import sinks
 from shelfcast.streaming.daily_table import DailySalesTable
 from shelfcast.streaming.feed import Feed
 from tests.support import as_tuples, assert_same_rows, run_definition
-from tests.tables import sales, write_rows, write_tables
+from tests.tables import awkward_tables, sales, write_rows, write_tables
 
 MONDAY, TUESDAY, LONG_AGO = date(2024, 9, 2), date(2024, 9, 3), date(2024, 1, 5)
 
@@ -162,3 +162,43 @@ def test_merges_recompute_medians_and_can_be_repeated(spark, tmp_path, monkeypat
     for _ in range(2):
         table.merge(new, 1)
         assert_same_rows(table.read(1), [*expected, (MONDAY, 1, "a", 0.0, None, "inserted")])
+
+
+def test_successive_runs_of_the_merge_job_equal_a_rebuild(spark, tmp_path, monkeypatch):
+    tables, output_dir = awkward_tables(), str(tmp_path / "out")
+
+    def as_of(share: float) -> str:
+        arrived = {name: rows[: int(share * len(rows))] for name, rows in tables.items() if name.endswith("_sales")}
+        return write_tables(tmp_path / str(share), **arrived)
+
+    def run(folder: str) -> list:
+        return live.daily_rollup_merge(spark, folder, output_dir=output_dir).collect()
+
+    run(as_of(0.6))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        crash_after_upsert(patch)
+        run(as_of(0.8))
+    before, after = run(as_of(0.8)), run(as_of(1))
+    rebuilt = as_tuples(run_definition("daily_rollup", as_of(1)))
+    assert_same_rows([row[:5] for row in after], [row[:5] for row in rebuilt])
+    new_days = {row[:3] for row in after} - {row[:3] for row in before}
+    assert new_days and new_days == {row[:3] for row in after if row.action == "inserted"}
+    files = set((tmp_path / "out").rglob("*"))
+    assert_same_rows(run(as_of(1)), after)
+    assert set((tmp_path / "out").rglob("*")) == files
+
+
+def test_a_delivery_for_one_month_reads_and_writes_no_other(spark, tmp_path):
+    def delivery(*days: str):
+        return small_table(spark, sales(*((day, "a", 1, 1.0, 2.0) for day in days)), OFFLINE_SALES.ddl)
+
+    table = DailySalesTable(spark, str(tmp_path), max_changes=1)
+    table.merge(delivery("2024-01-05", "2024-09-02"), 0)
+    january = {path: path.read_bytes() for path in tmp_path.rglob("*=2024-01*/*.parquet")}
+    for path in january:
+        path.write_bytes(b"corrupted for the test, so that any read fails")
+    table.merge(delivery("2024-09-02"), 1)
+    assert january and set(tmp_path.rglob("*=2024-01*/*.parquet")) == set(january) and any(tmp_path.rglob("_SNAPSHOT"))
+    for path, content in january.items():
+        path.write_bytes(content)
+    assert_same_rows(table.read(1), [(LONG_AGO, 1, "a", 1.0, 2.0, "kept"), (MONDAY, 1, "a", 2.0, 2.0, "updated")])
