@@ -1,11 +1,16 @@
 """The labelled documents that classifiers learn from."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.texts import whole_text
+from shelfcast.llm.arrays import SpanHashes
+from shelfcast.llm.texts import TextBlock, Words, block_function, whole_text, word_kind
 from shelfcast.operators.joins import broadcast_if_small
 
+_RUN_WORDS = 20
+
 
 def is_held_out(folds: int = 5) -> Column:
     """Whether a row's ``doc_id`` is in the fold that nothing learns from. Null ids are held out too."""
@@ -16,8 +21,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     """``doc_id``, ``label`` and whole ``text`` of at most ``max_rows`` documents, chosen by a hash of the id.
 
     Labels other than 0 and 1 and null ids are ignored. An id with several labels takes the commoner
-    one, 1 in a tie, and an id with several texts takes the greatest. Since the sample is drawn from the
-    labels alone, the corpus is read once and not shuffled.
+    one, 1 in a tie. Of copies with one label only the first is kept, and likewise of most near copies,
+    or a much-copied page would teach that its own words mark the label. Since the sample is drawn from
+    the labels alone, the corpus is read once and not shuffled.
     """
     votes = labels.select(F.col("doc_id").cast("long"), F.col(label).cast("int").alias("label"))
     votes = votes.where(F.isnotnull("doc_id") & F.col("label").isin(0, 1))
@@ -28,4 +34,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
         .limit(max_rows)
     )
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(broadcast_if_small(chosen, max_rows), "doc_id")
-    return texts.groupBy("doc_id", "label").agg(F.max(whole_text()).alias("text"))
+    examples = texts.withColumn("text", whole_text()).withColumn("copy", block_function(_least_hashes, "long")("text"))
+    firsts = examples.groupBy("label", "copy").agg(F.min(F.struct("doc_id", "label", "text")).alias("first"))
+    return firsts.select("first.*")
+
+
+def _least_hashes(texts: pa.Array) -> np.ndarray:
+    """Per text, the least hash among itself and its runs of ``_RUN_WORDS`` words."""
+    block = TextBlock(texts)
+    words, spans = Words(block, block.mapped(word_kind)), SpanHashes(block.codes)
+    owners, firsts = words.runs(_RUN_WORDS)
+    least = spans.between(block.bounds[:-1], block.bounds[1:])
+    np.minimum.at(least, owners, spans.between(words.starts[firsts], words.ends[firsts + _RUN_WORDS - 1]))
+    return least.view(np.int64)

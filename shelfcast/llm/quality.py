@@ -129,7 +129,8 @@ def _leader(z: np.ndarray, n: np.ndarray, settings: QualitySettings) -> np.ndarr
 
 def _train_shard(examples: pa.Table, start: np.ndarray, settings: QualitySettings) -> pa.Table:
     """How one round of updates, cycling through a shard in small batches, changes the state."""
-    examples = examples.sort_by("doc_id").take(np.random.default_rng(0).permutation(len(examples)))
+    examples = examples.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    examples = examples.take(np.random.default_rng(0).permutation(len(examples)))
     texts, labels = examples["text"].combine_chunks(), examples["label"].to_numpy()
     sizes = np.maximum(pc.binary_length(texts).to_numpy(), BLOCK_BYTES // settings.batch_examples)
     batches = [(_Vectors(texts[lo:hi], settings), labels[lo:hi]) for lo, hi in cuts(sizes, BLOCK_BYTES)]

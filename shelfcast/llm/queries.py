@@ -14,7 +14,7 @@ from shelfcast.llm.quality import KEEP_FROM, QualityModel, fit_quality
 from shelfcast.llm.repeats import remove_repeats
 from shelfcast.llm.tokens import token_pieces, tokenizer_file
 from shelfcast.llm.toxicity import fit_toxicity
-from shelfcast.reporting import logger
+from shelfcast.reporting import warn
 
 SEQUENCE_LENGTH = 4096
 VOCABULARY = "word_bpe_49k.json"
@@ -37,7 +37,7 @@ def surrogate_key(spark: SparkSession) -> str:
     """The session's key for surrogates. Without one, a public key is used, which is good for trials only."""
     key = spark.conf.get(SURROGATE_KEY_SETTING, None)
     if not key:
-        logger.warning("%s is not set, so anyone can recompute the surrogates.", SURROGATE_KEY_SETTING)
+        warn("anyone can recompute the surrogates", unset=SURROGATE_KEY_SETTING)
     return key or "public trial key"
 
 

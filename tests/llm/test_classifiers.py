@@ -43,10 +43,12 @@ def test_every_class_is_recognised_on_held_out_documents(spark, medium_dir, quer
         assert np.mean([found == value for wanted, found in pairs if wanted == value]) >= least_recall
 
 
-def test_the_sample_is_bounded_and_has_each_id_once(spark):
-    docs = documents(spark, [(1, "a"), (1, "b"), (2, None), (3, "c"), (None, "d")])
-    labels = small_table(spark, [(1, 0), (1, 1), (2, 0), (2, 0), (2, 1), (3, None), (None, 1)], LABELS)
-    assert_same_rows(labelled_sample(docs, labels, "mark", 10), [(1, 1, "b"), (2, 0, "")])
+def test_the_sample_is_bounded_and_holds_one_of_each_group_of_copies(spark):
+    page = prose(1, 2_000)
+    docs = documents(spark, [(1, "a"), (1, "a"), (2, None), (3, "c"), (None, "d"), (4, page), (5, f"{page} more")])
+    votes = [(1, 0), (1, 1), (2, 0), (2, 0), (2, 1), (3, None), (None, 1), (4, 1), (5, 1)]
+    labels = small_table(spark, votes, LABELS)
+    assert_same_rows(labelled_sample(docs, labels, "mark", 10), [(1, 1, "a"), (2, 0, ""), (4, 1, page)])
     assert labelled_sample(docs, labels, "mark", 1).count() == 1
 
 
