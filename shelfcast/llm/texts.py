@@ -57,6 +57,8 @@ def in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _block_ranges(columns) -> list[tuple[int, int]]:
+    # Having freed a chunk this large, glibc keeps each block's memory for the next instead of faulting it in anew.
+    np.empty(128 * BLOCK_BYTES, np.uint8)
     sizes = np.full(len(columns[0]), _ROW_BYTES)
     for column in columns:
         if column.type in (pa.string(), pa.large_string()):
