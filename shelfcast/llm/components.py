@@ -1,9 +1,14 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al. 2014).
 
 A step is a minimum per node and a lookup of that minimum. Neither gathers a node's neighbours, so a
-component may hold any share of the nodes, and a chain of n nodes takes about log n rounds.
+component may hold any share of the nodes, and a chain of n nodes takes about log n rounds. Before each
+round, every task contracts the links that it happens to hold, which spares many of those rounds.
 """
 
+import math
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,23 +16,52 @@ from shelfcast.operators.joins import lookup
 from shelfcast.sources.workspace import materialize
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, task_links: int = 500_000) -> DataFrame:
     """From two columns of linked ids, ``doc_id`` and ``component_id``, the smallest id that it reaches.
 
-    Ids that are their own component get no row. Links with a null end are ignored.
+    Ids that are their own component get no row. Links with a null end are ignored. A task holds about
+    ``task_links`` at a time, which does not change the result.
     """
-    edges = _stored(links, F.greatest(*links.columns), F.least(*links.columns))
+    edges = _stored(links, F.greatest(*links.columns), F.least(*links.columns), task_links)
     while not _are_stars(edges):
         lowest = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lower"))
         edges = lookup(edges, lowest, ["low"]).select("high", F.coalesce("lower", "low").alias("low"))
         edges = lookup(edges, edges.groupBy("high").agg(F.min("low").alias("lowest")), ["high"])
         moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-        edges = _stored(edges, moved, F.col("lowest"))
+        edges = _stored(edges, moved, F.col("lowest"), task_links)
     return edges.toDF("doc_id", "component_id")
 
 
-def _stored(rows: DataFrame, high: Column, low: Column) -> DataFrame:
-    return materialize(rows.select(high.alias("high"), low.alias("low")).where("high > low").distinct())
+def _stored(rows: DataFrame, high: Column, low: Column, task_links: int) -> DataFrame:
+    edges = materialize(rows.select(high.alias("high"), low.alias("low")).where("high > low").distinct())
+    gathered = edges.coalesce(max(math.ceil(edges.count() / task_links), 1))
+    return materialize(gathered.mapInArrow(lambda batches: _contract(batches, task_links), "high long, low long"))
+
+
+def _contract(batches: Iterable[pa.RecordBatch], task_links: int) -> Iterator[pa.RecordBatch]:
+    """Replace runs of links by stars that connect the same nodes, by union-find."""
+    parents = {}
+
+    def root(node: int) -> int:
+        while node in parents:
+            parents[node] = parents.get(parents[node], parents[node])
+            node = parents[node]
+        return node
+
+    def stars() -> pa.RecordBatch:
+        highs = list(parents)
+        lows = list(map(root, highs))
+        parents.clear()
+        return pa.record_batch({"high": pa.array(highs, pa.int64()), "low": pa.array(lows, pa.int64())})
+
+    for batch in batches:
+        for ends in zip(batch["high"].to_pylist(), batch["low"].to_pylist()):
+            low, high = sorted(map(root, ends))
+            if low != high:
+                parents[high] = low
+            if len(parents) >= task_links:
+                yield stars()
+    yield stars()
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -20,7 +20,10 @@ from shelfcast.llm.texts import GAP, LETTER, TextBlock, Words
 
 SIGNATURE = "struct<n_shingles: long, digest: binary, sketch: array<long>, bands: array<long>>"
 TILE = ("bucket", "first_block", "second_block")
-SCREENED = "bucket long, first_block int, second_block int, node long, component_id long, partners array<long>"
+SCREENED = (
+    "bucket long, first_block int, second_block int, "
+    "node long, doc_id long, text_hash long, component_id long, partners array<long>"
+)
 
 _WHITE_SPACE = " \t\n\v\f\r"
 _SHINGLES_AT_ONCE = 512
@@ -148,6 +151,7 @@ class MinHash:
             passed = test(ours, theirs)
             ours, theirs = ours[passed], theirs[passed]
         needed = np.union1d(ours, theirs)
-        columns = dict(zip((*TILE, "node", "component_id"), (buckets, first_blocks, second_blocks, nodes, components)))
+        columns = {name: tiles[name].take(tile[needed]) for name in TILE}
+        columns |= {name: members.field(name).take(needed) for name in ("node", "doc_id", "text_hash", "component_id")}
         partners = as_lists(nodes[theirs], np.append(np.searchsorted(ours, needed), len(ours)))
-        return pa.record_batch({name: values[needed] for name, values in columns.items()} | {"partners": partners})
+        return pa.record_batch(columns | {"partners": partners})

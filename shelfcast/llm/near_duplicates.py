@@ -21,6 +21,9 @@ from shelfcast.operators.joins import broadcast_if_small, lookup
 from shelfcast.reporting import measure
 from shelfcast.sources.workspace import materialize
 
+# A stored signature, and what leads from it back to its text.
+_ROW_KEYS = ("node", "doc_id", "text_hash")
+
 
 def near_duplicate_groups(docs: DataFrame, method: MinHash = MinHash(), block_size: int = 256) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id it reaches) and ``kept`` (its own).
@@ -81,19 +84,21 @@ class _Search:
 
     def bucket_members(self, copies: DataFrame) -> DataFrame:
         """The members of every bucket that holds different sets, with its least node as ``pivot``."""
-        different = self.signatures.join(broadcast_if_small(copies, copies.count()), "node", "left_anti")
+        different = self.signatures.join(_counted(copies), "node", "left_anti")
         banded = different.select("node", "doc_id", F.explode("bands").alias("bucket"))
         buckets = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), _count("size"))
-        return materialize(lookup(banded, buckets.where("size > 1").drop("size"), ["bucket"]).dropna(subset="pivot"))
+        pivots = materialize(buckets.where("size > 1").drop("size"))
+        return materialize(lookup(banded, _counted(pivots), ["bucket"]).dropna(subset="pivot"))
 
     def pivot_links(self, members: DataFrame) -> DataFrame:
         """The ids of members and pivots that are alike."""
         pairs = members.where("node != pivot").select("node", "pivot").distinct()
-        pairs = _with_both(pairs, self.signatures.select("node", "doc_id", "sketch"))
+        pairs = _with_both(pairs, self.signatures.select(*_ROW_KEYS, "sketch"))
         differing = F.zip_with("sketch", "pivot_sketch", lambda ours, theirs: F.bit_count(ours.bitwiseXOR(theirs)))
         close = F.aggregate(differing, F.lit(0), lambda total, bits: total + bits) <= self.method.max_sketch_distance
         pairs = materialize(pairs.where(close).drop("sketch", "pivot_sketch"))
-        texts = materialize(self._texts_of(pairs.select(F.explode(F.array("node", "pivot")).alias("node"))))
+        ends = pairs.select(*_ROW_KEYS).union(pairs.select("pivot", "pivot_doc_id", "pivot_text_hash"))
+        texts = materialize(self._texts_of(ends))
         alike = block_function(self.method.are_alike, "boolean")("text", "pivot_text")
         return _with_both(pairs, texts).select(F.when(alike, F.col("doc_id")), F.col("pivot_doc_id"))
 
@@ -104,7 +109,7 @@ class _Search:
             F.sum("size").alias("size"), F.max(F.struct("size", "component_id")).alias("largest")
         )
         mixed = lookup(members, buckets.where("largest.size < size"), ["bucket"]).dropna(subset="size")
-        mixed = lookup(mixed, self.signatures.select("node", "n_shingles", "sketch", "bands"), ["node"])
+        mixed = lookup(mixed, self.signatures.drop("doc_id", "digest"), ["node"])
 
         # The largest component gets blocks of its own, numbered last, which meet only the other blocks.
         set_apart = F.when(F.col("size") > block_size, F.col("largest.size")).otherwise(0)
@@ -116,11 +121,10 @@ class _Search:
         placed = mixed.withColumns(
             {"block": block.cast("int"), "met": F.explode(F.sequence(F.lit(0), last_met.cast("int")))}
         )
+        member = F.struct(*_ROW_KEYS, "component_id", "block", "n_shingles", "sketch", "bands")
         tiles = placed.groupBy(
             "bucket", F.least("block", "met").alias("first_block"), F.greatest("block", "met").alias("second_block")
-        ).agg(
-            F.collect_list(F.struct("node", "component_id", "block", "n_shingles", "sketch", "bands")).alias("members")
-        )
+        ).agg(F.collect_list(member).alias("members"))
         return materialize(tiles.mapInArrow(self.method.screen, SCREENED))
 
     def tile_links(self, screened: DataFrame) -> DataFrame:
@@ -129,10 +133,9 @@ class _Search:
         tiles = lookup(screened, self._texts_of(screened), ["node"]).groupBy(*TILE)
         return tiles.applyInArrow(lambda tile: method.confirm(tile), "doc_id long, component_id long")
 
-    def _texts_of(self, nodes: DataFrame) -> DataFrame:
-        keys = self.signatures.select("node", "doc_id", "text_hash")
-        wanted = materialize(keys.join(nodes.select("node").distinct(), "node"))
-        texts = self.texts.join(broadcast_if_small(wanted, wanted.count()), ["doc_id", "text_hash"])
+    def _texts_of(self, stored: DataFrame) -> DataFrame:
+        wanted = broadcast_if_small(stored.select(*_ROW_KEYS).distinct(), stored.count())
+        texts = self.texts.join(wanted, ["doc_id", "text_hash"])
         return texts.select("node", "text").dropDuplicates(["node"])
 
 
@@ -140,6 +143,10 @@ def _count(name: str) -> Column:
     return F.count("*").alias(name)
 
 
+def _counted(stored: DataFrame) -> DataFrame:
+    return broadcast_if_small(stored, stored.count())
+
+
 def _with_both(pairs: DataFrame, table: DataFrame) -> DataFrame:
     """Add the table's columns for each pair's node, and again with the prefix ``pivot_`` for its pivot."""
     of_pivots = table.toDF(*("pivot" if name == "node" else f"pivot_{name}" for name in table.columns))
@@ -147,4 +154,5 @@ def _with_both(pairs: DataFrame, table: DataFrame) -> DataFrame:
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    return lookup(rows, components, ["doc_id"]).withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    joined = lookup(rows, _counted(components), ["doc_id"])
+    return joined.withColumn("component_id", F.coalesce("component_id", "doc_id"))

@@ -78,8 +78,10 @@ def test_sketch_distances_at_the_threshold_follow_their_formula():
     assert (our_bands == their_bands).sum(axis=1).std() == pytest.approx(np.sqrt(48 * 0.237 * 0.763), rel=0.15)
 
 
-def test_components_of_a_random_graph(spark):
+@pytest.mark.parametrize("task_links", [4, 1000])
+def test_components_of_a_random_graph(spark, task_links):
     chance = random.Random(2)
     links = [(chance.randrange(-40, 40), chance.randrange(-40, 40)) for _ in range(55)]
     expected = [pair for pair in smallest_reachable(links).items() if pair[0] != pair[1]]
-    assert_same_rows(connected_components(small_table(spark, [*links, (None, 3)], "a long, b long")), expected)
+    found = connected_components(small_table(spark, [*links, (None, 3)], "a long, b long"), task_links)
+    assert_same_rows(found, expected)
