@@ -101,10 +101,10 @@ class Forest(Learner):
     seed: int = 42
 
     @property
-    def family(self) -> tuple:
-        """Equal for learners that grow the same sequence of groves."""
+    def family(self) -> "Forest":
+        """Equal for learners that grow the same sequence of equally large groves."""
         groves = self._groves()
-        return (replace(self, trees=groves[0] if groves[0] == groves[-1] else self.trees), groves[0])
+        return replace(self, trees=groves[0]) if groves[0] == groves[-1] else self
 
     def shorten(self, members: Sequence[Member]) -> list[Member]:
         """This forest, cut from a larger one of its family."""
