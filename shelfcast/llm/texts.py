@@ -50,20 +50,20 @@ def block_function(compute: Callable, result_type: str) -> Callable[..., Column]
     return F.arrow_udf(evaluate, result_type)
 
 
-def in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches of about ``BLOCK_BYTES`` of text."""
+def in_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches of about that much text."""
     for batch in batches:
-        yield from (batch[lo:hi] for lo, hi in _block_ranges(batch.columns))
+        yield from (batch[lo:hi] for lo, hi in _block_ranges(batch.columns, block_bytes))
 
 
-def _block_ranges(columns) -> list[tuple[int, int]]:
+def _block_ranges(columns, block_bytes: int = BLOCK_BYTES) -> list[tuple[int, int]]:
     # Having freed a chunk this large, glibc keeps each block's memory for the next instead of faulting it in anew.
     np.empty(128 * BLOCK_BYTES, np.uint8)
     sizes = np.full(len(columns[0]), _ROW_BYTES)
     for column in columns:
         if column.type in (pa.string(), pa.large_string()):
             sizes += pc.binary_length(column).fill_null(0).to_numpy()
-    return cuts(sizes, BLOCK_BYTES)
+    return cuts(sizes, block_bytes)
 
 
 def lower_code(character: str) -> int:

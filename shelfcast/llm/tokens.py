@@ -2,12 +2,13 @@
 
 import os
 from collections.abc import Iterable, Iterator
-from itertools import chain, filterfalse, pairwise
+from itertools import batched, filterfalse, pairwise
 from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -21,9 +22,11 @@ _ID = np.dtype("<u4")
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
-_MEMO_BYTES = 128 << 20
+_BLOCK_BYTES = 4 << 20
+_WORDS_AT_ONCE = 500
+_MEMO_BYTES = 96 << 20
 _MEMO_ENTRY_BYTES = 140
-_SPACING_PROBE = "It's  two\twords,\n\n 12 naïve ones ."
+_SPACING_PROBE = pa.array(["It's  two\twords,\n\n 12 naïve ones ."])
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -43,16 +46,16 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     encoder_type = _WordEncoder if by_word else _Encoder
-    if by_word and _WordEncoder(definition).encode([_SPACING_PROBE]) != _Encoder(definition).encode([_SPACING_PROBE]):
+    if by_word and _WordEncoder(definition).encode(_SPACING_PROBE) != _Encoder(definition).encode(_SPACING_PROBE):
         raise ValueError(f"{tokenizer_path} keeps white space, so it cannot be applied word by word.")
     shared = share(docs.sparkSession, definition)
     ending, piece_bytes = np.array(end_id, _ID).tobytes(), capacity * _ID.itemsize
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = once_per_worker(shared, encoder_type)
-        for batch in in_blocks(batches):
+        for batch in in_blocks(batches, _BLOCK_BYTES):
             rows = []
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
                 ids += ending
                 for piece, at in enumerate(range(0, len(ids), piece_bytes)):
                     part = ids[at : at + piece_bytes]
@@ -71,26 +74,30 @@ class _Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, _ID).tobytes() for text in texts]
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        encodings = (self.tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+        return [np.array(encoding.ids, _ID).tobytes() for encoding in encodings]
 
 
 class _WordEncoder(_Encoder):
-    """Encodes each different word once, for as long as a memo of bounded size holds it."""
+    """Encodes each different word once. A full memo forgets its newest words, which are the rarest on average."""
 
     def __init__(self, definition: str):
         super().__init__(definition)
         self.memo, self.memo_bytes = {}, 0
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if self.memo_bytes > _MEMO_BYTES:
-            self.memo, self.memo_bytes = {}, 0
-        texts = [text.encode().split() for text in texts]
-        if new := list(set(filterfalse(self.memo.__contains__, chain.from_iterable(texts)))):
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().cast(pa.binary()).dictionary_encode()
+        different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        for new in batched(list(filterfalse(self.memo.__contains__, different)), _WORDS_AT_ONCE):
             self._remember(new)
-        return [b"".join(map(self.memo.__getitem__, words)) for words in texts]
+        ids = pa.array(list(map(self.memo.__getitem__, different)), pa.binary()).take(words.indices)
+        while self.memo_bytes > _MEMO_BYTES:
+            self.memo_bytes -= sum(map(len, self.memo.popitem())) + _MEMO_ENTRY_BYTES
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
 
-    def _remember(self, words: list[bytes]) -> None:
+    def _remember(self, words: tuple[bytes, ...]) -> None:
         decoded = list(map(bytes.decode, words))
         found = self.tokenizer.encode(" ".join(decoded), add_special_tokens=False)
         ids = np.array(found.ids, _ID).tobytes()
