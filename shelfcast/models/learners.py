@@ -206,14 +206,14 @@ def fit_with_early_stopping(
 ) -> StoppedBoosting:
     """Boost until ``patience`` rounds in a row bring no held-out gain, or ``learner.rounds`` are used up.
 
-    MLlib can neither wait nor continue a model. So it grows the same sequence of trees again, ten
-    times as long, until patience runs out within it. Repeated rounds thus add about a tenth.
+    MLlib can neither wait nor continue a model. So it grows five times the patience, and then the
+    same sequence of trees again, twice as long, until patience runs out within it.
     """
     encoding = FeatureEncoding.fit(train, features)
     members, errors = [], []
     with training_table(train, encoding, keys) as table, training_table(validation, encoding, keys) as held_out:
         while len(errors) < min(learner.rounds, best_round(errors, patience) + patience):
-            members = replace(learner, rounds=min(10 * len(errors) or 2 * patience, learner.rounds)).grow(table)
+            members = replace(learner, rounds=min(2 * len(errors) or 5 * patience, learner.rounds)).grow(table)
             errors = list(map(math.sqrt, members[0].regressor.evaluateEachIteration(held_out, "squared")))
     best = best_round(errors, patience)
     return StoppedBoosting(TreeModel(encoding, replace(learner, rounds=best).shorten(members)), best, errors)
