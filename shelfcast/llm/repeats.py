@@ -33,7 +33,7 @@ from shelfcast.reporting import measure
 # A message row holds all that one shard or bucket has for another, as parallel arrays.
 _ANCHORS = "receiver int, sender int, tag array<int>, variants array<int>"
 _SHARED = "receiver int, sender int, tag array<int>, crowded array<boolean>"
-_SEGMENTS = "receiver int, sender int, part array<tinyint>, position array<long>, segment array<binary>"
+_SEGMENTS = "receiver int, sender int, part array<tinyint>, position array<long>, windows array<tinyint>, text binary"
 _VERDICTS = "receiver int, sender int, repeated array<int>"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
@@ -126,18 +126,20 @@ class _Steps:
         return _messages(inbox, senders[shared], tag=tags[shared], crowded=crowded[anchor[shared]])
 
     def send_segments(self, rows: pa.Table, inbox: pa.Table) -> pa.Table:
-        """A shard's different segments around shared anchors, each with the first document that holds it."""
+        """A shard's different segments around shared anchors, compressed, each with its first document."""
         found = self._candidates(_Shard(rows), inbox)
-        parts = found.addresses.astype(np.int8)
-        return _messages(
-            rows, found.addresses >> 32, part=parts, position=found.first_positions, segment=found.segments
-        )
+        (data, bounds), buckets = _joined(found.segments), found.addresses >> 32
+        parts, windows = found.addresses.astype(np.int8), (np.diff(bounds) - self.length + 1).astype(np.int8)
+        texts = [pa.compress(data[lo:hi], "zstd", asbytes=True) for lo, hi in pairwise(bounds[run_bounds(buckets)])]
+        messages = _messages(rows, buckets, part=parts, position=found.first_positions, windows=windows)
+        return messages.append_column("text", pa.array(texts, pa.binary()))
 
     def judge_windows(self, inbox: pa.Table) -> pa.Table:
         """For each segment of a bucket, in the order sent, a bit per window that an earlier document holds."""
-        senders, parts, positions, segments = _received(inbox, "part", "position", "segment")
-        (data, bounds), parts, positions = _joined(segments), parts.to_numpy(), positions.to_numpy()
-        windows, order = np.diff(bounds) - self.length + 1, np.argsort(parts, kind="stable")
+        senders, parts, positions, windows = map(np.asarray, _received(inbox, "part", "position", "windows"))
+        frames = pa.py_buffer(b"".join(inbox.sort_by("sender")["text"].to_pylist()))
+        data = np.frombuffer(pa.input_stream(frames, "zstd").read(), np.uint8)
+        bounds, order = offsets(windows.astype(np.int64) + self.length - 1), np.argsort(parts, kind="stable")
         repeated = np.zeros(len(order), np.int32)
         for lo, hi in pairwise(run_bounds(parts[order])):
             own = order[lo:hi]
