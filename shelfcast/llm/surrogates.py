@@ -107,7 +107,7 @@ class Draw:
         """The country stays, and the check digits fit the new account."""
         country, account = F.substring(self.value, 1, 2), self._scrambled(F.substring(self.value, 5, 34))
         symbols = F.transform(F.split(F.concat(account, country, F.lit("00")), ""), lambda part: F.conv(part, 36, 10))
-        rest = F.aggregate(symbols, F.lit(0), lambda kept, digits: F.concat(kept.cast("string"), digits).cast("int") % 97)
+        rest = F.aggregate(symbols, F.lit(0), lambda kept, more: F.concat(kept.cast("string"), more).cast("int") % 97)
         return F.format_string("%s%02d%s", country, 98 - rest, account)
 
     def _ipv4(self) -> Column:

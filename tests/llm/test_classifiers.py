@@ -59,7 +59,8 @@ def test_quality_is_learned_across_shards_whatever_the_layout(spark):
     rows = [(number, prose(number, 60) if number % 3 else junk(number)) for number in range(90)] + ODD_ROWS
     labels = small_table(spark, [(number, int(number % 3 > 0)) for number in range(90)] + ODD_LABELS[:3], LABELS)
     settings = QualitySettings(shard_examples=30)
-    model, again = (fit_quality(documents(spark, *layout), labels, "mark", settings) for layout in ((rows, 1), (rows[::-1], 4)))
+    layouts = (documents(spark, rows, 1), documents(spark, rows[::-1], 4))
+    model, again = (fit_quality(docs, labels, "mark", settings) for docs in layouts)
     np.testing.assert_allclose(model.weights, again.weights, atol=1e-5)
     result = model.accepted(documents(spark, [(1, prose(1001, 50)), (2, junk(1002)), *ODD_ROWS]))
     kept = result.collect()
