@@ -29,11 +29,17 @@ ALPHANUMERIC = r"\p{LC}\d"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}+"
 KEY_PREFIX = r"AKIA|ASIA|gh[pousr]_|sk-|xox[abp]-"
+# Travel, fuel and national card schemes use the first digits that the large networks leave, so any may start
+# sixteen digits. Four years in a row are no card.
+_CARD = (
+    r"[4-6]\d{18}|\d{16}|[1-6]\d{14}|3\d{13}|3\d{3}[ -]\d{6}[ -]\d{4,5}"
+    r"|(?!(?:(?:1[89]|20)\d\d[ -]?){4})\d{4}(?:[ -]\d{4}){3}"
+)
 
 # Where two kinds match at one place, the earlier one wins.
 _NUMBERS = {
     "ipv4": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
-    "card": r"[2-6]\d{14,15}|[2-6]\d{3}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{5}",
+    "card": _CARD,
     "ssn": r"\d{3}-\d\d-\d{4}",
     "phone": r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+[1-9](?:[ .()-]{0,2}\d){7,14}",
 }
