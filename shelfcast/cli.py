@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from types import NoneType
 from typing import get_args, get_origin
@@ -14,27 +14,28 @@ from shelfcast.reporting import logger
 from shelfcast.session import build_session
 
 _TUNING_METRICS = {metric.__name__: metric for metric in (metrics.rmse, metrics.mae, metrics.mape)}
+_PURPOSE = "Retail demand forecasting on Apache Spark."
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and store or show its result."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS, about: str = _PURPOSE) -> None:
+    """Run one of the jobs, and store or show its result."""
+    options = vars(build_parser(jobs, about).parse_args(arguments))
     name, source, result_dir, shown = (options.pop(key) for key in ("job", "source", "result", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logger.setLevel(logging.INFO)
 
-    result = JOBS[name](build_session(f"shelfcast {name}"), source, **options)
+    result = jobs[name](build_session(f"shelfcast {name}"), source, **options)
     if result_dir:
         result.write.parquet(result_dir)
     else:
         result.show(shown, truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS, about: str = _PURPOSE) -> argparse.ArgumentParser:
     """A parser with one command per job."""
-    parser = argparse.ArgumentParser(prog="shelfcast", description="Retail demand forecasting on Apache Spark.")
+    parser = argparse.ArgumentParser(prog="shelfcast", description=about)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         _, source, *settings = inspect.signature(job).parameters.values()
