@@ -26,7 +26,7 @@ _LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@":
 
 TIERS = 3
 FEATURES = (
-    *(f"tier_{tier}_{figure}" for tier in range(1, TIERS + 1) for figure in ("hits", "density")),
+    *(f"tier_{tier}_{figure}" for tier in range(1, TIERS + 1) for figure in ("hits", "density", "variety", "peak")),
     "insult_hits",
     "insult_density",
     "second_person_density",
@@ -38,7 +38,8 @@ FEATURES = (
     "stretch_rate",
     "words",
 )
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
+_PEAK_WORDS = 100
 _TALLY_ROWS = 1 << 20
 
 
@@ -96,7 +97,11 @@ class FeatureReader:
         )
 
     def read(self, texts: pa.Array) -> pa.Array:
-        """One list of features per text. A word counts for its highest tier and all lower ones."""
+        """One list of features per text. A word counts for its highest tier and all lower ones.
+
+        Padding thins out a ``density``. So a tier also has its ``variety``, its share of the text's
+        different words, and its ``peak``, the most hits within ``_PEAK_WORDS`` words.
+        """
         reading = _Reading(texts)
         block, words, codes = reading.block, reading.words, reading.codes
         per_word, per_character = 1 / np.maximum(words.counts, 1), 1 / np.maximum(block.lengths, 1)
@@ -110,10 +115,18 @@ class FeatureReader:
         tiers = np.zeros(len(words.starts), np.int8)
         np.maximum.at(tiers, reading.term_words[found], self._tiers[entries])
         tiers[insults] = np.maximum(tiers[insults], 1)
-        counts = [*(hits(tiers >= tier) for tier in range(1, TIERS + 1)), hits(insults)]
+        _, different = np.unique(reading.word_hashes + words.owners.astype(np.uint64), return_index=True)
+
+        def figures(tier: int) -> tuple[np.ndarray, ...]:
+            places = np.flatnonzero(tiers >= tier)
+            variety = hits(different[tiers[different] >= tier]) / np.maximum(hits(different), 1)
+            return hits(places), hits(places) * per_word, variety, _peak(places, words)
+
         stretched = reading.letters & (codes == np.roll(codes, 1)) & (codes == np.roll(codes, 2))
         columns = [
-            *(figure for count in counts for figure in (count, count * per_word)),
+            *(figure for tier in range(1, TIERS + 1) for figure in figures(tier)),
+            hits(insults),
+            hits(insults) * per_word,
             hits(addresses) * per_word,
             _proximity(np.flatnonzero(tiers), addresses, words.owners, block.size),
             block.count(block.mapped(str.isupper, bool)) * per_character,
@@ -130,6 +143,14 @@ def _is_punctuation(character: str) -> bool:
     return not (character.isspace() or word_kind(character))
 
 
+def _peak(places: np.ndarray, words: Words) -> np.ndarray:
+    """Per text, the most of these words that lie within ``_PEAK_WORDS`` of its words."""
+    owners, peaks = words.owners[places], np.zeros(len(words.counts), np.int64)
+    ends = np.minimum(places + _PEAK_WORDS, words.bounds[owners + 1])
+    np.maximum.at(peaks, owners, np.searchsorted(places, ends) - np.arange(len(places)))
+    return peaks
+
+
 def _proximity(offending: np.ndarray, addresses: np.ndarray, owners: np.ndarray, texts: int) -> np.ndarray:
     """Per text, 1 over the least distance in words from an offending word to a word of address, or 0."""
     closeness = np.zeros(texts)

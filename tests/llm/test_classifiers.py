@@ -88,8 +88,8 @@ def test_toxicity_features_by_hand():
     reader = FeatureReader((np.zeros(0, np.uint64), np.zeros(0, np.int8)))
     rude, empty, addressed = reader.read(pa.array(["YOU big 1diot, sooo!", "", "you"])).to_pylist()
     expected = dict.fromkeys(FEATURES, 0) | {
-        **dict.fromkeys(("tier_1_hits", "insult_hits"), 1),
-        **dict.fromkeys(("tier_1_density", "insult_density", "second_person_density"), 1 / 4),
+        **dict.fromkeys(("tier_1_hits", "tier_1_peak", "insult_hits"), 1),
+        **dict.fromkeys(("tier_1_density", "tier_1_variety", "insult_density", "second_person_density"), 1 / 4),
         **dict.fromkeys(("exclamation_rate", "lookalike_rate", "stretch_rate"), 1 / 4),
         **{"second_person_proximity": 1 / 2, "capital_rate": 3 / 20, "punctuation_rate": 2 / 20, "words": 4},
     }
@@ -97,6 +97,14 @@ def test_toxicity_features_by_hand():
     assert not any(empty) and not addressed[FEATURES.index("second_person_proximity")]
 
 
+def test_padding_hides_neither_the_variety_nor_the_peak_of_abuse():
+    reader = FeatureReader((np.zeros(0, np.uint64), np.zeros(0, np.int8)))
+    padded, after = reader.read(pa.array([f"idiot moron idiot {'la ' * 996} fool", "jerk"])).to_pylist()
+    figures = [FEATURES.index(f"tier_1_{figure}") for figure in ("hits", "density", "variety", "peak")]
+    assert [padded[figure] for figure in figures] == pytest.approx([4, 4 / 1000, 3 / 4, 3])
+    assert [after[figure] for figure in figures] == [1, 1, 1, 1]
+
+
 def test_models_without_examples_give_their_defaults(spark):
     docs, nothing = documents(spark, ODD_ROWS), documents(spark, [])
     labels = small_table(spark, ODD_LABELS, LABELS)
