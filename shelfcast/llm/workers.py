@@ -6,6 +6,9 @@ from itertools import count
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 
+# Spark tracks a shuffle as a block for every pair of a writing and a reading task.
+MAX_TASKS = 50_000
+
 
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast a value of bounded size, made of built-in types and NumPy arrays, for ``once_per_worker``."""
@@ -21,8 +24,11 @@ def once_per_worker[Built](shared: Broadcast, build: Callable[..., Built]) -> Bu
 
 
 def task_per_group(rows: DataFrame, column: str, groups: int) -> GroupedData:
-    """Group by an int column that runs from 0 to ``groups - 1``, with no two groups in one task."""
-    return rows.repartitionById(groups, column).groupBy(column)
+    """Group by an int column that runs from 0 to ``groups - 1``, with no two groups in one task.
+
+    Beyond ``MAX_TASKS`` groups, every task takes an even share of them, and holds one at a time.
+    """
+    return rows.repartitionById(min(groups, MAX_TASKS), column).groupBy(column)
 
 
 def spare_name(rows: DataFrame, stem: str = "working") -> str:

@@ -65,6 +65,12 @@ def test_odd_rows_and_common_passages(spark, options):
     assert_same_rows(cut(spark, rows, **options), brute_force(rows, 50))
 
 
+def test_shards_that_share_tasks_give_the_same_cuts(spark, monkeypatch):
+    monkeypatch.setattr("shelfcast.llm.workers.MAX_TASKS", 3)
+    rows = [(number, f"{prose(number, 12)} {prose(100 + number % 7, 20)}") for number in range(60)]
+    assert_same_rows(cut(spark, rows, shard_bytes=1_000), brute_force(rows, 50))
+
+
 def test_dense_overlaps_at_a_short_length(spark):
     chance = random.Random(5)
     rows = [(chance.randrange(60), "".join(chance.choices("ab", k=chance.randrange(40)))) for _ in range(80)]
