@@ -48,6 +48,27 @@ def with_sequences(
     return placed.withColumns({name: F.col(place)[name] for name in ("sequence_id", "offset")}).drop(number, place)
 
 
+def assembled(placed: DataFrame) -> DataFrame:
+    """Join placed token pieces into what a trainer reads: per ``sequence_id``, its ``length`` and its ``ids``.
+
+    ``documents`` lists in order each piece's ``offset``, ``length``, ``doc_id`` and ``start``, from which
+    attention masks and positions follow. A group is one sequence, so it never exceeds the capacity.
+    Pieces without a sequence and other columns are left out; no rows give no rows.
+    """
+    parts = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "start", "ids")))
+    return (
+        placed.where(F.isnotnull("sequence_id"))
+        .groupBy("sequence_id")
+        .agg(F.sum("length").alias("length"), parts.alias("parts"))
+        .select(
+            "sequence_id",
+            "length",
+            F.unhex(F.array_join(F.transform("parts", lambda part: F.hex(part["ids"])), "")).alias("ids"),
+            F.transform("parts", lambda part: part.dropFields("ids")).alias("documents"),
+        )
+    )
+
+
 def _pack_shard(rows: pa.Table, capacity: int, max_steps: int) -> pa.Table:
     rows = rows.sort_by([(name, "ascending") for name in ("length", "doc_id", "piece", "number")])
     bins = pack_sizes(rows["length"].to_pylist(), capacity, max_steps)

@@ -61,6 +61,14 @@ def test_one_document_of_each_group_stays(spark):
     assert_keeps_other_columns(result, rows)
 
 
+def test_the_same_documents_stay_without_a_broadcast(spark, without_broadcasts):
+    words = prose(2, 300).split()
+    chain = [(start, " ".join(words[start : start + 100])) for start in range(0, 200, 10)]
+    rows = [*chain, (500, prose(3, 50)), (501, prose(3, 50)), (502, prose(4, 50)), (503, None)]
+    expected = [(doc_id,) for doc_id, _, _, kept in brute_force(rows) if kept]
+    assert_same_rows(without_near_duplicates(documents(spark, rows)).select("doc_id"), expected)
+
+
 def test_no_rows(spark):
     assert without_near_duplicates(documents(spark, [])).isEmpty()
 

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from shelfcast.llm import queries
 from shelfcast.llm.bin_completion import best_fit_decreasing, fewest_bins, improve, pack_sizes
-from shelfcast.llm.packing import with_sequences
+from shelfcast.llm.packing import assembled, with_sequences
 from shelfcast.llm.tokens import token_pieces, tokenizer_file
 from shelfcast.sources.workspace import small_table
 from tests.llm.corpus import ODD_ROWS, documents, provided
@@ -103,5 +103,16 @@ def test_provided_documents_fill_the_fewest_sequences_possible(spark, small_dir)
     assert count_sequences(rows, 4096) == fewest_bins([row.length for row in rows], 4096)
 
 
+def test_assembled_sequences_give_back_every_piece_without_a_broadcast(spark, without_broadcasts):
+    pieces = token_pieces(documents(spark, ODD_ROWS), tokenizer_file(queries.VOCABULARY), 200, 1)
+    found = []
+    for _, length, ids, parts in assembled(with_sequences(pieces, 200)).collect():
+        assert [*(part.offset for part in parts), length] == [0, *accumulate(part.length for part in parts)]
+        assert len(ids) == 4 * length <= 800
+        found += [(part.doc_id, part.start, bytes(ids[4 * part.offset :][: 4 * part.length])) for part in parts]
+    assert_same_rows(found, [piece[::2] for piece in pieces_by_hand(ODD_ROWS, queries.VOCABULARY, 200)])
+
+
 def test_no_rows(spark):
-    assert with_sequences(queries.training_pieces(documents(spark, [])), 4096).isEmpty()
+    placed = with_sequences(queries.training_pieces(documents(spark, [])), 4096)
+    assert placed.isEmpty() and assembled(placed).isEmpty()
