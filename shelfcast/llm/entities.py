@@ -23,6 +23,8 @@ GIVEN_NAMES = {
 # Forms of address that announce a name; the short ones may take a full stop.
 TITLES = "Miss Herr Frau Madame Monsieur Señor Señora Господин Госпожа Κύριος Κυρία".split()
 SHORT_TITLES = "Mr Mrs Ms Dr Prof Mme Mlle Sr Sra".split()
+# The last words of English street names.
+STREET_KINDS = "Avenue Ave Boulevard Blvd Drive Lane Road Rd Street St Terrace".split()
 
 # Cased letters and digits. Scripts without case or spaces do not hide an entity that they touch.
 ALPHANUMERIC = r"\p{LC}\d"
@@ -42,6 +44,7 @@ _NUMBERS = {
     "card": _CARD,
     "ssn": r"\d{3}-\d\d-\d{4}",
     "phone": r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+[1-9](?:[ .()-]{0,2}\d){7,14}",
+    "street": rf"[1-9]\d{{0,4}}+[A-Z]? (?:\p{{Lu}}\p{{Ll}}{{1,30}}+ ){{1,3}}(?:{'|'.join(STREET_KINDS)})",
 }
 _OTHERS = {
     "ipv6": rf"{_HEXTET}:(?:(?:{_HEXTET}:){{6}}|(?:{_HEXTET}:){{1,5}}:(?:{_HEXTET}:){{0,4}}){_HEXTET}",

@@ -26,7 +26,7 @@ _REPLACEMENTS = "array<struct<kind: string, surrogate: string>>"
 def with_surrogates(docs: DataFrame, key: str, max_attempts: int = 12, name: str = "replacements") -> DataFrame:
     """Replace the entities in ``text``, and add the list of each replacement's ``kind`` and ``surrogate``.
 
-    Entities are e-mail and IP addresses, phone, card, social security and bank account numbers, access
+    Entities are street, e-mail and IP addresses, phone, card, social security and bank account numbers, access
     keys and passwords, and the people whom a text names in full or with a title. A surrogate keeps the
     format and the script, and a name its gender. The same key gives the same surrogates; whoever has it,
     or the query plan that holds its digest, can test guesses.

@@ -41,6 +41,7 @@ class Draw:
             "surname": self._surname,
             "email": self._email,
             "phone": self._phone,
+            "street": self._street,
             "card": self._card,
             "iban": self._iban,
             "ipv4": self._ipv4,
@@ -97,6 +98,12 @@ class Draw:
         """The start of the country code stays, and a North American area code does not start with 0 or 1."""
         return F.regexp_replace(self._after(r"^\+\d\d"), "^[01]", "5")
 
+    def _street(self) -> Column:
+        """The kind of street stays, and houses that share a street still do."""
+        house = F.regexp_replace(F.substring_index(self._scrambled(self.value), " ", 1), "^0", "1")
+        name = self._scrambled(F.regexp_extract(self.value, " .* ", 0), pronounceable=True)
+        return F.concat(house, name, F.substring_index(self.value, " ", -1))
+
     def _card(self) -> Column:
         """The network digit stays, and the surrogate passes Luhn's check if and only if the value does."""
         body = F.regexp_replace(self._after(r"^\d"), r"\d$", "")
