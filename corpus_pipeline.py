@@ -7,10 +7,11 @@ docstring says, and no rows give no rows.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.cli import main
 from shelfcast.llm import queries
 from shelfcast.llm.decontamination import without_leaks
 from shelfcast.llm.near_duplicates import without_near_duplicates
-from shelfcast.llm.packing import with_sequences
+from shelfcast.llm.packing import assembled, with_sequences
 from shelfcast.llm.personal_data import pseudonymised
 from shelfcast.reporting import report
 from shelfcast.sources.workspace import materialize
@@ -57,3 +58,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         docs = materialize(stage(spark, docs, sf_dir))
         report("corpus pipeline", **{name: docs.count()})
     return docs
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run the pipeline and join its pieces: one row per sequence, with its token ids and its documents' places."""
+    return assembled(run(spark, sf_dir))
+
+
+if __name__ == "__main__":
+    main(jobs={"pieces": run, "sequences": training_sequences}, about=__doc__)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.decontamination import with_leaks
+from shelfcast.llm.fingerprints import fingerprint
 from shelfcast.llm.labelled import is_held_out
 from shelfcast.llm.language import fit_languages
 from shelfcast.llm.licenses import with_notices
@@ -116,6 +117,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, data_dir))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, by which a later version can be compared with it without its text."""
+    return read_table(spark, data_dir).select("doc_id", fingerprint("text").alias("fingerprint"))
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learned from all documents that are not held out."""
     docs = read_table(spark, data_dir)
