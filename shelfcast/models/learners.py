@@ -28,16 +28,21 @@ _MAX_GROVE_TREES = 10
 _DRAWN_SHARE, _LEAF_BYTES = 1 - 1 / math.e, 500
 
 # MLlib keeps sums for every open node in every partition, so small partitions cost more than they gain.
-_PARTITION_ROWS = 500_000
+_PARTITION_ROWS, _LEAST_PARTITION_ROWS = 500_000, 50_000
 
 
-def training_partitions(rows: int) -> int:
-    """The partitions in which so many rows are trained on. They shape the model, so the cluster has no say."""
-    return math.ceil(rows / _PARTITION_ROWS)
+def training_partitions(rows: int, spread: int = 1) -> int:
+    """The partitions in which so many rows are trained on: at least ``spread``, as far as the rows fill them.
+
+    They shape the model, so the cluster has no say.
+    """
+    return max(math.ceil(rows / _PARTITION_ROWS), min(spread, math.ceil(rows / _LEAST_PARTITION_ROWS)))
 
 
 @contextmanager
-def training_table(rows: DataFrame, encoding: FeatureEncoding, keys: Sequence[str]) -> Iterator[DataFrame]:
+def training_table(
+    rows: DataFrame, encoding: FeatureEncoding, keys: Sequence[str], spread: int = 1
+) -> Iterator[DataFrame]:
     """Labels and feature vectors, cached for the many passes of training.
 
     MLlib draws its bootstrap by row position. Rows are placed and ordered by their unique keys, so
@@ -46,8 +51,8 @@ def training_table(rows: DataFrame, encoding: FeatureEncoding, keys: Sequence[st
     size = rows.count()
     if not size:
         raise ValueError("There are no rows to train on.")
-    vectors = encoding.transform(rows).repartition(training_partitions(size), *keys).sortWithinPartitions(*keys)
-    table = vectors.select(LABEL, VECTOR).persist()
+    vectors = encoding.transform(rows).repartition(training_partitions(size, spread), *keys)
+    table = vectors.sortWithinPartitions(*keys).select(LABEL, VECTOR).persist()
     try:
         table.count()
         yield table
@@ -59,11 +64,12 @@ class Learner(ABC):
     """The settings of one kind of tree model."""
 
     fineness: ClassVar[int] = 1
+    spread: ClassVar[int] = 1
 
     def fit(self, train: DataFrame, features: FeatureSet, keys: Sequence[str] = DAY_KEYS) -> TreeModel:
         """Learn the encoding and the trees from the given rows, which ``keys`` identify."""
         encoding = FeatureEncoding.fit(train, features, self.fineness)
-        with training_table(train, encoding, keys) as table:
+        with training_table(train, encoding, keys, self.spread) as table:
             return TreeModel(encoding, self.grow(table))
 
     @abstractmethod
@@ -146,9 +152,10 @@ class Boosting(Learner):
     """Gradient-boosted trees under squared error.
 
     MLlib grows trees level by level, so ``max_leaves`` becomes the depth whose full tree comes
-    closest to it.
+    closest to it. Each tree waits for the one before it, so only the rows can be spread over cores.
     """
 
+    spread: ClassVar[int] = 8
     rounds: int = 50
     max_depth: int = MAX_DEPTH
     max_leaves: int = 20
@@ -211,7 +218,10 @@ def fit_with_early_stopping(
     """
     encoding = FeatureEncoding.fit(train, features)
     members, errors = [], []
-    with training_table(train, encoding, keys) as table, training_table(validation, encoding, keys) as held_out:
+    with (
+        training_table(train, encoding, keys, learner.spread) as table,
+        training_table(validation, encoding, keys, learner.spread) as held_out,
+    ):
         while len(errors) < min(learner.rounds, best_round(errors, patience) + patience):
             members = replace(learner, rounds=min(2 * len(errors) or 5 * patience, learner.rounds)).grow(table)
             errors = list(map(math.sqrt, members[0].regressor.evaluateEachIteration(held_out, "squared")))
