@@ -2,7 +2,6 @@
 
 import os
 from collections.abc import Iterable, Iterator
-from itertools import batched, filterfalse, pairwise
 from operator import itemgetter
 from pathlib import Path
 
@@ -16,7 +15,7 @@ from tokenizers import Tokenizer
 
 from shelfcast.llm.arrays import offsets
 from shelfcast.llm.texts import in_blocks, whole_text
-from shelfcast.llm.workers import once_per_worker, share
+from shelfcast.llm.workers import give_back_memory, once_per_worker, share
 
 _ID = np.dtype("<u4")
 _PIECES = pa.schema(
@@ -24,8 +23,9 @@ _PIECES = pa.schema(
 )
 _BLOCK_BYTES = 4 << 20
 _WORDS_AT_ONCE = 500
-_MEMO_BYTES = 96 << 20
-_MEMO_ENTRY_BYTES = 140
+# About half a million words with their ids. Every Python worker keeps a memo, also while it is idle.
+_MEMO_BYTES = 32 << 20
+_MEMO = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 _SPACING_PROBE = pa.array(["It's  two\twords,\n\n 12 naïve ones ."])
 
 
@@ -52,6 +52,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     ending, piece_bytes = np.array(end_id, _ID).tobytes(), capacity * _ID.itemsize
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        give_back_memory()
         encoder = once_per_worker(shared, encoder_type)
         for batch in in_blocks(batches, _BLOCK_BYTES):
             rows = []
@@ -61,6 +62,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
                     part = ids[at : at + piece_bytes]
                     rows.append((doc_id, piece, piece * capacity, len(part) // _ID.itemsize, part))
             yield pa.record_batch(list(map(list, zip(*rows))), schema=_PIECES)
+            give_back_memory()
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     return texts.mapInArrow(cut, from_arrow_schema(_PIECES))
@@ -80,28 +82,41 @@ class _Encoder:
 
 
 class _WordEncoder(_Encoder):
-    """Encodes each different word once. A full memo forgets its newest words, which are the rarest on average."""
+    """Encodes each different word once. A full memo takes no more words; late ones are the rarest on average.
+
+    The memo is an Arrow table, because Python objects would take several times the room of the words.
+    """
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        self.memo, self.memo_bytes = {}, 0
+        self.memo = _MEMO.empty_table()
+
+    @property
+    def memo_bytes(self) -> int:
+        return self.memo.nbytes
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().cast(pa.binary()).dictionary_encode()
-        different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        for new in batched(list(filterfalse(self.memo.__contains__, different)), _WORDS_AT_ONCE):
-            self._remember(new)
-        ids = pa.array(list(map(self.memo.__getitem__, different)), pa.binary()).take(words.indices)
-        while self.memo_bytes > _MEMO_BYTES:
-            self.memo_bytes -= sum(map(len, self.memo.popitem())) + _MEMO_ENTRY_BYTES
+        known = self.memo.filter(pc.is_in(self.memo["word"], words.dictionary))
+        unknown = words.dictionary.filter(pc.invert(pc.is_in(words.dictionary, known["word"])))
+        parts = (self._encode_words(unknown[at : at + _WORDS_AT_ONCE]) for at in range(0, len(unknown), _WORDS_AT_ONCE))
+        new = pa.Table.from_batches(parts, _MEMO)
+        self._remember(new)
+        both = pa.concat_tables([known, new])
+        ids = both["ids"].combine_chunks().take(pc.index_in(words.dictionary, both["word"]).take(words.indices))
         return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
 
-    def _remember(self, words: tuple[bytes, ...]) -> None:
-        decoded = list(map(bytes.decode, words))
+    def _encode_words(self, words: pa.Array) -> pa.RecordBatch:
+        decoded = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
         found = self.tokenizer.encode(" ".join(decoded), add_special_tokens=False)
-        ids = np.array(found.ids, _ID).tobytes()
         word_starts = offsets(np.fromiter(map(len, decoded), np.int64) + 1)
         bounds = np.searchsorted(np.fromiter(map(itemgetter(0), found.offsets), np.int64), word_starts) * _ID.itemsize
-        self.memo.update(zip(words, (ids[start:end] for start, end in pairwise(bounds.tolist()))))
-        self.memo_bytes += len(ids) + sum(map(len, words)) + _MEMO_ENTRY_BYTES * len(words)
+        buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(np.array(found.ids, _ID))]
+        return pa.record_batch([words, pa.Array.from_buffers(pa.binary(), len(words), buffers)], schema=_MEMO)
+
+    def _remember(self, new: pa.Table) -> None:
+        parts = new.to_batches()
+        fitting = np.searchsorted(np.cumsum([part.nbytes for part in parts]), _MEMO_BYTES - self.memo_bytes, "right")
+        if fitting:
+            self.memo = pa.Table.from_batches([*self.memo.to_batches(), pa.concat_batches(parts[:fitting])])

@@ -1,8 +1,11 @@
 """Plumbing that several operators need: values shared with Python workers, numbered groups, spare names."""
 
+import ctypes
+import sys
 from collections.abc import Callable
 from itertools import count
 
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 
@@ -23,6 +26,13 @@ def once_per_worker[Built](shared: Broadcast, build: Callable[..., Built]) -> Bu
     return slot["built"]
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system. Allocators would keep it while the worker idles or runs other stages."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def task_per_group(rows: DataFrame, column: str, groups: int) -> GroupedData:
     """Group by an int column that runs from 0 to ``groups - 1``, with no two groups in one task.
 

@@ -1,18 +1,22 @@
 """Token pieces against the tokenizer itself, and packings against exhaustive search."""
 
+import gc
 import random
+import tracemalloc
 import zlib
 from collections import defaultdict
 from functools import cache
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from shelfcast.llm import queries
+from shelfcast.llm import queries, tokens
 from shelfcast.llm.bin_completion import best_fit_decreasing, fewest_bins, improve, pack_sizes
 from shelfcast.llm.packing import assembled, with_sequences
 from shelfcast.llm.tokens import token_pieces, tokenizer_file
@@ -116,3 +120,19 @@ def test_assembled_sequences_give_back_every_piece_without_a_broadcast(spark, wi
 def test_no_rows(spark):
     placed = with_sequences(queries.training_pieces(documents(spark, [])), 4096)
     assert placed.isEmpty() and assembled(placed).isEmpty()
+
+
+def test_remembered_words_take_little_memory_and_a_full_memo_changes_no_id(monkeypatch):
+    monkeypatch.setattr(tokens, "_MEMO_BYTES", 400_000)
+    definition = Path(tokenizer_file("word_bpe_49k.json")).read_text(encoding="utf-8")
+    # Made-up words, all different.
+    texts = pa.array([" ".join(f"é{number}" for number in range(first, 20_000, 4)) for first in range(4)])
+    encoder, expected = tokens._WordEncoder(definition), tokens._Encoder(definition).encode(texts)
+    assert encoder.encode(pa.array(["", " "])) == [b"", b""]
+    tracemalloc.start()
+    same = [encoder.encode(texts) == expected for _ in range(2)]
+    gc.collect()
+    kept, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert all(same) and kept < 100_000
+    assert encoder.memo_bytes <= 400_000 and 8_000 < len(encoder.memo) < 20_000
