@@ -52,3 +52,13 @@ def test_a_binned_forest_grows_the_tree_of_mllib_on_the_same_draws_and_can_be_sa
     loaded = TreeModel.load(spark, f"{tmp_path}/model")
     np.testing.assert_allclose(in_order(loaded.predict(daily)), in_order(expected.predict(daily)))
     assert loaded.importances() == pytest.approx(expected.importances())
+
+
+def test_a_forest_too_large_for_one_machine_predicts_every_row(daily, enlarge, monkeypatch):
+    monkeypatch.setattr("shelfcast.models.learners._LEAF_BYTES", 10**12)
+    monkeypatch.setattr("shelfcast.models.binned_forest._TOP_LEVELS", 2)
+    rows = daily.withColumn(LABEL, F.when(F.col("size") == 6, 1000.0).otherwise(F.col(LABEL)))
+    forest, train = Forest(trees=2, max_depth=30, min_split=2, min_leaf=1), rows.where("store_id < 2000")
+    found = in_order(forest.fit_predict(train, rows, FEATURES))
+    enlarge()
+    np.testing.assert_allclose(found, in_order(forest.fit(train, FEATURES).predict(rows)))
