@@ -54,6 +54,15 @@ def test_a_binned_forest_grows_the_tree_of_mllib_on_the_same_draws_and_can_be_sa
     assert loaded.importances() == pytest.approx(expected.importances())
 
 
+def test_subtrees_finished_in_tasks_equal_those_grown_from_sums(daily, enlarge, monkeypatch):
+    enlarge()
+    forest = Forest(trees=2, max_depth=5, features_per_split="sqrt")
+    expected = in_order(forest.fit(daily, FEATURES).predict(daily))
+    for name, value in {"_TOP_LEVELS": 1, "_SUBTREE_DRAWS": 900, "_GROUP_DRAWS": 700}.items():
+        monkeypatch.setattr(f"shelfcast.models.binned_forest.{name}", value)
+    np.testing.assert_allclose(in_order(forest.fit(daily.repartition(5), FEATURES).predict(daily)), expected)
+
+
 def test_a_forest_too_large_for_one_machine_predicts_every_row(daily, enlarge, monkeypatch):
     monkeypatch.setattr("shelfcast.models.learners._LEAF_BYTES", 10**12)
     monkeypatch.setattr("shelfcast.models.binned_forest._TOP_LEVELS", 2)
