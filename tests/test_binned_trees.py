@@ -81,3 +81,13 @@ def test_binned_trees_without_draws_equal_those_of_mllib(daily, enlarge, monkeyp
     model = learner.fit(daily, FEATURES)
     assert isinstance(model.members[0].regressor, ArrayTrees)
     np.testing.assert_allclose(in_order(model.predict(daily)), expected)
+
+
+def test_early_stopping_on_binned_rows_grows_nothing_beyond_its_patience(daily, enlarge):
+    train, validation = daily.where("store_id < 2000"), daily.where("store_id >= 2000").withColumn(LABEL, F.lit(37.0))
+    learner = Boosting(rounds=50, max_leaves=2, feature_share=1.0)
+    expected = fit_with_early_stopping(learner, train, validation, FEATURES, DAY_KEYS, 2)
+    enlarge()
+    found = fit_with_early_stopping(learner, train, validation, FEATURES, DAY_KEYS, 2)
+    assert found.best_round == expected.best_round
+    assert found.errors == pytest.approx(expected.errors[: expected.best_round + 2])
