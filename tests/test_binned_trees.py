@@ -73,7 +73,7 @@ def test_a_forest_too_large_for_one_machine_predicts_every_row(daily, enlarge, m
     np.testing.assert_allclose(found, in_order(forest.fit(train, FEATURES).predict(rows)))
 
 
-@pytest.mark.parametrize("learner", [Boosting(rounds=3, max_leaves=8, feature_share=1.0)], ids=repr)
+@pytest.mark.parametrize("learner", [SingleTree(2), Boosting(rounds=3, max_leaves=8, feature_share=1.0)], ids=repr)
 def test_binned_trees_without_draws_equal_those_of_mllib(daily, enlarge, monkeypatch, learner):
     monkeypatch.setattr("shelfcast.models.binned_boosting._ROUNDS_PER_SAVE", 2)
     expected = in_order(learner.fit(daily, FEATURES).predict(daily))
