@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from shelfcast.models.kernels.seasonal import trend_and_seasons
+from shelfcast.models.kernels.seasonal import in_settings, trend_and_seasons
 from shelfcast.models.per_series import SeriesModel
 
 MODES = ("additive", "multiplicative")
@@ -36,8 +36,12 @@ ALL_SETTINGS = {
 def every_setting() -> SeriesModel:
     """A model that returns the prediction of each of ``ALL_SETTINGS``, or the mean where that one fails."""
     models = {name: setting.model() for name, setting in ALL_SETTINGS.items()}
+    switches = [(mode == "additive", weekly, yearly) for mode, weekly, yearly in ALL_SETTINGS.values()]
 
     def fit_all(days: np.ndarray, quantities: np.ndarray, wanted: np.ndarray) -> dict[str, np.ndarray]:
+        with suppress(ValueError):
+            together = in_settings(days, quantities, wanted, switches)["prediction"]
+            return dict(zip(models, np.asarray_chkfinite(together)))
         predictions = dict.fromkeys(models, np.full(len(wanted), quantities.mean()))
         for name, model in models.items():
             with suppress(ValueError):

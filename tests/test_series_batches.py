@@ -17,3 +17,11 @@ def test_series_stay_whole_across_batches():
     parts = list(runs.whole_runs(rows.to_batches(2), ["item", "store"]))
     assert [end - start for _, bounds in parts for start, end in pairwise(bounds)] == [1, 4, 1, 1]
     assert pa.Table.from_batches([batch for batch, _ in parts]) == rows
+
+
+def test_all_seasonal_settings_are_fitted_together_as_they_are_alone(monkeypatch):
+    alone = {name: one.model()(DAYS, QUANTITIES, DAYS + 30) for name, one in seasonality.ALL_SETTINGS.items()}
+    monkeypatch.setattr(seasonality, "trend_and_seasons", lambda *_, **__: None)
+    together = seasonality.every_setting()(DAYS, QUANTITIES, DAYS + 30)
+    for name, expected in alone.items():
+        np.testing.assert_allclose(together[name], expected["prediction"])
