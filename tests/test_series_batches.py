@@ -25,3 +25,8 @@ def test_all_seasonal_settings_are_fitted_together_as_they_are_alone(monkeypatch
     together = seasonality.every_setting()(DAYS, QUANTITIES, DAYS + 30)
     for name, expected in alone.items():
         np.testing.assert_allclose(together[name], expected["prediction"])
+
+
+def test_packed_windows_keep_their_order_and_gaps(spark):
+    [block] = sequence._packed(spark.range(2, numPartitions=1).selectExpr("array(id / 2, NULL) AS window")).collect()
+    np.testing.assert_array_equal(np.frombuffer(block.windows), [0, np.nan, 0.5, np.nan])
