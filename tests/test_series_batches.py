@@ -27,6 +27,18 @@ def test_all_seasonal_settings_are_fitted_together_as_they_are_alone(monkeypatch
         np.testing.assert_allclose(together[name], expected["prediction"])
 
 
+def test_sarima_crosses_gaps_as_if_day_by_day():
+    observed, start = dict(zip((DAYS - DAYS[0] + 7).tolist(), QUANTITIES)), np.arange(7.0)
+    ar, ma, seasonal_ma = sarima._CANDIDATES.T
+    levels, deviation, errors = np.outer(start, np.ones(len(ar))), 0.0, 0.0
+    for step in range(max(observed) + 1):
+        surprise = observed[step] - levels[step % 7] - deviation if step in observed else 0.0
+        errors = errors + surprise**2
+        levels[step % 7] += (1 + seasonal_ma) * (deviation + surprise)
+        deviation = ar * (deviation + surprise) + ma * surprise
+    np.testing.assert_allclose(sarima._squared_errors(observed, start), errors)
+
+
 def test_packed_windows_keep_their_order_and_gaps(spark):
     [block] = sequence._packed(spark.range(2, numPartitions=1).selectExpr("array(id / 2, NULL) AS window")).collect()
     np.testing.assert_array_equal(np.frombuffer(block.windows), [0, np.nan, 0.5, np.nan])
