@@ -169,3 +169,11 @@ def test_a_folder_of_csv_exports_serves_as_input(spark, tmp_path):
     expected = [("offline", 0, DAY, "00000047e007", 4, 1.5, None, None), ("online", 5, DAY, "b", 4, 2.0, None, None)]
     assert_same_rows(data.history, expected)
     assert_same_rows(data.stores, [(4, "Mini", "Ash, North", None)])
+
+
+def test_a_loaded_export_is_not_parsed_again(spark, tmp_path):
+    for name in ("offline_sales", "online_sales"):
+        (tmp_path / f"{name}.csv").write_text(f"{HEADER}\n0,2024-01-02,a,2,3,6,1\n1,2024-01-02,a,x,3,6,1\n")
+    loaded = load_sales_tables(spark, str(tmp_path))
+    assert not any(path.endswith(".csv") for path in loaded.inputFiles())
+    assert_same_rows(loaded.select("line_id", "date", "quantity"), [(0, DAY, 2.0)] * 2)
