@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from shelfcast.operators.joins import sift
 from shelfcast.sources.files import matching_paths, write_text
 from shelfcast.sources.versions import publish, published_versions, version_number
 
@@ -50,14 +51,21 @@ class KeyedTable:
                 write_text(self.spark, f"{folder}/{_SNAPSHOT}")
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        """The rows now in force, in the given parts or in all. A part written only once needs no shuffle."""
+        """The rows now in force, in the given parts or in all. Only rows that may have changed are shuffled."""
         chosen = [folders for part, folders in self._live_folders().items() if parts is None or part in parts]
         settled = self._scan([folders[0] for folders in chosen if len(folders) == 1]).select(*self.schema.names)
-        if changed := [folder for folders in chosen if len(folders) > 1 for folder in folders]:
+        if changed := [folders for folders in chosen if len(folders) > 1]:
+            later = self._scan([folder for folders in changed for folder in folders[1:]])
+            touched, untouched = sift(self._scan([folders[0] for folders in changed]), later, self.keys)
             newest = [F.max_by(name, _VERSION).alias(name) for name in self.schema.names if name not in self.keys]
-            return settled.unionByName(self._scan(changed).groupBy(*self.keys).agg(*newest))
+            resolved = touched.unionByName(later).groupBy(*self.keys).agg(*newest)
+            return settled.unionByName(untouched.drop(_VERSION)).unionByName(resolved)
         return settled
 
+    def parts(self) -> set[str]:
+        """The parts that hold rows."""
+        return set(self._live_folders())
+
     def parts_of(self, rows: DataFrame) -> set[str]:
         """The parts that rows with the table's keys belong to."""
         return {part for [part] in rows.select(self.part).distinct().collect()}
@@ -68,7 +76,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         filed = rows.withColumns({_VERSION: F.lit(version_number(folder)), _PART: self.part})
-        filed.write.partitionBy(_PART).parquet(folder)
+        filed.write.partitionBy(_PART).parquet(folder, compression="zstd")
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         versioned = StructType([*self.schema, StructField(_VERSION, IntegerType())])
