@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 
 from shelfcast.conventions import DAY_KEYS
 from shelfcast.functions.dates import month_start, year_month
-from shelfcast.functions.numbers import row_count, total
-from shelfcast.operators.joins import keep_matches
+from shelfcast.functions.numbers import total
+from shelfcast.operators.joins import keep_matches, sift
 from shelfcast.operators.quantiles import aggregate_with_median
 from shelfcast.operators.rollups import keyed_rows
 from shelfcast.sources.files import exists, matching_paths, read_text, write_text
@@ -23,8 +23,8 @@ _LAST_LINES, _MERGED = "last_lines.json", "_MERGED"
 class DailySalesTable:
     """Daily quantities and exact median prices that always equal a rebuild from all deliveries.
 
-    A median cannot be updated from itself. So each delivery is also kept as tallies per day and
-    price, partitioned by month, and a merge recomputes the days that it touches from the tallies
+    A median cannot be updated from itself. So each delivery is also kept as tallies of its
+    sales, partitioned by month, and a merge recomputes the days that it touches from the tallies
     of their months. That makes a merge safe to repeat, whether or not it finished the first time.
     """
 
@@ -59,7 +59,8 @@ class DailySalesTable:
         kept = [self._month_folders(folder) for folder in published_versions(self.spark, f"{self.location}/tallies/*")]
         tallies = self._read_tallies([months[month] for months in kept for month in own if month in months])
         if len(kept) > 1:
-            tallies = keep_matches(tallies, self._read_tallies(list(own.values())), DAY_KEYS)
+            delivered = self._read_tallies(list(own.values()))
+            tallies = keep_matches(sift(tallies, delivered, DAY_KEYS)[0], delivered, DAY_KEYS)
         totals = (
             total("quantity").alias("quantity"),
             F.min("delivery").alias("first_delivery"),
@@ -93,14 +94,11 @@ class DailySalesTable:
         location = f"{self.location}/tallies/{delivery}"
         if kept := latest_version(self.spark, location):
             return kept
-        tallies = (
-            keyed_rows(sales)
-            .groupBy(*DAY_KEYS, "price_base")
-            .agg(F.sum("quantity").alias("quantity"), row_count().alias("sales"))
-            .withColumns({"delivery": F.lit(delivery), "month": month_start("date")})
-        )
+        # Most days have one sale per price, so counting equal ones here would cost a shuffle and save little.
+        marks = {"sales": F.lit(1).cast("bigint"), "delivery": F.lit(delivery), "month": month_start("date")}
+        tallies = keyed_rows(sales).select(*DAY_KEYS, "price_base", "quantity").withColumns(marks)
         with publish(self.spark, location) as folder:
-            tallies.write.partitionBy("month").parquet(folder)
+            tallies.write.partitionBy("month").parquet(folder, compression="zstd")
         return folder
 
     def _month_folders(self, version: str) -> dict[str, str]:

@@ -7,6 +7,13 @@ from shelfcast.sources.keyed_table import KeyedTable
 from tests.support import assert_same_rows
 
 
+def test_sifting_loses_no_row_and_no_match(spark):
+    rows = spark.range(5_000).selectExpr("nullif(id, 0) AS key")
+    possible, others = sift(rows, rows.where("key IS NULL OR key < 10"), ["key"])
+    assert_same_rows(possible, [(key,) for key in (None, *range(1, 10))])
+    assert others.count() == 4_990
+
+
 def test_a_table_knows_its_parts_and_reads_late_changes(spark, tmp_path):
     rows = spark.range(6, numPartitions=1).selectExpr("id AS key", "0 AS value")
     table = KeyedTable(spark, str(tmp_path), rows.schema, ["key"], F.expr("key DIV 2"))
