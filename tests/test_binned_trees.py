@@ -91,3 +91,16 @@ def test_early_stopping_on_binned_rows_grows_nothing_beyond_its_patience(daily,
     found = fit_with_early_stopping(learner, train, validation, FEATURES, DAY_KEYS, 2)
     assert found.best_round == expected.best_round
     assert found.errors == pytest.approx(expected.errors[: expected.best_round + 2])
+
+
+def test_all_groves_are_scored_in_one_call_and_also_on_a_stream(spark, daily, enlarge, tmp_path):
+    enlarge()
+    model = Forest(trees=3, max_depth=2).fit(daily, FEATURES)
+    plan = model.predict(daily)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("add_up(") == 1 and "UDF(" not in plan
+    groves = [in_order(replace(model, members=[member]).predict(daily)) for member in model.members]
+    daily.write.parquet(f"{tmp_path}/rows")
+    stream = model.predict(spark.readStream.schema(daily.schema).parquet(f"{tmp_path}/rows")).writeStream
+    stream = stream.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/progress")
+    stream.start(f"{tmp_path}/scored", "parquet").awaitTermination()
+    np.testing.assert_array_equal(in_order(spark.read.parquet(f"{tmp_path}/scored")), sum(groves))
