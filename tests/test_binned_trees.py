@@ -8,6 +8,7 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from shelfcast.conventions import DAY_KEYS
+from shelfcast.models import binned_boosting
 from shelfcast.models.encoding import LABEL, FeatureSet
 from shelfcast.models.kernels.tree_walk import bootstrap_draws
 from shelfcast.models.learners import Boosting, Forest, SingleTree, fit_with_early_stopping
@@ -104,3 +105,17 @@ def test_all_groves_are_scored_in_one_call_and_also_on_a_stream(spark, daily, en
     stream = stream.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/progress")
     stream.start(f"{tmp_path}/scored", "parquet").awaitTermination()
     np.testing.assert_array_equal(in_order(spark.read.parquet(f"{tmp_path}/scored")), sum(groves))
+
+
+def test_boosting_passes_over_distinct_rows_in_few_tasks_also_after_saving_them(daily, enlarge, monkeypatch):
+    enlarge()
+    passes, sum_residuals = [], binned_boosting._sum_residuals
+
+    def watched(blocks, *others):
+        passes.append((blocks.getNumPartitions(), blocks.map(lambda block: len(block[2])).sum()))
+        return sum_residuals(blocks, *others)
+
+    monkeypatch.setattr(binned_boosting, "_ROUNDS_PER_SAVE", 1)
+    monkeypatch.setattr(binned_boosting, "_sum_residuals", watched)
+    Boosting(rounds=2, max_leaves=2).fit(daily, FeatureSet(numbers=("size",)))
+    assert passes == [(1, 7), (1, 7)]
