@@ -8,8 +8,8 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from shelfcast.conventions import DAY_KEYS
-from shelfcast.models import binned_boosting
-from shelfcast.models.encoding import LABEL, FeatureSet
+from shelfcast.models import binned_boosting, learners
+from shelfcast.models.encoding import LABEL, FeatureEncoding, FeatureSet
 from shelfcast.models.kernels.tree_walk import bootstrap_draws
 from shelfcast.models.learners import Boosting, Forest, SingleTree, fit_with_early_stopping
 from shelfcast.models.trees import ArrayTrees, Member, TreeModel
@@ -119,3 +119,16 @@ def test_boosting_passes_over_distinct_rows_in_few_tasks_also_after_saving_them(
     monkeypatch.setattr(binned_boosting, "_sum_residuals", watched)
     Boosting(rounds=2, max_leaves=2).fit(daily, FeatureSet(numbers=("size",)))
     assert passes == [(1, 7), (1, 7)]
+
+
+def test_forests_cut_from_the_largest_equal_those_grown_alone(daily, enlarge, monkeypatch):
+    enlarge()
+    monkeypatch.setattr("shelfcast.models.binned_forest._TOP_LEVELS", 2)
+    forests = [Forest(*point, features_per_split="sqrt") for point in ((3, 3, 5), (2, 7, 5), (2, 7, 200))]
+    with learners.training_table(daily, FeatureEncoding.fit(daily, FEATURES), DAY_KEYS) as table:
+        grow = learners.shared_growth(forests, table)
+        for forest in forests:
+            for cut, alone in zip(grow(forest), forest.grow(table), strict=True):
+                assert cut.weight == alone.weight and cut.shares() == pytest.approx(alone.shares())
+                for found, expected in zip(*cut.regressor.trees, *alone.regressor.trees, strict=True):
+                    np.testing.assert_allclose(found, expected)
