@@ -1,6 +1,8 @@
 """Trees on tables that count as large, against MLlib and against each other. The sales are made up."""
 
 from dataclasses import replace
+from itertools import product
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -13,6 +15,7 @@ from shelfcast.models.encoding import LABEL, FeatureEncoding, FeatureSet
 from shelfcast.models.kernels.tree_walk import bootstrap_draws
 from shelfcast.models.learners import Boosting, Forest, SingleTree, fit_with_early_stopping
 from shelfcast.models.trees import ArrayTrees, Member, TreeModel
+from shelfcast.models.tuning import search_forests
 from shelfcast.sources.workspace import materialize
 
 FEATURES = FeatureSet(("item_id",), ("price_base", "size"))
@@ -132,3 +135,12 @@ def test_forests_cut_from_the_largest_equal_those_grown_alone(daily, enlarge, mo
                 assert cut.weight == alone.weight and cut.shares() == pytest.approx(alone.shares())
                 for found, expected in zip(*cut.regressor.trees, *alone.regressor.trees, strict=True):
                     np.testing.assert_allclose(found, expected)
+
+
+def test_a_search_grows_one_forest_per_fold(daily, enlarge, monkeypatch):
+    enlarge()
+    monkeypatch.setattr(learners, "grow_trees", Mock(wraps=learners.grow_trees))
+    grid = [Forest(*point) for point in product((2, 3), (2, 3), (5, 1_000))]
+    search = search_forests(grid, daily, FEATURES, folds=2, seed=5)
+    assert list(search.scores) == grid and (search.best.max_depth, search.best.min_split) == (3, 5)
+    assert learners.grow_trees.call_count == 2 + 1
