@@ -1,5 +1,6 @@
 """Statistics and features of item-and-store series."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -18,6 +19,8 @@ ROLLING_DAYS = (7, 30)
 RECENT_SALES = (*(f"lag_{days}" for days in LAG_DAYS), *(f"mean_{days}" for days in ROLLING_DAYS))
 PRIOR_SALES = (*(f"prior_{days}" for days in ROLLING_DAYS), "prior_all")
 
+_SHORTEST_MONTH = 28
+
 STATISTICS = ("qty_mean", "qty_std", "qty_max", "price_mean", "price_std")
 _DEVIATIONS = ("qty_std", "price_std")
 
@@ -96,14 +99,26 @@ def with_prior_sales(rows: DataFrame, daily: DataFrame) -> DataFrame:
     """Add the ``PRIOR_SALES``: the series' mean daily quantity in the last, and in all, days before the row's month.
 
     They are null without such days. Each series and month is worked out once, however many rows ask.
+    Recent days are grouped under the months that look back on them, so no window slides over the days.
     """
     months = keyed_rows(rows).select(*SERIES, month_start("date").alias("date")).distinct()
-    timeline = months.withColumn("month_start", F.col("date")).unionByName(
+    timeline = months.withColumn("is_asked", F.lit(True)).unionByName(
         daily.select(*DAY_KEYS, "quantity"), allowMissingColumns=True
     )
-    spans = (*ROLLING_DAYS, Window.unboundedFollowing)
-    means = (F.avg("quantity").over(_days_back(days, 1)).alias(name) for name, days in zip(PRIOR_SALES, spans))
-    priors = timeline.select(*SERIES, "month_start", *means).dropna(subset="month_start")
+    in_order = Window.partitionBy(*SERIES).orderBy("date", F.asc_nulls_last("is_asked"))
+    so_far = F.avg("quantity").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    later = F.sequence(F.lit(1), F.lit(math.ceil(max(ROLLING_DAYS) / _SHORTEST_MONTH)))
+    is_asked, age = F.col("is_asked"), F.datediff("month_start", "date")
+    recent = (F.avg(F.when(age <= days, F.col("quantity"))).alias(f"prior_{days}") for days in ROLLING_DAYS)
+    priors = (
+        timeline.withColumn("prior_all", F.when(is_asked, so_far))
+        .withColumn("ahead", F.explode(F.when(is_asked, F.lit([0])).otherwise(later)))
+        .withColumn("month_start", F.add_months(month_start("date"), "ahead"))
+        .where(age <= max(ROLLING_DAYS))
+        .groupBy(*SERIES, "month_start")
+        .agg(*recent, F.max("prior_all").alias("prior_all"))
+        .where(F.isnotnull("prior_all"))
+    )
     dated = rows.withColumn("month_start", month_start("date"))
     return lookup(dated, priors, [*SERIES, "month_start"]).drop("month_start")
 
