@@ -10,11 +10,11 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from shelfcast.conventions import DAY_KEYS
-from shelfcast.models import binned_boosting, learners
+from shelfcast.models import binned_boosting, binned_forest, learners, tuning
 from shelfcast.models.encoding import LABEL, FeatureEncoding, FeatureSet
 from shelfcast.models.kernels.tree_walk import bootstrap_draws
 from shelfcast.models.learners import Boosting, Forest, SingleTree, fit_with_early_stopping
-from shelfcast.models.trees import ArrayTrees, Member, TreeModel
+from shelfcast.models.trees import ArrayTrees, Member, TreeModel, with_predictions
 from shelfcast.models.tuning import search_forests
 from shelfcast.sources.workspace import materialize
 
@@ -144,3 +144,27 @@ def test_a_search_grows_one_forest_per_fold(daily, enlarge, monkeypatch):
     search = search_forests(grid, daily, FEATURES, folds=2, seed=5)
     assert list(search.scores) == grid and (search.best.max_depth, search.best.min_split) == (3, 5)
     assert learners.grow_trees.call_count == 2 + 1
+
+
+def test_a_deep_tree_takes_no_further_pass_once_its_nodes_fit_a_task(daily, enlarge, monkeypatch):
+    enlarge()
+    monkeypatch.setattr(binned_forest, "_sum_rows", Mock(wraps=binned_forest._sum_rows))
+    forest = Forest(trees=2, max_depth=11, features_per_split="sqrt")
+    found = in_order(forest.fit(daily, FEATURES).predict(daily))
+    assert binned_forest._sum_rows.call_count == 1
+    monkeypatch.setattr(binned_forest, "_TOP_LEVELS", 11)
+    np.testing.assert_allclose(found, in_order(forest.fit_predict(daily, daily, FEATURES)))
+
+
+def test_a_fold_scores_all_cut_forests_in_one_pass_as_each_would_alone(daily, enlarge, monkeypatch):
+    enlarge()
+    monkeypatch.setattr(tuning, "with_predictions", Mock(wraps=with_predictions))
+    search_forests([Forest(*point) for point in product((2, 12), (1, 4), (5, 400))], daily, FEATURES, folds=2, seed=5)
+    assert tuning.with_predictions.call_count == 2
+    rows, encoding, ensembles = tuning.with_predictions.call_args.args
+    alone = {
+        f"{name}_alone": [Member(ArrayTrees(grove.trees, grove.shares), weight) for grove, weight in members]
+        for name, members in ensembles.items()
+    }
+    scored = with_predictions(rows, encoding, ensembles | alone).toArrow()
+    assert len(ensembles) == 8 and all(scored[name].equals(scored[f"{name}_alone"]) for name in ensembles)
