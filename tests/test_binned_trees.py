@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.conventions import DAY_KEYS
 from shelfcast.models import binned_boosting, binned_forest, learners, tuning
+from shelfcast.models.binned_rows import BinnedRows
 from shelfcast.models.encoding import LABEL, FeatureEncoding, FeatureSet
 from shelfcast.models.kernels.tree_walk import bootstrap_draws
-from shelfcast.models.learners import Boosting, Forest, SingleTree, fit_with_early_stopping
+from shelfcast.models.learners import Boosting, Forest, SingleTree, TrainingSet, fit_with_early_stopping
 from shelfcast.models.trees import ArrayTrees, Member, TreeModel, with_predictions
 from shelfcast.models.tuning import search_forests
+from shelfcast.plans import model_selection
 from shelfcast.sources.workspace import materialize
 
 FEATURES = FeatureSet(("item_id",), ("price_base", "size"))
@@ -168,3 +170,23 @@ def test_a_fold_scores_all_cut_forests_in_one_pass_as_each_would_alone(daily, en
     }
     scored = with_predictions(rows, encoding, ensembles | alone).toArrow()
     assert len(ensembles) == 8 and all(scored[name].equals(scored[f"{name}_alone"]) for name in ensembles)
+
+
+@pytest.mark.parametrize("forest", [Forest(3, 4, 400, 90, "1"), Forest(1, 0)], ids=repr)
+def test_few_kept_features_take_one_pass_and_give_the_trees_of_a_new_fit(daily, enlarge, monkeypatch, forest):
+    enlarge()
+    monkeypatch.setattr(binned_forest, "_sum_rows", Mock(wraps=binned_forest._sum_rows))
+    found = TrainingSet.prepare(daily, FEATURES).without(["price_base"]).fit(forest)
+    assert not binned_forest._sum_rows.called
+    monkeypatch.setattr(binned_forest, "_GRID_CELLS", 0)
+    expected = forest.fit(daily, FEATURES.without(["price_base"]))
+    np.testing.assert_allclose(in_order(found.predict(daily)), in_order(expected.predict(daily)))
+    assert found.importances() == pytest.approx(expected.importances())
+
+
+def test_pruning_bins_its_rows_once(spark, planted_dir, enlarge, monkeypatch):
+    enlarge()
+    monkeypatch.setattr(BinnedRows, "build", Mock(wraps=BinnedRows.build))
+    rows = model_selection.importance_feature_pruning(spark, planted_dir, trees=1).collect()
+    assert {row.is_kept for row in rows} == {True, False} and rows[0].pruned_rmse < rows[0].baseline_rmse
+    assert BinnedRows.build.call_count == 1
