@@ -1,6 +1,7 @@
 """Trees on tables that count as large, against MLlib and against each other. The sales are made up."""
 
 from dataclasses import replace
+from functools import partial
 from itertools import product
 from unittest.mock import Mock
 
@@ -190,3 +191,15 @@ def test_pruning_bins_its_rows_once(spark, planted_dir, enlarge, monkeypatch):
     rows = model_selection.importance_feature_pruning(spark, planted_dir, trees=1).collect()
     assert {row.is_kept for row in rows} == {True, False} and rows[0].pruned_rmse < rows[0].baseline_rmse
     assert BinnedRows.build.call_count == 1
+
+
+def test_compared_models_share_their_bins_and_one_scoring_call(spark, planted_dir, enlarge, monkeypatch):
+    enlarge()
+    monkeypatch.setattr(model_selection, "Forest", partial(Forest, trees=2, max_depth=2))
+    monkeypatch.setattr(model_selection, "Boosting", partial(Boosting, rounds=2, max_leaves=2))
+    monkeypatch.setattr(BinnedRows, "build", Mock(wraps=BinnedRows.build))
+    compared = model_selection.tree_model_comparison(spark, planted_dir)
+    assert BinnedRows.build.call_count == 1
+    assert compared._jdf.queryExecution().optimizedPlan().toString().count("add_up(") == 1
+    errors = compared.toPandas().pivot(index="split", columns="model", values="rmse")
+    assert ((errors.forest != errors.boosted) & (errors[["forest", "boosted"]].max(axis=1) < errors.constant)).all()
