@@ -1,8 +1,11 @@
 """Routing and summing binned rows, against doing it row by row. The rows are made up."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 
+from shelfcast.models.kernels import routing
 from shelfcast.models.kernels.level_sums import Level, sum_levels
 from shelfcast.models.kernels.routing import Router
 from shelfcast.models.kernels.tree_growth import Rules, as_pairs, descend, links_of, split_level, tally
@@ -34,6 +37,20 @@ def test_the_smaller_children_give_the_sums_of_a_whole_level(bins):
     assert links_of(level.tree)[-1] == 11
 
 
+def test_trees_that_split_alike_find_their_rows_once_and_keep_their_own_draws(monkeypatch):
+    chance, bins, seeds = np.random.default_rng(2), (8, 8), [1, 2, 3]
+    codes, identities = chance.integers(8, size=(2, 2_000), dtype=np.uint8), chance.integers(2**63, size=2_000)
+    root, levels = Level.first(), []
+    for seed, column in zip(seeds, (0, 1, 0)):
+        blocks = [(codes, 100.0 * (codes[column] > 5) + chance.random(2_000), identities)]
+        [cells] = sum_levels([root], blocks, bins, [seed])
+        levels.append(Level(*split_level(root.tree, root.opened, cells, Rules(bins, 2, 2, 2, 0), seed), root.opened))
+    expected = [next(sum_levels([level], blocks, bins, [seed])) for level, seed in zip(levels, seeds)]
+    monkeypatch.setattr(routing, "_turns", Mock(wraps=routing._turns))
+    np.testing.assert_equal(list(sum_levels(levels, blocks, bins, seeds)), expected)
+    assert routing._turns.call_count == 2
+
+
 def test_draws_count_the_bounds_below_each_chance():
     hashes = np.random.default_rng(1).integers(2**64, size=500_000, dtype=np.uint64)
     chances = hashes * (np.random.default_rng(3).integers(2**64, dtype=np.uint64) | np.uint64(1))
